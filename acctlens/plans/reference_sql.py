@@ -1 +1,577 @@
-QUERIES: dict[str, str] = {}
+"""Reference SQL (DuckDB dialect) stating what each job returns.
+
+Each constant is a complete query over the input tables registered as views
+under their own names.  The test suite runs a job and its reference query on
+the same tables and compares the rows.  The SQL is written for clarity, not
+speed: it spells out the definitions (latest load wins, NULL on a zero
+divisor, rows-not-days lags, NULL-padded percent changes) independently of the
+Spark plans.
+"""
+
+from __future__ import annotations
+
+_COUNTERS = ("follows_count", "followers_count", "media_count", "like_count", "comments_count")
+_DERIVED = ("rank", "engagementrate", "like_media_ratio", "comments_media_ratio")
+_METRICS = _COUNTERS + _DERIVED
+
+
+def _stem(m: str) -> str:
+    return m.split("_count")[0]
+
+
+# Resolved snapshots, enriched with rank, engagement rate and per-post ratios.
+_SNAPSHOTS = """
+snaps AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY name, date ORDER BY loaded_at DESC) AS _r
+    FROM daily_summary) WHERE _r = 1),
+enriched AS (
+  SELECT *,
+    CASE WHEN followers_count IS NULL THEN NULL ELSE
+      CAST(rank() OVER (PARTITION BY date ORDER BY followers_count DESC NULLS LAST) AS BIGINT) END AS rank,
+    100 * (like_count + comments_count) / NULLIF(followers_count, 0) AS engagementrate,
+    like_count / NULLIF(media_count, 0) AS like_media_ratio,
+    comments_count / NULLIF(media_count, 0) AS comments_media_ratio
+  FROM snaps),
+filled AS (
+  SELECT *, """ + ",\n    ".join(
+    f"last_value({m} IGNORE NULLS) OVER (PARTITION BY name ORDER BY date "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff_{m}" for m in _METRICS) + """
+  FROM enriched)"""
+
+
+def _changes_cte(p: int, tag: str = "", name: str = "changes") -> str:
+    diffs = []
+    pcts = []
+    for m in _METRICS:
+        s = _stem(m)
+        if m == "rank":
+            diffs.append(f"lag(rank, {p}) OVER w - rank AS rank_diff{tag}")
+        else:
+            diffs.append(f"{m} - lag({m}, {p}) OVER w AS {s}_diff{tag}")
+        pcts.append(f"(ff_{m} / NULLIF(lag(ff_{m}, {p}) OVER w, 0) - 1) * 100 AS {s}_pct_change{tag}")
+    return (f"{name} AS (\n  SELECT *, " + ",\n    ".join(diffs + pcts)
+            + "\n  FROM filled WINDOW w AS (PARTITION BY name ORDER BY date))")
+
+
+def _change_names(tag: str = "", funcs=("diff", "pct_change")) -> list[str]:
+    return [f"{_stem(m)}_{fn}{tag}" for fn in funcs for m in _METRICS]
+
+
+_SUMMARY_COLS = ", ".join(["name", "date", *_COUNTERS, *_DERIVED, *_change_names()])
+_WEEKLY_COLS = ", ".join(["rank", "name", "date", *_COUNTERS, "engagementrate", "like_media_ratio",
+                          "comments_media_ratio", *_change_names()])
+
+SNAPSHOT_DEDUP = """
+WITH """ + _SNAPSHOTS + """
+SELECT id, name, date, follows_count, followers_count, media_count, like_count, comments_count,
+       profile_picture_url, biography, website, loaded_at FROM snaps"""
+
+LATEST_SNAPSHOT = """
+WITH """ + _SNAPSHOTS + """
+SELECT name, date, id, follows_count, followers_count, media_count, like_count, comments_count
+FROM snaps WHERE date = (SELECT max(date) FROM snaps)"""
+
+DAILY_RANK = """
+WITH """ + _SNAPSHOTS + """
+SELECT name, date, followers_count, rank FROM enriched"""
+
+ENGAGEMENT_RATE = """
+WITH """ + _SNAPSHOTS + """
+SELECT name, date, engagementrate FROM enriched"""
+
+COUNT_RATIO = """
+WITH """ + _SNAPSHOTS + """
+SELECT name, date, like_media_ratio, comments_media_ratio FROM enriched"""
+
+ENRICH_SNAPSHOTS = """
+WITH """ + _SNAPSHOTS + """
+SELECT name, date, """ + ", ".join([*_COUNTERS, *_DERIVED]) + " FROM enriched"
+
+CHANGE_SUMMARY = "WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + f"\nSELECT {_SUMMARY_COLS} FROM changes"
+
+PERIOD_DIFF = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1)
+               + "\nSELECT name, date, " + ", ".join(_change_names(funcs=("diff",))) + " FROM changes")
+
+PERIOD_PCT_CHANGE = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1)
+                     + "\nSELECT name, date, " + ", ".join(_change_names(funcs=("pct_change",)))
+                     + " FROM changes")
+
+RANK_MOVEMENT = "WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + "\nSELECT name, date, rank, rank_diff FROM changes"
+
+FILL_CHANGES = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + "\nSELECT name, date, "
+                + ", ".join([*_COUNTERS, *_DERIVED])
+                + ", " + ", ".join(f"coalesce({c}, 0) AS {c}" for c in _change_names())
+                + " FROM changes")
+
+MULTI_PERIOD_CHANGES = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1, "_1", "c1") + ",\n"
+                        + _changes_cte(7, "_7", "c7")
+                        + "\nSELECT c1.name, c1.date, "
+                        + ", ".join([f"c1.{c}" for c in _change_names("_1")] + [f"c7.{c}" for c in _change_names("_7")])
+                        + " FROM c1 JOIN c7 ON c1.name = c7.name AND c1.date = c7.date")
+
+
+def _calendar_select(days: int) -> str:
+    parts = []
+    for m in _METRICS:
+        s = _stem(m)
+        if m == "rank":
+            parts.append("e.rank - c.rank AS rank_diff")
+        else:
+            parts.append(f"c.{m} - e.{m} AS {s}_diff")
+    for m in _METRICS:
+        parts.append(f"(c.ff_{m} / NULLIF(e.ff_{m}, 0) - 1) * 100 AS {_stem(m)}_pct_change")
+    return ("SELECT c.name, c.date, " + ", ".join(parts)
+            + f" FROM filled c LEFT JOIN filled e ON e.name = c.name AND e.date = c.date - {days}")
+
+
+CALENDAR_PERIOD_CHANGE = "WITH " + _SNAPSHOTS + "\n" + _calendar_select(7)
+
+ACCOUNT_CARD = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + """
+SELECT name, date, profile_picture_url, biography, website,
+       (SELECT count(DISTINCT name) FROM snaps) AS n_accounts,
+       rank, follows_count, followers_count, media_count, like_count, comments_count, engagementrate,
+       rank_diff, followers_diff, follows_diff, media_diff, like_diff, comments_diff, engagementrate_diff,
+       rank_pct_change, followers_pct_change, follows_pct_change, media_pct_change, like_pct_change,
+       comments_pct_change, engagementrate_pct_change
+FROM changes WHERE date = (SELECT max(date) FROM snaps)""")
+
+KPI_LABELS = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + """,
+card AS (SELECT * FROM changes WHERE date = (SELECT max(date) FROM snaps)),
+fmt AS (
+  SELECT *,
+    printf('%.2f', round(CAST(CAST(followers_pct_change AS VARCHAR) AS DECIMAL(38, 12)), 2)) AS pct_txt,
+    printf('%.2f', round(CAST(CAST(engagementrate AS VARCHAR) AS DECIMAL(38, 12)), 2)) AS rate_txt
+  FROM card)
+SELECT name,
+       CAST(rank AS VARCHAR) || '위' AS rank_text,
+       CAST(followers_count AS VARCHAR) || '명' AS followers_text,
+       CAST(followers_diff AS VARCHAR) || '명(' || pct_txt || '%)' AS followers_delta,
+       rate_txt || '%' AS engagement_text
+FROM fmt""")
+
+LEADERBOARD = "WITH " + _SNAPSHOTS + """
+SELECT CAST(row_number() OVER (ORDER BY rank ASC NULLS LAST, name) AS BIGINT) AS position,
+       rank, name, followers_count, follows_count, media_count, like_count, comments_count,
+       like_media_ratio, comments_media_ratio, engagementrate
+FROM enriched WHERE date = (SELECT max(date) FROM snaps)"""
+
+ACCOUNT_LOOKUP = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1)
+                  + f"\nSELECT {_SUMMARY_COLS} FROM changes WHERE name = 'grape_and_glass'")
+
+ACCOUNT_DATE_RANGE = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7)
+                      + f"\nSELECT {_SUMMARY_COLS} FROM changes"
+                      + " WHERE name IN ('vinoteca.daily', 'grape_and_glass', 'cellar_notes_kr')"
+                      + " AND date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'")
+
+TREND_SERIES = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + """,
+r AS (SELECT * FROM changes WHERE date BETWEEN DATE '2024-04-01' AND DATE '2024-06-30')
+SELECT name, date, 'followers_count' AS metric, CAST(followers_count AS DOUBLE) AS value FROM r
+UNION ALL SELECT name, date, 'engagementrate', engagementrate FROM r
+UNION ALL SELECT name, date, 'followers_diff', CAST(followers_diff AS DOUBLE) FROM r
+  WHERE followers_diff IS NOT NULL AND engagementrate_pct_change IS NOT NULL
+UNION ALL SELECT name, date, 'engagementrate_pct_change', engagementrate_pct_change FROM r
+  WHERE followers_diff IS NOT NULL AND engagementrate_pct_change IS NOT NULL""")
+
+DISTINCT_COUNTS = "WITH " + _SNAPSHOTS + """
+SELECT count(DISTINCT name) AS n_accounts, count(DISTINCT date) AS n_dates,
+       count(DISTINCT date) - 1 AS max_period FROM snaps"""
+
+DATE_BOUNDS = "WITH " + _SNAPSHOTS + """
+SELECT name, min(date) AS first_date, max(date) AS last_date, count(*) AS n_snapshots
+FROM snaps GROUP BY ROLLUP (name)"""
+
+ACCOUNT_ROSTER = """
+WITH latest AS (
+  SELECT name, arg_max(id, (date, loaded_at)) AS id FROM daily_summary GROUP BY name)
+SELECT CAST(row_number() OVER (ORDER BY name) AS BIGINT) AS position, name, id FROM latest"""
+
+ENGAGEMENT_RATE_QUANTILES = "WITH " + _SNAPSHOTS + """,
+v AS (SELECT date, engagementrate AS x,
+             row_number() OVER (PARTITION BY date ORDER BY engagementrate) AS pos,
+             count(engagementrate) OVER (PARTITION BY date) AS n
+      FROM enriched WHERE engagementrate IS NOT NULL),
+d AS (SELECT DISTINCT date FROM enriched)
+SELECT d.date, coalesce(max(v.n), 0) AS n,
+       max(CASE WHEN v.pos = ceil(0.5 * v.n) THEN v.x END) AS p50,
+       max(CASE WHEN v.pos = ceil(0.9 * v.n) THEN v.x END) AS p90
+FROM d LEFT JOIN v ON d.date = v.date GROUP BY d.date"""
+
+FOLLOWERS_PIVOT = "WITH " + _SNAPSHOTS + """,
+dd AS (SELECT date, CAST(row_number() OVER (ORDER BY date DESC) - 1 AS INTEGER) AS d
+       FROM (SELECT DISTINCT date FROM snaps) ORDER BY date DESC LIMIT 7)
+SELECT name, """ + ", ".join(f"max(CASE WHEN d = {i} THEN followers_count END) AS followers_d{i}" for i in range(7)) + """
+FROM snaps JOIN dd USING (date) GROUP BY name"""
+
+NAME_ID_CONFLICTS = """
+WITH pairs AS (
+  SELECT id, name, min(date) AS first_date, max(date) AS last_date, count(*) AS n_rows
+  FROM (SELECT DISTINCT * FROM daily_summary) GROUP BY id, name),
+flag AS (SELECT *, count(*) OVER (PARTITION BY id) AS ni, count(*) OVER (PARTITION BY name) AS nn FROM pairs)
+SELECT id, name, first_date, last_date, n_rows FROM flag WHERE ni > 1 OR nn > 1"""
+
+DATE_LABELS = """
+SELECT DISTINCT date, strftime(date, '%Y년 %m월 %d일') AS label_kor, strftime(date, '%Y-%m-%d') AS label_dash
+FROM daily_summary"""
+
+WEEK_OF_MONTH = """
+WITH d AS (SELECT DISTINCT date FROM daily_summary),
+n AS (SELECT date, CAST(floor((day(date) - 1 - ((isodow(date) - 1) % 7)) / 7) + 1 AS INTEGER) AS week_number FROM d)
+SELECT date, week_number,
+       CAST(year(date) AS VARCHAR) || '년 ' || CAST(month(date) AS VARCHAR) || '월 '
+         || CAST(week_number AS VARCHAR) || '주차' AS week_label
+FROM n"""
+
+SNAPSHOT_VALIDATION = """
+WITH f AS (
+  SELECT *, (coalesce(follows_count < 0, false) OR coalesce(followers_count < 0, false)
+             OR coalesce(media_count < 0, false) OR coalesce(like_count < 0, false)
+             OR coalesce(comments_count < 0, false) OR coalesce(length(trim(name)) = 0, true)) AS invalid
+  FROM daily_summary),
+v AS (SELECT name, date, loaded_at, invalid, count(*) AS n FROM f GROUP BY ALL),
+k AS (SELECT *, max(CASE WHEN NOT invalid THEN loaded_at END) OVER (PARTITION BY name, date) AS lv FROM v),
+r AS (
+  SELECT name, date, loaded_at,
+         CASE WHEN invalid THEN 'invalid' WHEN loaded_at < lv THEN 'superseded' ELSE 'repeat' END AS reason,
+         CASE WHEN invalid OR loaded_at < lv THEN n ELSE n - 1 END AS n_rows
+  FROM k)
+SELECT name, date, loaded_at, reason, CAST(sum(n_rows) AS BIGINT) AS n_rows
+FROM r WHERE n_rows > 0 GROUP BY name, date, loaded_at, reason"""
+
+LATE_ROW_IMPACT = """
+WITH w AS (
+  SELECT report_date, max(written_at) AS written_at FROM report_log
+  WHERE table_name = 'weekly_summary' AND status = 'ok' GROUP BY report_date)
+SELECT w.report_date, w.written_at, count(*) AS n_late_rows, min(s.date) AS first_late_date
+FROM w JOIN daily_summary s ON s.date <= w.report_date AND s.loaded_at > w.written_at
+GROUP BY w.report_date, w.written_at"""
+
+# Resolved posts: latest fetch date per permalink.
+_POSTS = """
+posts AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY permalink ORDER BY date DESC) AS _r
+    FROM latest_media) WHERE _r = 1)"""
+
+_POST_COLS = ('permalink, media_id, name, "timestamp", date, like_count, comments_count, '
+              'media_type, media_url, caption')
+
+POST_ENGAGEMENT = """
+WITH """ + _POSTS + """
+SELECT permalink, name, like_count, comments_count, like_count + comments_count AS engagement FROM posts"""
+
+POST_COUNTS = "WITH " + _POSTS + "\nSELECT name, count(DISTINCT permalink) AS n_posts FROM posts GROUP BY name"
+
+POST_FEED = """
+WITH """ + _POSTS + """
+SELECT name,
+       CAST(row_number() OVER (PARTITION BY name ORDER BY like_count DESC NULLS LAST, permalink) AS BIGINT) AS position,
+       permalink, like_count, comments_count, "timestamp"
+FROM posts"""
+
+POST_PAGE = """
+WITH """ + _POSTS + """,
+mine AS (SELECT *, row_number() OVER (ORDER BY date DESC, "timestamp" DESC, permalink) AS pos
+         FROM posts WHERE name = 'vinoteca.daily'),
+o AS (SELECT least(10, greatest(count(*) - 3, 0)) AS k FROM mine)
+SELECT CAST(pos AS BIGINT) AS position, permalink, "timestamp", media_type, like_count, comments_count, caption
+FROM mine, o WHERE pos > o.k AND pos <= o.k + 3"""
+
+MEDIA_DISPLAY = """
+WITH """ + _POSTS + """
+SELECT permalink, coalesce(media_url, 'about:blank#no-image') AS display_url,
+       CASE WHEN media_type = 'VIDEO' THEN 'video' ELSE 'image' END AS display_kind
+FROM posts"""
+
+_WEEK = ("\"timestamp\" >= TIMESTAMP '2024-06-17 00:00:00' AND \"timestamp\" < TIMESTAMP '2024-06-24 00:00:00'")
+
+POSTS_IN_WEEK = """
+WITH """ + _POSTS + """
+SELECT permalink, name, "timestamp", like_count, comments_count, like_count + comments_count AS engagement,
+       media_type, caption
+FROM posts WHERE """ + _WEEK
+
+POSTS_WITH_FOLLOWERS = "WITH " + _SNAPSHOTS + ",\n" + _POSTS + """
+SELECT p.permalink, p.name, p.like_count + p.comments_count AS engagement, s.followers_count,
+       100 * (p.like_count + p.comments_count) / NULLIF(s.followers_count, 0) AS post_rate
+FROM posts p JOIN snaps s ON s.name = p.name AND s.date = DATE '2024-06-24'
+WHERE """ + _WEEK.replace('"timestamp"', 'p."timestamp"')
+
+TOP_POSTS = "WITH " + _SNAPSHOTS + ",\n" + _POSTS + """,
+rated AS (
+  SELECT p.permalink, p.name, p.like_count, p.comments_count,
+         100 * (p.like_count + p.comments_count) / NULLIF(s.followers_count, 0) AS post_rate
+  FROM posts p JOIN snaps s ON s.name = p.name AND s.date = DATE '2024-06-24'
+  WHERE """ + _WEEK.replace('"timestamp"', 'p."timestamp"') + """),
+scoped AS (
+  SELECT 'all' AS scope, * FROM rated WHERE post_rate IS NOT NULL
+  UNION ALL SELECT 'target', * FROM rated WHERE post_rate IS NOT NULL AND name = 'vinoteca.daily'),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY scope ORDER BY post_rate DESC, permalink) AS BIGINT) AS position
+  FROM scoped)
+SELECT scope, position, permalink, name, like_count, comments_count, post_rate FROM ranked WHERE position <= 3"""
+
+_RATED_ALL = """
+rated AS (
+  SELECT p.*, s.followers_count,
+         CAST(date_trunc('week', CAST(p."timestamp" AS DATE)) AS DATE) + 7 AS report_date,
+         100 * (p.like_count + p.comments_count) / NULLIF(s.followers_count, 0) AS post_rate
+  FROM posts p JOIN snaps s ON s.name = p.name
+   AND s.date = CAST(date_trunc('week', CAST(p."timestamp" AS DATE)) AS DATE) + 7)"""
+
+WEEKLY_TOP_POSTS = "WITH " + _SNAPSHOTS + ",\n" + _POSTS + ",\n" + _RATED_ALL + """,
+ranked AS (
+  SELECT report_date, permalink, name, post_rate,
+         CAST(row_number() OVER (PARTITION BY report_date ORDER BY post_rate DESC, permalink) AS BIGINT) AS position
+  FROM rated WHERE post_rate IS NOT NULL
+    AND report_date BETWEEN DATE '2024-01-08' AND DATE '2024-07-01')
+SELECT report_date, position, permalink, name, post_rate FROM ranked WHERE position <= 3"""
+
+POST_ENGAGEMENT_RATE = ("WITH " + _SNAPSHOTS + ",\n" + _POSTS + ",\n" + _RATED_ALL
+                        + "\nSELECT permalink, report_date, post_rate FROM rated")
+
+POSTS_OF_ACCOUNTS = "WITH " + _POSTS + """,
+m AS (SELECT DISTINCT lower(trim(name)) AS name FROM account_groups WHERE group_name = 'core')
+SELECT permalink, name, "timestamp", like_count, comments_count FROM posts WHERE name IN (SELECT name FROM m)"""
+
+CSV_ROUND_TRIP = "WITH " + _POSTS + f"\nSELECT {_POST_COLS} FROM posts"
+
+LATEST_POSTS = f"""
+SELECT {_POST_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY permalink ORDER BY date DESC, fetched_at DESC) AS _r
+  FROM media_fetches) WHERE _r = 1"""
+
+LATEST_MEDIA_MERGE = "WITH " + _POSTS + f""",
+landed AS ({LATEST_POSTS}),
+both_ AS (SELECT {_POST_COLS}, 0 AS src FROM posts UNION ALL SELECT {_POST_COLS}, 1 FROM landed)
+SELECT {_POST_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY permalink ORDER BY date DESC, src DESC) AS _r FROM both_)
+WHERE _r = 1"""
+
+_ROLLUP = """
+acct AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY name, date ORDER BY fetched_at DESC) AS _r
+    FROM account_snapshots) WHERE _r = 1),
+pf AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY permalink, date ORDER BY fetched_at DESC) AS _r
+    FROM media_fetches) WHERE _r = 1),
+sums AS (SELECT name, date, sum(like_count) AS l, sum(comments_count) AS c FROM pf GROUP BY name, date),
+rollup_ AS (
+  SELECT a.id, a.name, a.date, a.follows_count, a.followers_count, a.media_count,
+         CAST(coalesce(s.l, 0) AS BIGINT) AS like_count, CAST(coalesce(s.c, 0) AS BIGINT) AS comments_count,
+         a.profile_picture_url, a.biography, a.website
+  FROM acct a LEFT JOIN sums s ON s.name = a.name AND s.date = a.date)"""
+
+_DAILY_COLS = ("id, name, date, follows_count, followers_count, media_count, like_count, comments_count, "
+               "profile_picture_url, biography, website")
+
+DAILY_ROLLUP = "WITH " + _ROLLUP + f"\nSELECT {_DAILY_COLS} FROM rollup_"
+
+INCREMENTAL_REFRESH = "WITH " + _SNAPSHOTS + ",\n" + _ROLLUP + f"""
+SELECT {_DAILY_COLS} FROM rollup_
+UNION ALL
+SELECT {_DAILY_COLS} FROM snaps s
+WHERE NOT EXISTS (SELECT 1 FROM rollup_ r WHERE r.name = s.name AND r.date = s.date)"""
+
+SNAPSHOT_STREAM_DEDUP = """
+SELECT id, name, date, fetched_at, follows_count, followers_count, media_count,
+       profile_picture_url, biography, website FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, date ORDER BY fetched_at DESC) AS _r
+  FROM account_snapshots) WHERE _r = 1"""
+
+FETCH_FRESHNESS = """
+WITH f AS (SELECT DISTINCT * FROM media_fetches),
+d AS (SELECT *, epoch_us(fetched_at) - epoch_us(CAST(date AS TIMESTAMP)) AS delay FROM f)
+SELECT date, count(*) AS n_rows, count(DISTINCT permalink) AS n_posts,
+       count(*) FILTER (WHERE delay >= 86400000000) AS n_late,
+       max(delay) / 3600000000.0 AS max_delay_hours
+FROM d GROUP BY date"""
+
+# Group members: names trimmed and lower-cased, once per group.
+_MEMBERS = "members AS (SELECT DISTINCT group_name, lower(trim(name)) AS name FROM account_groups)"
+
+PEER_ACCOUNTS = "WITH " + _MEMBERS + """
+SELECT DISTINCT 'all' AS scope, name FROM daily_summary WHERE name <> 'grape_and_glass'
+UNION ALL
+SELECT 'core', name FROM members WHERE group_name = 'core' AND name <> 'grape_and_glass'"""
+
+_ROLES = """
+roles AS (
+  SELECT 'focus' AS role, 'grape_and_glass' AS name
+  UNION ALL SELECT 'peer', name FROM members WHERE group_name = 'core' AND name <> 'grape_and_glass')"""
+
+COMPARISON_SET = ("WITH " + _SNAPSHOTS + ",\n" + _MEMBERS + ",\n" + _ROLES
+                  + "\nSELECT r.role, r.name, s.date, s.followers_count FROM roles r JOIN snaps s ON s.name = r.name")
+
+ACCOUNT_TREND_COMPARE = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7) + ",\n" + _MEMBERS + ",\n" + _ROLES
+                         + """
+SELECT r.role, r.name, c.date, c.followers_count, c.followers_diff, c.followers_pct_change
+FROM roles r JOIN changes c ON c.name = r.name
+WHERE c.date BETWEEN DATE '2024-04-01' AND DATE '2024-06-30'""")
+
+_LATEST = "latest AS (SELECT * FROM enriched WHERE date = (SELECT max(date) FROM snaps))"
+
+GROUP_ROLLUP = "WITH " + _SNAPSHOTS + ",\n" + _MEMBERS + ",\n" + _LATEST + """
+SELECT m.group_name, count(*) AS n_accounts, CAST(sum(l.followers_count) AS BIGINT) AS followers_sum,
+       CAST(sum(l.like_count) AS BIGINT) AS likes_sum, avg(l.engagementrate) AS avg_engagementrate
+FROM latest l JOIN members m ON m.name = l.name GROUP BY m.group_name
+UNION ALL
+SELECT NULL, count(*), CAST(sum(followers_count) AS BIGINT), CAST(sum(like_count) AS BIGINT),
+       avg(engagementrate) FROM latest"""
+
+GROUP_LEADERBOARD = "WITH " + _SNAPSHOTS + ",\n" + _MEMBERS + ",\n" + _LATEST + """
+SELECT m.group_name, l.name,
+       CAST(row_number() OVER (PARTITION BY m.group_name ORDER BY l.rank ASC NULLS LAST, l.name) AS BIGINT)
+         AS group_position,
+       l.rank, l.followers_count, l.engagementrate
+FROM latest l JOIN members m ON m.name = l.name"""
+
+WEEKDAY_SAMPLE = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7)
+                  + f"\nSELECT {_WEEKLY_COLS} FROM changes WHERE isodow(date) = 1")
+
+REPORT_DATE_SLICE = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7)
+                     + f"\nSELECT {_WEEKLY_COLS} FROM changes WHERE date = DATE '2024-06-24'")
+
+WEEKLY_SUMMARY_REFRESH = WEEKDAY_SAMPLE
+
+_MOVERS_LONG = """
+weekly AS (SELECT * FROM changes WHERE isodow(date) = 1),
+long AS (
+  SELECT date, 'followers' AS metric, name, CAST(followers_count AS DOUBLE) AS value,
+         CAST(followers_diff AS DOUBLE) AS diff, followers_pct_change AS pct_change FROM weekly
+  UNION ALL SELECT date, 'engagementrate', name, engagementrate, engagementrate_diff,
+         engagementrate_pct_change FROM weekly
+  UNION ALL SELECT date, 'media', name, CAST(media_count AS DOUBLE), CAST(media_diff AS DOUBLE),
+         media_pct_change FROM weekly)"""
+
+BEST_WORST_MOVERS = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7) + "," + _MOVERS_LONG + """,
+q AS (SELECT * FROM long WHERE pct_change IS NOT NULL),
+b AS (SELECT *, row_number() OVER (PARTITION BY date, metric ORDER BY pct_change DESC, name) AS rb,
+             row_number() OVER (PARTITION BY date, metric ORDER BY pct_change ASC, name) AS rw FROM q)
+SELECT date, metric, 'best' AS kind, name, value, diff, pct_change FROM b WHERE rb = 1
+UNION ALL
+SELECT date, metric, 'worst', name, value, diff, pct_change FROM b WHERE rw = 1""")
+
+WEEKLY_SPOTLIGHT = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7) + "," + _MOVERS_LONG + """,
+day AS (SELECT * FROM long WHERE date = DATE '2024-06-24'),
+q AS (SELECT * FROM day WHERE pct_change IS NOT NULL),
+b AS (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY pct_change DESC, name) AS rb,
+             row_number() OVER (PARTITION BY metric ORDER BY pct_change ASC, name) AS rw FROM q)
+SELECT metric, 'target' AS role, name, value, diff, pct_change FROM day WHERE name = 'vinoteca.daily'
+UNION ALL SELECT metric, 'best', name, value, diff, pct_change FROM b WHERE rb = 1
+UNION ALL SELECT metric, 'worst', name, value, diff, pct_change FROM b WHERE rw = 1""")
+
+WEEK_OVER_WEEK = "WITH " + _SNAPSHOTS + """
+SELECT name, date, rank, followers_count, media_count, engagementrate FROM enriched
+WHERE date IN (DATE '2024-06-24', DATE '2024-06-17')
+  AND name IN ('vinoteca.daily', 'grape_and_glass', 'cellar_notes_kr')"""
+
+CHANGE_DIRECTION = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7) + """
+SELECT name, followers_diff,
+       CASE WHEN followers_diff > 0 THEN '증가하였습니다.' WHEN followers_diff < 0 THEN '감소하였습니다.'
+            WHEN followers_diff = 0 THEN '로 변동이 없었습니다.' END AS direction
+FROM changes WHERE date = DATE '2024-06-24'""")
+
+WEEKLY_SUMMARY_EXPORT = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7)
+                         + "\nSELECT CAST(row_number() OVER (ORDER BY rank ASC NULLS LAST, name) AS BIGINT) AS position, "
+                         + _WEEKLY_COLS + " FROM changes WHERE date = DATE '2024-06-24'")
+
+WEEKLY_MEDIA_EXPORT = "WITH " + _POSTS + """
+SELECT name, permalink, media_type, like_count, comments_count, like_count + comments_count AS engagement,
+       "timestamp", caption
+FROM posts WHERE """ + _WEEK
+
+_CALENDAR = """
+calendar AS (
+  SELECT CAST(d AS DATE) AS report_date
+  FROM generate_series(TIMESTAMP '2022-10-03', TIMESTAMP '2024-07-01', INTERVAL 7 DAY) t(d))"""
+
+MISSING_REPORT_WEEKS = "WITH " + _CALENDAR + """,
+t AS (SELECT * FROM (VALUES ('weekly_summary'), ('weekly_media')) v(table_name))
+SELECT c.report_date, t.table_name FROM calendar c, t
+WHERE NOT EXISTS (SELECT 1 FROM report_log l WHERE l.report_date = c.report_date
+                  AND l.table_name = t.table_name AND l.status = 'ok')"""
+
+WEEKLY_MEDIA_REFRESH = "WITH " + _POSTS + ",\n" + _CALENDAR + """
+SELECT * FROM (
+  SELECT CAST(date_trunc('week', CAST("timestamp" AS DATE)) AS DATE) + 7 AS report_date,
+         permalink, name, "timestamp", date, like_count, comments_count,
+         like_count + comments_count AS engagement, media_type, media_url, caption
+  FROM posts)
+WHERE report_date IN (SELECT report_date FROM calendar)"""
+
+# Exact definitions of the approximate jobs (their results may deviate within
+# the documented error and are checked with a tolerance, not for equality).
+APPROX_WEEKLY_POSTERS_EXACT = "WITH " + _POSTS + """
+SELECT * FROM (
+  SELECT CAST(date_trunc('week', CAST("timestamp" AS DATE)) AS DATE) + 7 AS report_date,
+         count(DISTINCT name) AS posters, count(DISTINCT permalink) AS posts
+  FROM posts GROUP BY 1)
+WHERE report_date BETWEEN DATE '2024-01-08' AND DATE '2024-07-01'"""
+
+QUERIES: dict[str, str] = {
+    "snapshot_dedup": SNAPSHOT_DEDUP,
+    "latest_snapshot": LATEST_SNAPSHOT,
+    "daily_rank": DAILY_RANK,
+    "engagement_rate": ENGAGEMENT_RATE,
+    "count_ratio": COUNT_RATIO,
+    "enrich_snapshots": ENRICH_SNAPSHOTS,
+    "change_summary": CHANGE_SUMMARY,
+    "period_diff": PERIOD_DIFF,
+    "period_pct_change": PERIOD_PCT_CHANGE,
+    "rank_movement": RANK_MOVEMENT,
+    "fill_changes": FILL_CHANGES,
+    "multi_period_changes": MULTI_PERIOD_CHANGES,
+    "calendar_period_change": CALENDAR_PERIOD_CHANGE,
+    "account_card": ACCOUNT_CARD,
+    "kpi_labels": KPI_LABELS,
+    "leaderboard": LEADERBOARD,
+    "account_lookup": ACCOUNT_LOOKUP,
+    "account_date_range": ACCOUNT_DATE_RANGE,
+    "trend_series": TREND_SERIES,
+    "distinct_counts": DISTINCT_COUNTS,
+    "date_bounds": DATE_BOUNDS,
+    "account_roster": ACCOUNT_ROSTER,
+    "followers_pivot": FOLLOWERS_PIVOT,
+    "name_id_conflicts": NAME_ID_CONFLICTS,
+    "date_labels": DATE_LABELS,
+    "week_of_month": WEEK_OF_MONTH,
+    "snapshot_validation": SNAPSHOT_VALIDATION,
+    "late_row_impact": LATE_ROW_IMPACT,
+    "post_engagement": POST_ENGAGEMENT,
+    "post_counts": POST_COUNTS,
+    "post_feed": POST_FEED,
+    "post_page": POST_PAGE,
+    "media_display": MEDIA_DISPLAY,
+    "posts_in_week": POSTS_IN_WEEK,
+    "posts_with_followers": POSTS_WITH_FOLLOWERS,
+    "top_posts": TOP_POSTS,
+    "weekly_top_posts": WEEKLY_TOP_POSTS,
+    "post_engagement_rate": POST_ENGAGEMENT_RATE,
+    "posts_of_accounts": POSTS_OF_ACCOUNTS,
+    "csv_round_trip": CSV_ROUND_TRIP,
+    "latest_posts": LATEST_POSTS,
+    "latest_media_merge": LATEST_MEDIA_MERGE,
+    "daily_rollup": DAILY_ROLLUP,
+    "incremental_refresh": INCREMENTAL_REFRESH,
+    "snapshot_stream_dedup": SNAPSHOT_STREAM_DEDUP,
+    "fetch_freshness": FETCH_FRESHNESS,
+    "peer_accounts": PEER_ACCOUNTS,
+    "comparison_set": COMPARISON_SET,
+    "account_trend_compare": ACCOUNT_TREND_COMPARE,
+    "group_rollup": GROUP_ROLLUP,
+    "group_leaderboard": GROUP_LEADERBOARD,
+    "weekday_sample": WEEKDAY_SAMPLE,
+    "report_date_slice": REPORT_DATE_SLICE,
+    "weekly_summary_refresh": WEEKLY_SUMMARY_REFRESH,
+    "best_worst_movers": BEST_WORST_MOVERS,
+    "weekly_spotlight": WEEKLY_SPOTLIGHT,
+    "week_over_week": WEEK_OVER_WEEK,
+    "change_direction": CHANGE_DIRECTION,
+    "weekly_summary_export": WEEKLY_SUMMARY_EXPORT,
+    "weekly_media_export": WEEKLY_MEDIA_EXPORT,
+    "missing_report_weeks": MISSING_REPORT_WEEKS,
+    "weekly_media_refresh": WEEKLY_MEDIA_REFRESH,
+}

@@ -1,23 +1,31 @@
 """Headered UTF-8 CSV export and import that round-trips free text.
 
 Captions and biographies hold commas, quotes, newlines, emoji and Korean.
-Every field is quoted and quotes are doubled, so a reader that follows RFC 4180
-(and Spark with the same options) gets the text back byte for byte.  An empty
-string is written as ``""`` and a NULL as an empty field, which keeps the two
-apart.  Leading and trailing spaces are kept.
+Fields holding separators, quotes or line breaks are quoted and quotes are
+doubled, so a reader that follows RFC 4180 (and Spark with the same options)
+gets the text back byte for byte.  An empty string is written as ``""`` and a
+NULL as an empty field, which keeps the two apart.  Leading and trailing
+spaces are kept.
+
+Spark's reader turns any field equal to its ``nullValue`` into NULL, quoted or
+not.  So the reader maps a quoted empty field to a one-character NUL sentinel
+first, and the sentinel back to the empty string afterwards; only a text that
+is exactly one NUL character would not survive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EMPTY = "\u0000"
 
 _WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
-    "quoteAll": "true",
+    "quoteAll": "false",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
@@ -37,7 +45,7 @@ _READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": _TS_FORMAT,
@@ -73,5 +81,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     if headers:
         renamed = T.StructType([T.StructField(h, f.dataType, True)
                                 for h, f in zip(headers, schema.fields)])
-        return reader.schema(renamed).csv(path).toDF(*[f.name for f in schema.fields])
-    return reader.schema(schema).csv(path)
+        df = reader.schema(renamed).csv(path).toDF(*[f.name for f in schema.fields])
+    else:
+        df = reader.schema(schema).csv(path)
+    strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[
+        F.when(F.col(c) == F.lit(_EMPTY), F.lit("")).otherwise(F.col(c)).alias(c) if c in strings else F.col(c)
+        for c in df.columns])
