@@ -45,17 +45,18 @@ def leaderboard(latest_enriched: DataFrame) -> DataFrame:
 CARD_STEMS = ("rank", "followers", "follows", "media", "like", "comments", "engagementrate")
 
 
-def account_card(summary: DataFrame, snaps: DataFrame, latest=None) -> DataFrame:
+def account_card(summary: DataFrame, *, n_accounts=None, latest=None) -> DataFrame:
     """Status card for every account on the latest date.
 
-    ``summary`` holds the change summary over all snapshots; ``snaps`` the
-    resolved snapshots with profile fields.  ``n_accounts`` (distinct names
-    over all snapshots) is a scalar subquery.
+    ``summary`` holds the change summary over all snapshots with the profile
+    fields kept.  ``n_accounts`` (distinct names over all snapshots) and
+    ``latest`` default to scalar subqueries over ``summary``; callers holding
+    the raw table can pass cheaper ones (resolution never removes a name or a
+    date).
     """
-    n_accounts = snaps.select(F.count_distinct("name")).scalar()
-    latest = latest_snapshot(summary, latest if latest is not None else latest_date(snaps))
-    profile = snaps.select("name", "date", *PROFILE)
-    card = latest.join(profile, ["name", "date"], "inner")
+    if n_accounts is None:
+        n_accounts = summary.select(F.count_distinct("name")).scalar()
+    card = latest_snapshot(summary, latest)
     return card.select(
         "name", "date", *PROFILE, n_accounts.alias("n_accounts"), "rank", *COUNTERS, "engagementrate",
         *[f"{s}_diff" for s in CARD_STEMS], *[f"{s}_pct_change" for s in CARD_STEMS])

@@ -183,13 +183,18 @@ def add_changes(enriched: DataFrame, *, periods: Sequence[int] = (1,),
 
 
 def change_summary(snaps: DataFrame, *, periods: Sequence[int] = (1,), funcs: Sequence[str] = FUNCS,
-                   fill: bool = False, calendar_days: bool = False, pad_nulls: bool = True) -> DataFrame:
-    """Resolved snapshots -> enriched snapshots with change columns, in the library's column order."""
+                   fill: bool = False, calendar_days: bool = False, pad_nulls: bool = True,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Resolved snapshots -> enriched snapshots with change columns, in the library's column order.
+
+    ``keep`` names extra input columns (profile fields, id) carried through
+    to the end, so callers never join the result back to the snapshots.
+    """
     enriched = enrich_snapshots(snaps)
     changed = add_changes(enriched, periods=periods, funcs=funcs, fill=fill,
                           calendar_days=calendar_days, pad_nulls=pad_nulls)
     return changed.select("name", "date", *COUNTERS, *DERIVED,
-                          *change_columns(METRICS, funcs, periods))
+                          *change_columns(METRICS, funcs, periods), *keep)
 
 
 SUMMARY_COLUMNS = ("name", "date") + COUNTERS + DERIVED + tuple(change_columns())

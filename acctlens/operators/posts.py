@@ -140,12 +140,10 @@ def top_posts(rated: DataFrame, *, k: int = 3, target: str | None = None) -> Dat
     """
     ranked = rated.where(F.col("post_rate").isNotNull())
     order = [F.col("post_rate").desc(), F.col("permalink").asc()]
-    scopes = [ranked.withColumn("scope", F.lit("all"))]
+    scopes = [F.lit("all")]
     if target is not None:
-        scopes.append(ranked.where(F.col("name") == F.lit(target)).withColumn("scope", F.lit("target")))
-    both = scopes[0]
-    for s in scopes[1:]:
-        both = both.unionByName(s)
+        scopes.append(F.when(F.col("name") == F.lit(target), F.lit("target")))
+    both = ranked.withColumn("scope", F.explode(F.array_compact(F.array(*scopes))))
     w = Window.partitionBy("scope").orderBy(*order)
     return (both.withColumn("position", F.row_number().over(w).cast("long"))
             .where(F.col("position") <= k)

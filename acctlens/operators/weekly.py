@@ -61,47 +61,54 @@ MOVER_METRICS = (("followers", "followers_count"), ("engagementrate", "engagemen
                  ("media", "media_count"))
 
 
-def _mover_long(weekly: DataFrame) -> DataFrame:
-    parts = []
+def mover_long(weekly: DataFrame) -> DataFrame:
+    """``(date, metric, name, value, diff, pct_change)`` for the three mover metrics, in one pass."""
+    entries = []
     for metric, level in MOVER_METRICS:
         s = level.split("_count")[0]
-        parts.append(weekly.select(
-            "date", F.lit(metric).alias("metric"), "name",
-            F.col(level).cast("double").alias("value"),
+        entries.append(F.struct(
+            F.lit(metric).alias("metric"), F.col(level).cast("double").alias("value"),
             F.col(f"{s}_diff").cast("double").alias("diff"),
-            F.col(f"{s}_pct_change").alias("pct_change")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            F.col(f"{s}_pct_change").cast("double").alias("pct_change")))
+    return (weekly.select("date", "name", F.explode(F.array(*entries)).alias("_m"))
+            .select("date", F.col("_m.metric").alias("metric"), "name", "_m.value", "_m.diff",
+                    "_m.pct_change"))
+
+
+def _mark_movers(long: DataFrame, target: str | None = None) -> DataFrame:
+    """Tag each row with the roles it plays: best, worst and (optionally) target.
+
+    Both orderings share the ``(date, metric)`` partitioning, so the rows are
+    shuffled once; a row can be best and worst at the same time (a single
+    qualifier), and then appears once per role.
+    """
+    part = Window.partitionBy("date", "metric")
+    best = F.row_number().over(part.orderBy(F.col("pct_change").desc_nulls_last(), F.col("name")))
+    worst = F.row_number().over(part.orderBy(F.col("pct_change").asc_nulls_last(), F.col("name")))
+    qualifies = F.col("pct_change").isNotNull()
+    roles = [F.when(qualifies & (F.col("_b") == 1), F.lit("best")),
+             F.when(qualifies & (F.col("_w") == 1), F.lit("worst"))]
+    if target is not None:
+        roles.insert(0, F.when(F.col("name") == F.lit(target), F.lit("target")))
+    return (long.withColumn("_b", best).withColumn("_w", worst)
+            .withColumn("kind", F.explode(F.array_compact(F.array(*roles))))
+            .drop("_b", "_w"))
 
 
 def best_worst_movers(weekly: DataFrame) -> DataFrame:
     """Per Monday and metric, the highest (best) and lowest (worst) percent change.
 
-    Rows with a NULL percent change do not qualify; ties go by name.  Each
-    side is a top-1 per ``(date, metric)``, which Spark limits per task
-    before the shuffle.
+    Rows with a NULL percent change do not qualify; ties go by name.
     """
-    long = _mover_long(weekly).where(F.col("pct_change").isNotNull())
-    best_w = Window.partitionBy("date", "metric").orderBy(F.col("pct_change").desc(), F.col("name"))
-    worst_w = Window.partitionBy("date", "metric").orderBy(F.col("pct_change").asc(), F.col("name"))
-    best = (long.withColumn("_r", F.row_number().over(best_w)).where("_r = 1")
-            .withColumn("kind", F.lit("best")))
-    worst = (long.withColumn("_r", F.row_number().over(worst_w)).where("_r = 1")
-             .withColumn("kind", F.lit("worst")))
-    return (best.unionByName(worst)
+    return (_mark_movers(mover_long(weekly))
             .select("date", "metric", "kind", "name", "value", "diff", "pct_change"))
 
 
 def weekly_spotlight(weekly: DataFrame, report_date, target: str) -> DataFrame:
     """Target, best and worst account per metric on one report Monday (up to nine rows)."""
     day = report_date_slice(weekly, report_date)
-    movers = best_worst_movers(day).select(
-        "metric", F.col("kind").alias("role"), "name", "value", "diff", "pct_change")
-    mine = (_mover_long(day.where(F.col("name") == F.lit(target)))
-            .select("metric", F.lit("target").alias("role"), "name", "value", "diff", "pct_change"))
-    return mine.unionByName(movers)
+    return (_mark_movers(mover_long(day), target)
+            .select("metric", F.col("kind").alias("role"), "name", "value", "diff", "pct_change"))
 
 
 def week_over_week(enriched: DataFrame, report_date, accounts: list[str]) -> DataFrame:

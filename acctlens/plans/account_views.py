@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from acctlens.functions import labels
 from acctlens.operators import accounts, metrics, snapshots as snap_ops
 from acctlens.operators.metrics import METRICS, change_columns
-from acctlens.operators.snapshots import COUNTERS, SNAPSHOT_COLUMNS
+from acctlens.operators.snapshots import COUNTERS, PROFILE, SNAPSHOT_COLUMNS
 from acctlens.plans import inputs
 
 FOCUS_ACCOUNTS = ("vinoteca.daily", "grape_and_glass", "cellar_notes_kr")
@@ -98,9 +98,9 @@ def fill_changes(spark: SparkSession, folder: str, *, periods: int = 1) -> DataF
 
 def account_card(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:
     """Status card of every account on the latest date: profile, rank, KPIs and changes."""
-    snaps = inputs.snapshots(spark, folder)
-    summary = metrics.change_summary(snaps, periods=(periods,))
-    return accounts.account_card(summary, snaps, inputs.latest_date(spark, folder))
+    summary = metrics.change_summary(inputs.snapshots(spark, folder), periods=(periods,), keep=PROFILE)
+    return accounts.account_card(summary, n_accounts=inputs.account_count(spark, folder),
+                                 latest=inputs.latest_date(spark, folder))
 
 
 def kpi_labels(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:

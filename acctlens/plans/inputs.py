@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctlens.operators import accounts
 from acctlens.operators.posts import resolve_posts
@@ -27,3 +28,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def latest_date(spark: SparkSession, folder: str):
     """Latest snapshot date as a scalar subquery over the stored table's date column."""
     return accounts.latest_date(scan_table(spark, folder, "daily_summary").select("date"))
+
+
+def account_count(spark: SparkSession, folder: str):
+    """Number of distinct account names as a scalar subquery over the stored table."""
+    return scan_table(spark, folder, "daily_summary").select(F.count_distinct("name")).scalar()
