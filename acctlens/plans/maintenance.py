@@ -23,9 +23,9 @@ def daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 POST_BUCKETS = 64
 
 
-def post_bucket(permalink=F.col("permalink"), buckets: int = POST_BUCKETS):
+def post_bucket(permalink: str = "permalink", buckets: int = POST_BUCKETS):
     """Stable hash bucket of a post key, used to partition the stored post table."""
-    return F.pmod(F.xxhash64(permalink), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(F.col(permalink)), F.lit(buckets)).cast("int")
 
 
 def latest_media_merge(spark: SparkSession, folder: str, *, table: str | None = None) -> DataFrame:
