@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctlens.functions.exprs import as_date, date_lit, in_week, percent_of, report_monday
+from acctlens.functions.exprs import as_date, date_lit, in_week, is_monday, percent_of, report_monday
 from acctlens.operators.ordering import number_rows
 
 POST_COLUMNS = ("permalink", "media_id", "name", "timestamp", "date", "like_count",
@@ -122,12 +122,15 @@ def posts_with_followers(week_posts: DataFrame, snaps: DataFrame, report_date) -
 def rate_posts(posts: DataFrame, snaps: DataFrame) -> DataFrame:
     """Every post with its report Monday and its rate on that Monday's followers.
 
-    Posts whose account has no snapshot on their Monday drop out.  The join
-    key ``(name, report_date)`` spreads a large account's posts over its
+    Posts whose account has no snapshot on their Monday drop out.  Only
+    Monday snapshots can match, so the others are dropped before the join
+    (and, with day-clustered resolution, before the snapshot shuffle).  The
+    join key ``(name, report_date)`` spreads a large account's posts over its
     weeks.
     """
     tagged = with_report_date(post_engagement(posts))
-    followers = snaps.select("name", F.col("date").alias("report_date"), "followers_count")
+    followers = (snaps.where(is_monday("date"))
+                 .select("name", F.col("date").alias("report_date"), "followers_count"))
     return (tagged.join(followers, ["name", "report_date"], "inner")
             .withColumn("post_rate", percent_of("engagement", "followers_count").cast("double")))
 

@@ -42,7 +42,7 @@ def latest_media_merge(spark: SparkSession, folder: str, *, table: str | None =
     schema = T.StructType(schemas.LATEST_MEDIA.fields + [T.StructField("bucket", T.IntegerType())])
     if read_stored(spark, path, schema) is None:
         seed = inputs.posts(spark, folder).select(*POST_COLUMNS).withColumn("bucket", post_bucket())
-        seed.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        seed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
     from acctlens.operators.posts import latest_posts
 
     landed = latest_posts(inputs.table(spark, folder, "media_fetches")).withColumn("bucket", post_bucket())
@@ -61,6 +61,6 @@ def snapshot_validation(spark: SparkSession, folder: str, *, out: str | None = N
     raw = scan_table(spark, folder, "daily_summary", strict=True)
     clean, quarantine = snap_ops.validate_snapshots(raw)
     base = out or workspace.run_dir(spark, "snapshot-validation")
-    clean.write.mode("overwrite").partitionBy("date").parquet(f"{base}/snapshots")
+    clean.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{base}/snapshots")
     quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine").select("name", "date", "loaded_at", "reason", "n_rows")

@@ -78,13 +78,15 @@ def top_posts(spark: SparkSession, folder: str, *, report_date: str = REPORT_DAT
 def weekly_top_posts(spark: SparkSession, folder: str, *, first: str = FIRST_MONDAY,
                      last: str = LAST_MONDAY, k: int = 3) -> DataFrame:
     """Top posts by rate for every report Monday at once."""
-    rated = post_ops.rate_posts(inputs.posts(spark, folder), inputs.snapshots(spark, folder))
+    rated = post_ops.rate_posts(inputs.posts(spark, folder),
+                                inputs.snapshots(spark, folder, cluster_by_day=True))
     return post_ops.weekly_top_posts(rated, k=k, first=first, last=last)
 
 
 def post_engagement_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Rate of every stored post on its report Monday's followers."""
-    rated = post_ops.rate_posts(inputs.posts(spark, folder), inputs.snapshots(spark, folder))
+    rated = post_ops.rate_posts(inputs.posts(spark, folder),
+                                inputs.snapshots(spark, folder, cluster_by_day=True))
     return rated.select("permalink", "report_date", "post_rate")
 
 

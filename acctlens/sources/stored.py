@@ -48,9 +48,10 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None) ->
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: str | Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are."""
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    # No repartition by the partition column: one large partition value would
-    # otherwise be written by a single task.
-    (df.write.mode("overwrite")
+    # Rebalancing by the partition columns lets adaptive execution gather each
+    # partition value into few files while splitting a large one over several
+    # tasks, instead of one file per task and value or one task per value.
+    (df.hint("rebalance", *cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
@@ -64,25 +65,26 @@ def keep_first(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) ->
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence[str],
            partition_col: str, prefer: Sequence[Column], stage: str,
-           schema: T.StructType | None = None) -> None:
-    """Merge ``updates`` into the partitioned table at ``path``.
+           schema: T.StructType | None = None) -> list:
+    """Merge ``updates`` into the partitioned table at ``path``; return the touched partition values.
 
     For every key the surviving row is the first in ``prefer`` order among the
     stored row and the updates; ``prefer`` may use a ``_landed`` column, which
     is 1 for update rows and 0 for stored rows.  Only partitions that receive
-    updates are read and rewritten.  The merged partitions are first written
-    in full to ``stage`` (a folder unique to this merge), so the overwrite
-    never reads the files it replaces, and a retry with the same ``stage``
-    finishes from the staged copy.
+    updates are read (static partition pruning on their values, which are few
+    per batch: days or hash buckets) and rewritten.  The merged partitions are
+    first written in full to ``stage`` (a folder unique to this merge), so the
+    overwrite never reads the files it replaces, and a retry with the same
+    ``stage`` finishes from the staged copy.
     """
     schema = schema or updates.schema
     if not is_committed(spark, stage):
         landed = updates.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         landed = landed.withColumn("_landed", F.lit(1))
+        touched = [r[0] for r in landed.select(partition_col).distinct().collect()]
         stored = read_stored(spark, path, schema)
-        if stored is not None:
-            touched = landed.select(partition_col).distinct()
-            stored = (stored.join(touched, partition_col, "left_semi")
+        if stored is not None and touched:
+            stored = (stored.where(F.col(partition_col).isin(*touched))
                       .withColumn("_landed", F.lit(0)))
             both = stored.unionByName(landed)
         else:
@@ -91,3 +93,4 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence
         merged.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(schema).parquet(stage)
     overwrite_partitions(staged, path, partition_col)
+    return [r[0] for r in staged.select(partition_col).distinct().collect()]

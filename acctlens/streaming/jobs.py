@@ -90,10 +90,9 @@ def fetch_freshness(spark: SparkSession, folder: str, *, base: str | None = None
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*FETCH_KEYS.fieldNames()).dropDuplicates(["date", "fetched_at", "media_id"])
         stage = _stage(base, batch_id)
-        upsert(spark, rows, keys_table, keys=["date", "fetched_at", "media_id"], partition_col="date",
-               prefer=[F.col("_landed").desc()], stage=f"{stage}/keys", schema=FETCH_KEYS)
-        touched = spark.read.schema(FETCH_KEYS).parquet(f"{stage}/keys").select("date").distinct()
-        keys = spark.read.schema(FETCH_KEYS).parquet(keys_table).join(touched, "date", "left_semi")
+        days = upsert(spark, rows, keys_table, keys=["date", "fetched_at", "media_id"], partition_col="date",
+                      prefer=[F.col("_landed").desc()], stage=f"{stage}/keys", schema=FETCH_KEYS)
+        keys = spark.read.schema(FETCH_KEYS).parquet(keys_table).where(F.col("date").isin(*days))
         stats = freshness_by_day(keys)
         stats.write.mode("overwrite").parquet(f"{stage}/stats")
         overwrite_partitions(spark.read.schema(FRESHNESS).parquet(f"{stage}/stats"), stats_table, "date")
@@ -109,7 +108,7 @@ DAILY_SCHEMA = T.StructType([schemas.DAILY_SUMMARY[c] for c in ingest.DAILY_COLU
 def seed_daily_table(spark: SparkSession, folder: str, table: str) -> None:
     """Write the resolved stored snapshots as the daily table, partitioned by date."""
     stored = resolve_snapshots(scan_table(spark, folder, "daily_summary")).select(*ingest.DAILY_COLUMNS)
-    stored.write.mode("overwrite").partitionBy("date").parquet(table)
+    stored.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(table)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None = None,
@@ -136,31 +135,29 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
     if read_stored(spark, daily, DAILY_SCHEMA) is None:
         seed_daily_table(spark, folder, daily)
     post_schema, acct_schema = schemas.MEDIA_FETCHES, schemas.ACCOUNT_SNAPSHOTS
-    if read_stored(spark, weekly_table, None) is None:
-        _rewrite_weekly(spark, daily, weekly_table, None, f"{base}/_stage/weekly-seed")
 
-    def refresh_days(touched: DataFrame, stage: str) -> None:
+    def refresh_days(days: list, stage: str) -> None:
         accounts = read_stored(spark, acct_table, acct_schema)
-        if accounts is None:
+        if accounts is None or not days:
             return
         posts = read_stored(spark, post_table, post_schema)
         if posts is None:
             posts = spark.createDataFrame([], post_schema)
-        landed = ingest.daily_rollup(accounts.join(touched, "date", "left_semi"),
-                                     posts.join(touched, "date", "left_semi"))
-        upsert(spark, landed, daily, keys=["name", "date"], partition_col="date",
-               prefer=[F.col("_landed").desc()], stage=f"{stage}/daily", schema=DAILY_SCHEMA)
-        first_changed = spark.read.schema(DAILY_SCHEMA).parquet(f"{stage}/daily").agg(F.min("date")).first()[0]
-        if first_changed is not None:
-            _rewrite_weekly(spark, daily, weekly_table, first_changed, f"{stage}/weekly")
+        on_days = F.col("date").isin(*days)
+        landed = ingest.daily_rollup(accounts.where(on_days), posts.where(on_days))
+        changed = upsert(spark, landed, daily, keys=["name", "date"], partition_col="date",
+                         prefer=[F.col("_landed").desc()], stage=f"{stage}/daily", schema=DAILY_SCHEMA)
+        if changed:
+            # A missing weekly table is written in full the first time.
+            since = min(changed) if read_stored(spark, weekly_table, None) is not None else None
+            _rewrite_weekly(spark, daily, weekly_table, since, f"{stage}/weekly")
 
     def fold(table: str, schema: T.StructType, keys: list[str], tag: str):
         def handler(batch: DataFrame, batch_id: int) -> None:
             stage = _stage(f"{base}/{tag}", batch_id)
-            upsert(spark, batch, table, keys=keys, partition_col="date",
-                   prefer=[F.col("fetched_at").desc()], stage=f"{stage}/fetches", schema=schema)
-            touched = spark.read.schema(schema).parquet(f"{stage}/fetches").select("date").distinct()
-            refresh_days(touched, stage)
+            days = upsert(spark, batch, table, keys=keys, partition_col="date",
+                          prefer=[F.col("fetched_at").desc()], stage=f"{stage}/fetches", schema=schema)
+            refresh_days(days, stage)
         return handler
 
     _run(landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch),
