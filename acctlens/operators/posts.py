@@ -56,14 +56,20 @@ def post_counts(posts: DataFrame) -> DataFrame:
     return posts.groupBy("name").agg(F.count_distinct("permalink").alias("n_posts"))
 
 
-def post_feed(posts: DataFrame) -> DataFrame:
-    """Every account's posts, most liked first, numbered per account without gaps.
+FEED_KEYS = ("like_count", "comments_count", "date")
 
-    Ties on likes go by permalink; hidden (NULL) like counts go last.  The
+
+def post_feed(posts: DataFrame, *, sort_key: str = "like_count") -> DataFrame:
+    """Every account's posts, largest ``sort_key`` first, numbered per account without gaps.
+
+    ``sort_key`` is ``like_count`` (default), ``comments_count`` or ``date``
+    (newest fetch first).  Ties go by permalink; NULL keys go last.  The
     numbering splits a large account across tasks (see ``number_rows``).
     """
-    cols = posts.select("name", "permalink", "like_count", "comments_count", "timestamp")
-    numbered = number_rows(cols, [F.col("like_count").desc_nulls_last(), F.col("permalink").asc()],
+    if sort_key not in FEED_KEYS:
+        raise ValueError(f"sort_key must be one of {FEED_KEYS}")
+    cols = posts.select("name", "permalink", "like_count", "comments_count", "timestamp", "date")
+    numbered = number_rows(cols, [F.col(sort_key).desc_nulls_last(), F.col("permalink").asc()],
                            by=["name"])
     return numbered.select("name", "position", "permalink", "like_count", "comments_count", "timestamp")
 

@@ -16,21 +16,25 @@ SNAPSHOT_COLUMNS = ("id", "name", "date") + COUNTERS + PROFILE + ("loaded_at",)
 
 
 def resolve_snapshots(raw: DataFrame, *, key: str = "name", version_col: str = "loaded_at",
-                      cluster_by_day: bool = False) -> DataFrame:
+                      single_shuffle: bool = False) -> DataFrame:
     """Keep, for every ``(key, date)``, the row with the latest ``version_col``.
 
     Exact repeats collapse to one row.  The result does not depend on row
     order.
 
-    The default plan clusters rows by account only: the dedup window then
-    leaves the table hash-partitioned by ``key`` and sorted by date, which is
-    exactly what the per-account change windows need, so a full change
-    summary costs one shuffle of the snapshot table.  Queries that only look
-    at a few dates should pass ``cluster_by_day=True``: the window is then
-    keyed by ``(key, date)`` and a date filter placed after this step is
-    pushed below it into the Parquet scan.
+    The default plan is a top-1 window per ``(key, date)``: Spark keeps the
+    best row of each group within every map task before the shuffle, so even
+    a group of copies holding a large share of the table never reaches one
+    task whole, and a later date filter is pushed below the window into the
+    Parquet scan.  Change windows then cluster the (now duplicate-free) rows
+    by account with one more, evenly spread shuffle.
+
+    ``single_shuffle=True`` clusters by account only and leaves the rows
+    sorted by date, which the change windows reuse without another shuffle.
+    It is cheaper for tables known to hold few copies, but all rows of one
+    account, copies included, meet in one task.
     """
-    if cluster_by_day:
+    if not single_shuffle:
         w = Window.partitionBy(key, "date").orderBy(F.col(version_col).desc())
         return (raw.withColumn("_v", F.row_number().over(w))
                 .where(F.col("_v") == 1).drop("_v"))
@@ -107,22 +111,25 @@ def account_roster(raw: DataFrame, *, key: str = "name") -> DataFrame:
     ``max_by`` over ``(date, loaded_at)`` picks the id in the aggregation
     itself, with partial aggregation before the shuffle.
     """
+    from acctlens.operators.ordering import number_rows
+
     latest = raw.groupBy(key).agg(
         F.max_by("id", F.struct("date", "loaded_at")).alias("id"))
-    w = Window.orderBy(F.col(key))
-    return latest.select(F.row_number().over(w).cast("long").alias("position"), key, "id")
+    return number_rows(latest, [F.col(key).asc()]).select("position", key, "id")
 
 
 def name_id_conflicts(raw: DataFrame) -> DataFrame:
     """(id, name) pairs where an id carries several names or a name several ids.
 
-    Pairs are aggregated first (one row per pair), so the two conflict checks
-    run over the small pair table rather than the snapshots.
+    Rows that agree on name, date and load time are copies of one row, so the
+    distinct rows of a pair are its distinct ``(date, loaded_at)`` values;
+    counting those avoids shuffling whole rows (with their long profile text)
+    to remove copies.  Pairs are aggregated first (one row per pair), so the
+    two conflict checks run over the small pair table.
     """
-    pairs = (raw.dropDuplicates()
-             .groupBy("id", "name")
+    pairs = (raw.groupBy("id", "name")
              .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-                  F.count(F.lit(1)).alias("n_rows")))
+                  F.count_distinct("date", "loaded_at").alias("n_rows")))
     names_per_id = F.count(F.lit(1)).over(Window.partitionBy("id"))
     ids_per_name = F.count(F.lit(1)).over(Window.partitionBy("name"))
     return (pairs.withColumn("_ni", names_per_id).withColumn("_in", ids_per_name)

@@ -75,24 +75,30 @@ def mover_long(weekly: DataFrame) -> DataFrame:
                     "_m.pct_change"))
 
 
-def _mark_movers(long: DataFrame, target: str | None = None) -> DataFrame:
-    """Tag each row with the roles it plays: best, worst and (optionally) target.
+def _pick_movers(long: DataFrame, target: str | None = None) -> DataFrame:
+    """Best, worst (and target) row per ``(date, metric)`` as aggregates.
 
-    Both orderings share the ``(date, metric)`` partitioning, so the rows are
-    shuffled once; a row can be best and worst at the same time (a single
-    qualifier), and then appears once per role.
+    ``min_by`` with an ordering that is NULL for rows without a percent change
+    picks the highest and the lowest change (ties by name) while aggregating
+    partially in every task, so one Monday's accounts are never sorted in a
+    single task.  A single qualifier is both best and worst.
     """
-    part = Window.partitionBy("date", "metric")
-    best = F.row_number().over(part.orderBy(F.col("pct_change").desc_nulls_last(), F.col("name")))
-    worst = F.row_number().over(part.orderBy(F.col("pct_change").asc_nulls_last(), F.col("name")))
-    qualifies = F.col("pct_change").isNotNull()
-    roles = [F.when(qualifies & (F.col("_b") == 1), F.lit("best")),
-             F.when(qualifies & (F.col("_w") == 1), F.lit("worst"))]
+    row = F.struct("name", "value", "diff", "pct_change")
+    has = F.col("pct_change").isNotNull()
+    aggs = [F.min_by(row, F.when(has, F.struct((-F.col("pct_change")).alias("k"), F.col("name"))))
+             .alias("best"),
+            F.min_by(row, F.when(has, F.struct(F.col("pct_change").alias("k"), F.col("name"))))
+             .alias("worst")]
+    kinds = [F.struct(F.lit("best").alias("kind"), F.col("best").alias("r")),
+             F.struct(F.lit("worst").alias("kind"), F.col("worst").alias("r"))]
     if target is not None:
-        roles.insert(0, F.when(F.col("name") == F.lit(target), F.lit("target")))
-    return (long.withColumn("_b", best).withColumn("_w", worst)
-            .withColumn("kind", F.explode(F.array_compact(F.array(*roles))))
-            .drop("_b", "_w"))
+        aggs.append(F.max(F.when(F.col("name") == F.lit(target), row)).alias("target"))
+        kinds.insert(0, F.struct(F.lit("target").alias("kind"), F.col("target").alias("r")))
+    picked = long.groupBy("date", "metric").agg(*aggs)
+    return (picked.select("date", "metric", F.explode(F.array(*kinds)).alias("_k"))
+            .where(F.col("_k.r").isNotNull())
+            .select("date", "metric", F.col("_k.kind").alias("kind"), "_k.r.name", "_k.r.value",
+                    "_k.r.diff", "_k.r.pct_change"))
 
 
 def best_worst_movers(weekly: DataFrame) -> DataFrame:
@@ -100,14 +106,18 @@ def best_worst_movers(weekly: DataFrame) -> DataFrame:
 
     Rows with a NULL percent change do not qualify; ties go by name.
     """
-    return (_mark_movers(mover_long(weekly))
+    return (_pick_movers(mover_long(weekly))
             .select("date", "metric", "kind", "name", "value", "diff", "pct_change"))
 
 
 def weekly_spotlight(weekly: DataFrame, report_date, target: str) -> DataFrame:
-    """Target, best and worst account per metric on one report Monday (up to nine rows)."""
+    """Target, best and worst account per metric on one report Monday (up to nine rows).
+
+    The target's row is shown even when its changes are NULL; it is absent
+    when the target has no snapshot that Monday.
+    """
     day = report_date_slice(weekly, report_date)
-    return (_mark_movers(mover_long(day), target)
+    return (_pick_movers(mover_long(day), target)
             .select("metric", F.col("kind").alias("role"), "name", "value", "diff", "pct_change"))
 
 

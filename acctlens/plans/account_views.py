@@ -22,26 +22,26 @@ def snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots on the single latest date of the whole table."""
-    snaps = inputs.snapshots(spark, folder, cluster_by_day=True)
+    snaps = inputs.snapshots(spark, folder)
     latest = accounts.latest_snapshot(snaps, inputs.latest_date(spark, folder))
     return latest.select("name", "date", "id", *COUNTERS)
 
 
 def daily_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Follower rank of every account on every date (ties share the lowest rank)."""
-    snaps = inputs.snapshots(spark, folder, cluster_by_day=True).select("name", "date", "followers_count")
+    snaps = inputs.snapshots(spark, folder).select("name", "date", "followers_count")
     return metrics.daily_rank(snaps)
 
 
 def engagement_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Engagement rate of every resolved snapshot."""
-    snaps = inputs.snapshots(spark, folder, cluster_by_day=True)
+    snaps = inputs.snapshots(spark, folder)
     return metrics.engagement_rate(snaps).select("name", "date", "engagementrate")
 
 
 def count_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Likes and comments per post for every resolved snapshot."""
-    snaps = inputs.snapshots(spark, folder, cluster_by_day=True)
+    snaps = inputs.snapshots(spark, folder)
     for a in ("like", "comments"):
         snaps = metrics.count_ratio(snaps, a, "media")
     return snaps.select("name", "date", "like_media_ratio", "comments_media_ratio")
@@ -49,7 +49,7 @@ def count_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved snapshots with rank, engagement rate and per-post ratios."""
-    snaps = inputs.snapshots(spark, folder, cluster_by_day=True)
+    snaps = inputs.snapshots(spark, folder)
     return metrics.enrich_snapshots(snaps).select("name", "date", *COUNTERS, *metrics.DERIVED)
 
 
@@ -110,7 +110,7 @@ def kpi_labels(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFra
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-day leaderboard ordered by follower rank."""
-    snaps = inputs.snapshots(spark, folder, cluster_by_day=True)
+    snaps = inputs.snapshots(spark, folder)
     latest = accounts.latest_snapshot(metrics.enrich_snapshots(snaps), inputs.latest_date(spark, folder))
     return accounts.leaderboard(latest)
 
@@ -143,12 +143,12 @@ def trend_series(spark: SparkSession, folder: str, *, first: str = "2024-04-01",
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of accounts and dates, and the largest valid change period."""
-    return snap_ops.distinct_counts(inputs.snapshots(spark, folder, cluster_by_day=True))
+    return snap_ops.distinct_counts(inputs.snapshots(spark, folder))
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """First and last date per account and overall."""
-    return snap_ops.date_bounds(inputs.snapshots(spark, folder, cluster_by_day=True))
+    return snap_ops.date_bounds(inputs.snapshots(spark, folder))
 
 
 def account_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,13 +163,13 @@ def name_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def engagement_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of engagement rates per date."""
-    snaps = inputs.snapshots(spark, folder, cluster_by_day=True)
+    snaps = inputs.snapshots(spark, folder)
     return accounts.engagement_rate_quantiles(metrics.engagement_rate(snaps))
 
 
 def followers_pivot(spark: SparkSession, folder: str, *, n_dates: int = 7) -> DataFrame:
     """Followers over the latest snapshot dates, one column per date."""
-    return accounts.followers_pivot(inputs.snapshots(spark, folder, cluster_by_day=True), n_dates=n_dates)
+    return accounts.followers_pivot(inputs.snapshots(spark, folder), n_dates=n_dates)
 
 
 def date_labels(spark: SparkSession, folder: str) -> DataFrame:

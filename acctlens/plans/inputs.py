@@ -11,9 +11,9 @@ from acctlens.operators.snapshots import resolve_snapshots
 from acctlens.sources.tables import scan_table
 
 
-def snapshots(spark: SparkSession, folder: str, *, cluster_by_day: bool = False) -> DataFrame:
+def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Stored daily snapshots resolved to the latest load per account and day."""
-    return resolve_snapshots(scan_table(spark, folder, "daily_summary"), cluster_by_day=cluster_by_day)
+    return resolve_snapshots(scan_table(spark, folder, "daily_summary"))
 
 
 def posts(spark: SparkSession, folder: str) -> DataFrame:

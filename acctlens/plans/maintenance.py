@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from acctlens import schemas, workspace
 from acctlens.operators import ingest, snapshots as snap_ops
-from acctlens.operators.posts import POST_COLUMNS
+from acctlens.operators.posts import POST_COLUMNS, latest_posts
 from acctlens.plans import inputs
 from acctlens.sources.stored import read_stored, upsert
 from acctlens.sources.tables import scan_table
@@ -20,35 +20,30 @@ def daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
                                inputs.table(spark, folder, "media_fetches"))
 
 
-POST_BUCKETS = 64
-
-
-def post_bucket(permalink: str = "permalink", buckets: int = POST_BUCKETS):
-    """Stable hash bucket of a post key, used to partition the stored post table."""
-    return F.pmod(F.xxhash64(F.col(permalink)), F.lit(buckets)).cast("int")
-
-
 def latest_media_merge(spark: SparkSession, folder: str, *, table: str | None = None) -> DataFrame:
     """Upsert the newest landed post fetches into the stored post table and return it.
 
-    The stored table is partitioned by a hash bucket of the permalink, so a
-    merge rewrites only the buckets that receive landed posts and a post never
-    moves between partitions.  A landed row replaces the stored one when its
-    fetch date is on or after the stored date.  When ``table`` does not exist
-    yet it is seeded from the stored posts of ``folder``; merging the same
-    landing data again leaves the table unchanged.
+    The stored table is partitioned by upload day.  Landed fetches concern
+    recently uploaded posts, so a merge reads and rewrites only those days
+    (plus any day where a landed post's stored row sits, should its upload
+    time have changed).  A landed row replaces the stored one when its fetch
+    date is on or after the stored date; posts seen only in the landing area
+    are inserted.  When ``table`` does not exist yet it is seeded from the
+    stored posts of ``folder``; merging the same landing data again leaves
+    the table unchanged.
     """
     path = table or f"{workspace.run_dir(spark, 'posts')}/latest_media"
-    schema = T.StructType(schemas.LATEST_MEDIA.fields + [T.StructField("bucket", T.IntegerType())])
+    schema = T.StructType(schemas.LATEST_MEDIA.fields + [T.StructField("upload_date", T.DateType())])
     if read_stored(spark, path, schema) is None:
-        seed = inputs.posts(spark, folder).select(*POST_COLUMNS).withColumn("bucket", post_bucket())
-        seed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    from acctlens.operators.posts import latest_posts
-
-    landed = latest_posts(inputs.table(spark, folder, "media_fetches")).withColumn("bucket", post_bucket())
+        seed = inputs.posts(spark, folder).select(*POST_COLUMNS).withColumn("upload_date", F.to_date("timestamp"))
+        (seed.hint("rebalance", "upload_date").write.mode("overwrite")
+         .partitionBy("upload_date").parquet(path))
+    landed = (latest_posts(inputs.table(spark, folder, "media_fetches"))
+              .withColumn("upload_date", F.to_date("timestamp")))
     stage = f"{workspace.run_dir(spark, 'posts-merge')}/stage"
-    upsert(spark, landed, path, keys=["permalink"], partition_col="bucket",
-           prefer=[F.col("date").desc(), F.col("_landed").desc()], stage=stage, schema=schema)
+    upsert(spark, landed, path, keys=["permalink"], partition_col="upload_date",
+           prefer=[F.col("date").desc(), F.col("_landed").desc()], stage=stage, schema=schema,
+           keys_may_move=True)
     return spark.read.schema(schema).parquet(path).select(*POST_COLUMNS)
 
 

@@ -56,6 +56,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: str | Sequenc
        .partitionBy(*cols).parquet(path))
 
 
+def append_table(df: DataFrame, path: str, *, partition_cols: Sequence[str] = ()) -> None:
+    """Append rows to a Parquet table, creating it if needed (no index column is written)."""
+    writer = df.write.mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> DataFrame:
     """One row per key: the first row in ``prefer`` order (ties resolved by all columns)."""
     order = list(prefer) + [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
@@ -65,7 +73,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) ->
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence[str],
            partition_col: str, prefer: Sequence[Column], stage: str,
-           schema: T.StructType | None = None) -> list:
+           schema: T.StructType | None = None, keys_may_move: bool = False) -> list:
     """Merge ``updates`` into the partitioned table at ``path``; return the touched partition values.
 
     For every key the surviving row is the first in ``prefer`` order among the
@@ -76,6 +84,11 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence
     first written in full to ``stage`` (a folder unique to this merge), so the
     overwrite never reads the files it replaces, and a retry with the same
     ``stage`` finishes from the staged copy.
+
+    When the partition column is not part of the key (``keys_may_move``), a
+    key's stored row may sit in another partition than its update; those
+    partitions are found with a semi join on the key and the partition column
+    only, and are rewritten too, so a key never ends up in two partitions.
     """
     schema = schema or updates.schema
     if not is_committed(spark, stage):
@@ -83,6 +96,11 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence
         landed = landed.withColumn("_landed", F.lit(1))
         touched = [r[0] for r in landed.select(partition_col).distinct().collect()]
         stored = read_stored(spark, path, schema)
+        if stored is not None and keys_may_move:
+            elsewhere = (stored.select(*keys, partition_col)
+                         .join(landed.select(*keys), list(keys), "left_semi")
+                         .select(partition_col).distinct().collect())
+            touched = sorted(set(touched) | {r[0] for r in elsewhere}, key=str)
         if stored is not None and touched:
             stored = (stored.where(F.col(partition_col).isin(*touched))
                       .withColumn("_landed", F.lit(0)))
@@ -91,6 +109,18 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence
             both = landed
         merged = keep_first(both, keys, prefer).drop("_landed")
         merged.write.mode("overwrite").parquet(stage)
+        spark.createDataFrame([(str(t),) for t in touched], "value string") \
+            .write.mode("overwrite").parquet(f"{stage}_partitions")
     staged = spark.read.schema(schema).parquet(stage)
     overwrite_partitions(staged, path, partition_col)
-    return [r[0] for r in staged.select(partition_col).distinct().collect()]
+    written = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    if keys_may_move:
+        # A partition whose every row moved elsewhere is absent from the staged
+        # rows, so dynamic overwrite would leave it as it was: replace it with
+        # an empty write.
+        touched = [r[0] for r in spark.read.parquet(f"{stage}_partitions").collect()]
+        empty = set(touched) - {str(w) for w in written}
+        rest = T.StructType([f for f in schema.fields if f.name != partition_col])
+        for value in sorted(empty):
+            spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    return written

@@ -117,9 +117,9 @@ def test_resolution_keeps_latest_load_and_collapses_repeats(spark):
         [(1, "a", D(2024, 1, 1), 10, t1), (1, "a", D(2024, 1, 1), 10, t1),
          (1, "a", D(2024, 1, 1), 12, t2), (2, "b", D(2024, 1, 1), 7, t1)],
         "id long, name string, date date, followers_count long, loaded_at timestamp")
-    for by_day in (False, True):
+    for single in (False, True):
         got = sorted((r["name"], r["followers_count"])
-                     for r in resolve_snapshots(raw, cluster_by_day=by_day).collect())
+                     for r in resolve_snapshots(raw, single_shuffle=single).collect())
         assert got == [("a", 12), ("b", 7)]
 
 

@@ -17,13 +17,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_change_summary_shuffles_snapshots_once(spark, folder):
+def test_change_summary_plan(spark, folder):
     text = plan(account_views.change_summary(spark, folder))
-    # One shuffle of the snapshot table by account feeds resolution and all change windows; the
-    # remaining exchanges belong to the small follower histogram behind the rank.
+    # Copies are dropped per task before the snapshot shuffle ...
+    assert "WindowGroupLimit" in text and "Partial" in text, text
+    # ... all change windows share one shuffle by account ...
     by_name = re.findall(r"Exchange hashpartitioning\(name#\d+, \d+\)", text)
-    assert len(by_name) == 2, text
+    assert len(by_name) == 1, text
+    # ... and the rank is joined back from the follower histogram, not a window per date.
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
+    assert not re.search(r"Window \[rank\(", text), text
 
 
 @pytest.mark.parametrize("job", [account_views.change_summary, account_views.account_card,

@@ -15,7 +15,7 @@ MODULES = (account_views, group_views, maintenance, post_views, weekly_report, s
 def job(name):
     for module in MODULES:
         fn = getattr(module, name, None)
-        if callable(fn):
+        if callable(fn) and fn.__module__ == module.__name__:
             return fn
     raise LookupError(name)
 

@@ -98,3 +98,17 @@ def test_stored_table_refreshes_are_idempotent(spark, sf001, tmp_path):
     p1 = _rows(maintenance.latest_media_merge(spark, sf001, table=posts))
     p2 = _rows(maintenance.latest_media_merge(spark, sf001, table=posts))
     assert p1 == p2
+
+
+def test_upsert_moves_a_key_between_partitions(spark, tmp_path):
+    from acctlens.sources.stored import upsert
+
+    schema = "k string, v long, part string"
+    path, stage = str(tmp_path / "t"), str(tmp_path / "stage")
+    spark.createDataFrame([("a", 1, "p1"), ("b", 1, "p2"), ("c", 1, "p2")], schema) \
+        .write.partitionBy("part").parquet(path)
+    updates = spark.createDataFrame([("a", 2, "p3"), ("b", 2, "p2")], schema)
+    upsert(spark, updates, path, keys=["k"], partition_col="part", prefer=[F.col("_landed").desc()],
+           stage=stage, keys_may_move=True)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "part").collect())
+    assert got == [("a", 2, "p3"), ("b", 2, "p2"), ("c", 1, "p2")]
