@@ -112,18 +112,23 @@ def engagement_rate_quantiles(enriched: DataFrame, *, accuracy: int = 10_000) ->
                  F.percentile_approx("engagementrate", 0.9, accuracy).alias("p90")))
 
 
-def followers_pivot(snaps: DataFrame, *, n_dates: int = 7) -> DataFrame:
+def followers_pivot(snaps: DataFrame, *, n_dates: int = 7, dates: DataFrame | None = None) -> DataFrame:
     """Followers over the ``n_dates`` latest snapshot dates, one column per date.
 
     The latest dates are found with a top-k over distinct dates (bounded by
     ``n_dates``) and turned into a day index with a broadcast join; the pivot
-    then has a fixed set of columns known before the data is read.
+    then has a fixed set of columns known before the data is read.  ``dates``
+    may supply the snapshot dates from the unresolved table (the same set).
     """
-    dates = snaps.select("date").distinct()
+    dates = (dates if dates is not None else snaps).select("date").distinct()
     w = Window.orderBy(F.col("date").desc())
     latest = (dates.orderBy(F.col("date").desc()).limit(n_dates)
               .withColumn("_d", (F.row_number().over(w) - 1).cast("int")))
-    picked = snaps.select("name", "date", "followers_count").join(F.broadcast(latest), "date", "inner")
+    # The cutoff is a scalar subquery, so the date filter reaches the scan
+    # below the resolution window and older days are never read.
+    cutoff = latest.select(F.min("date")).scalar()
+    picked = (snaps.where(F.col("date") >= cutoff).select("name", "date", "followers_count")
+              .join(F.broadcast(latest), "date", "inner"))
     wide = picked.groupBy("name").pivot("_d", list(range(n_dates))).agg(F.first("followers_count"))
     return wide.select("name", *[F.col(str(i)).cast("long").alias(f"followers_d{i}")
                                  for i in range(n_dates)])

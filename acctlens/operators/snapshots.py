@@ -87,7 +87,11 @@ def validate_snapshots(raw: DataFrame, *, key: str = "name") -> tuple[DataFrame,
 
 
 def distinct_counts(snaps: DataFrame, *, key: str = "name") -> DataFrame:
-    """Exact number of accounts and of dates, and the largest valid change period."""
+    """Exact number of accounts and of dates, and the largest valid change period.
+
+    Resolution keeps every name and date, so the raw table can be passed and
+    no row has to be resolved first.
+    """
     return snaps.agg(F.count_distinct(key).alias("n_accounts"),
                      F.count_distinct("date").alias("n_dates")).select(
         "n_accounts", "n_dates", (F.col("n_dates") - 1).alias("max_period"))
@@ -96,12 +100,13 @@ def distinct_counts(snaps: DataFrame, *, key: str = "name") -> DataFrame:
 def date_bounds(snaps: DataFrame, *, key: str = "name") -> DataFrame:
     """First and last date and snapshot count per account, plus an all-accounts row.
 
-    ``rollup`` adds the grand total (``key`` NULL) from the same partial
-    aggregates, so the table is scanned once.
+    A resolved snapshot is one distinct ``(key, date)``, so the count is the
+    number of distinct pairs and the raw table can be passed unresolved.
+    ``rollup`` adds the grand total (``key`` NULL) in the same aggregation.
     """
     return (snaps.rollup(key)
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-                 F.count(F.lit(1)).alias("n_snapshots"))
+                 F.count_distinct(key, "date").alias("n_snapshots"))
             .select(key, "first_date", "last_date", "n_snapshots"))
 
 

@@ -143,12 +143,12 @@ def trend_series(spark: SparkSession, folder: str, *, first: str = "2024-04-01",
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of accounts and dates, and the largest valid change period."""
-    return snap_ops.distinct_counts(inputs.snapshots(spark, folder))
+    return snap_ops.distinct_counts(inputs.table(spark, folder, "daily_summary").select("name", "date"))
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """First and last date per account and overall."""
-    return snap_ops.date_bounds(inputs.snapshots(spark, folder))
+    return snap_ops.date_bounds(inputs.table(spark, folder, "daily_summary").select("name", "date"))
 
 
 def account_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +169,8 @@ def engagement_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def followers_pivot(spark: SparkSession, folder: str, *, n_dates: int = 7) -> DataFrame:
     """Followers over the latest snapshot dates, one column per date."""
-    return accounts.followers_pivot(inputs.snapshots(spark, folder), n_dates=n_dates)
+    return accounts.followers_pivot(inputs.snapshots(spark, folder), n_dates=n_dates,
+                                    dates=inputs.table(spark, folder, "daily_summary").select("date"))
 
 
 def date_labels(spark: SparkSession, folder: str) -> DataFrame:
