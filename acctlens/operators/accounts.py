@@ -133,3 +133,28 @@ def followers_pivot(snaps: DataFrame, *, n_dates: int = 7, dates: DataFrame | No
     return wide.select("name", *[F.col(str(i)).cast("long").alias(f"followers_d{i}")
                                  for i in range(n_dates)])
 
+
+
+def follower_tier(followers) -> "F.Column":
+    """Order of magnitude of a follower count: 0 for 0-9, 1 for 10-99, ...; NULL stays NULL."""
+    c = F.col(followers) if isinstance(followers, str) else followers
+    return F.when(c >= 0, (F.length(c.cast("string")) - 1).cast("int"))
+
+
+def follower_tiers(latest_enriched: DataFrame) -> DataFrame:
+    """Leaderboard rows grouped by follower tier, with a grand-total row (``level`` 1).
+
+    A rollup over the tier gives the per-tier rows and the total in one
+    aggregation with partial aggregates per task.
+    """
+    from acctlens.operators.tables import grid_group
+
+    tiers = latest_enriched.withColumn("tier", follower_tier("followers_count"))
+    out = grid_group(tiers, ["tier"], ["followers_count", "like_count", "engagementrate"],
+                     ("sum", "avg", "max"))
+    return out.select("tier", F.col("level").cast("int").alias("level"),
+                      F.col("n_rows").alias("n_accounts"),
+                      F.col("followers_count_sum").alias("followers_sum"),
+                      F.col("followers_count_max").alias("followers_max"),
+                      F.col("like_count_sum").alias("likes_sum"),
+                      F.col("engagementrate_avg").alias("avg_engagementrate"))

@@ -176,6 +176,34 @@ def weekly_top_posts(rated: DataFrame, *, k: int = 3, first=None, last=None) ->
             .select("report_date", "position", "permalink", "name", "post_rate"))
 
 
+def weekly_post_activity(posts: DataFrame, snaps: DataFrame, *, first=None, last=None) -> DataFrame:
+    """Posting activity per account and report week.
+
+    Per ``(name, report_date)``: posts uploaded that week, their summed
+    engagement (hidden counts ignored), the account's followers on the report
+    Monday (NULL without a snapshot) and the mean post rate on those
+    followers.  Posts are aggregated per account and week before the join, so
+    a prolific account adds one row per week to the join, not one per post.
+    """
+    df = with_report_date(post_engagement(posts))
+    if first is not None:
+        df = df.where(F.col("report_date") >= date_lit(first))
+    if last is not None:
+        df = df.where(F.col("report_date") <= date_lit(last))
+    weekly = df.groupBy("name", "report_date").agg(
+        F.count_distinct("permalink").alias("n_posts"),
+        F.sum("engagement").alias("engagement_sum"),
+        F.count("engagement").alias("_rated"))
+    followers = (snaps.where(is_monday("date"))
+                 .select("name", F.col("date").alias("report_date"), "followers_count"))
+    joined = weekly.join(followers, ["name", "report_date"], "left")
+    # The mean of 100 * e / f over a week's rated posts is 100 * sum(e) / (n * f).
+    mean_rate = F.try_divide(F.lit(100) * F.col("engagement_sum"),
+                             F.col("_rated") * F.col("followers_count")).cast("double")
+    return joined.select("name", "report_date", "n_posts", "engagement_sum", "followers_count",
+                         F.when(F.col("_rated") > 0, mean_rate).alias("avg_post_rate"))
+
+
 def approx_weekly_posters(posts: DataFrame, *, first=None, last=None, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct posting accounts and posts per report week (HyperLogLog++).
 

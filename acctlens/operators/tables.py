@@ -72,12 +72,14 @@ def grid_group(df: DataFrame, by: Sequence[str], values: Sequence[str],
 
     With ``subtotals`` the grouping is a rollup: one row per group, per
     prefix of ``by`` (``NULL`` in the rolled-up columns) and a grand total;
-    ``level`` tells them apart (0 = full group).
+    ``level`` tells them apart (0 = full group).  ``n_rows`` counts the rows
+    of each group.
     """
     unknown = [f for f in funcs if f not in AGGREGATES]
     if unknown:
         raise KeyError(f"unknown aggregate: {unknown[0]}")
-    aggs: list[Column] = [AGGREGATES[f](v).alias(f"{v}_{f}") for v in values for f in funcs]
+    aggs: list[Column] = [F.count(F.lit(1)).alias("n_rows")]
+    aggs += [AGGREGATES[f](v).alias(f"{v}_{f}") for v in values for f in funcs]
     grouped = df.rollup(*by) if subtotals else df.groupBy(*by)
     out = grouped.agg(*aggs, F.grouping_id().alias("level")) if subtotals else grouped.agg(*aggs)
     return out

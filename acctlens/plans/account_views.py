@@ -115,6 +115,13 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.leaderboard(latest)
 
 
+def follower_tier_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-day leaderboard grouped by follower tier (order of magnitude) with a grand total."""
+    snaps = inputs.snapshots(spark, folder)
+    latest = accounts.latest_snapshot(metrics.enrich_snapshots(snaps), inputs.latest_date(spark, folder))
+    return accounts.follower_tiers(latest)
+
+
 def account_lookup(spark: SparkSession, folder: str, *, account: str = "grape_and_glass",
                    periods: int = 1) -> DataFrame:
     """Full enriched history with changes for one account."""

@@ -88,6 +88,13 @@ def post_engagement_rate(spark: SparkSession, folder: str) -> DataFrame:
     return rated.select("permalink", "report_date", "post_rate")
 
 
+def weekly_post_activity(spark: SparkSession, folder: str, *, first: str = FIRST_MONDAY,
+                         last: str = LAST_MONDAY) -> DataFrame:
+    """Posts, engagement and mean post rate per account and report week."""
+    return post_ops.weekly_post_activity(inputs.posts(spark, folder), inputs.snapshots(spark, folder),
+                                         first=first, last=last)
+
+
 def approx_weekly_posters(spark: SparkSession, folder: str, *, first: str = FIRST_MONDAY,
                           last: str = LAST_MONDAY) -> DataFrame:
     """Approximate posting accounts and posts per report week."""

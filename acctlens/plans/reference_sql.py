@@ -511,6 +511,29 @@ SELECT * FROM (
   FROM posts GROUP BY 1)
 WHERE report_date BETWEEN DATE '2024-01-08' AND DATE '2024-07-01'"""
 
+WEEKLY_POST_ACTIVITY = "WITH " + _SNAPSHOTS + ",\n" + _POSTS + """,
+w AS (
+  SELECT name, CAST(date_trunc('week', CAST("timestamp" AS DATE)) AS DATE) + 7 AS report_date,
+         count(DISTINCT permalink) AS n_posts, sum(like_count + comments_count) AS engagement_sum,
+         count(like_count + comments_count) AS rated
+  FROM posts GROUP BY ALL)
+SELECT w.name, w.report_date, w.n_posts, CAST(w.engagement_sum AS BIGINT) AS engagement_sum, s.followers_count,
+       CASE WHEN w.rated > 0 THEN 100 * w.engagement_sum / NULLIF(w.rated * s.followers_count, 0) END
+         AS avg_post_rate
+FROM w LEFT JOIN snaps s ON s.name = w.name AND s.date = w.report_date
+WHERE w.report_date BETWEEN DATE '2024-01-08' AND DATE '2024-07-01'"""
+
+FOLLOWER_TIER_ROLLUP = "WITH " + _SNAPSHOTS + ",\n" + _LATEST + """,
+t AS (SELECT *, CASE WHEN followers_count >= 0 THEN length(CAST(followers_count AS VARCHAR)) - 1 END AS tier
+      FROM latest)
+SELECT tier, CAST(0 AS INTEGER) AS level, count(*) AS n_accounts,
+       CAST(sum(followers_count) AS BIGINT) AS followers_sum, max(followers_count) AS followers_max,
+       CAST(sum(like_count) AS BIGINT) AS likes_sum, avg(engagementrate) AS avg_engagementrate
+FROM t GROUP BY tier
+UNION ALL
+SELECT NULL, 1, count(*), CAST(sum(followers_count) AS BIGINT), max(followers_count),
+       CAST(sum(like_count) AS BIGINT), avg(engagementrate) FROM t"""
+
 QUERIES: dict[str, str] = {
     "snapshot_dedup": SNAPSHOT_DEDUP,
     "latest_snapshot": LATEST_SNAPSHOT,
@@ -574,4 +597,6 @@ QUERIES: dict[str, str] = {
     "weekly_media_export": WEEKLY_MEDIA_EXPORT,
     "missing_report_weeks": MISSING_REPORT_WEEKS,
     "weekly_media_refresh": WEEKLY_MEDIA_REFRESH,
+    "weekly_post_activity": WEEKLY_POST_ACTIVITY,
+    "follower_tier_rollup": FOLLOWER_TIER_ROLLUP,
 }
