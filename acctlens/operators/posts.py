@@ -8,12 +8,10 @@ engagement rate divides likes plus comments by the account's followers on
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctlens.functions.exprs import as_date, date_lit, in_week, is_monday, percent_of, report_monday
+from acctlens.functions.exprs import date_lit, in_week, is_monday, percent_of, report_monday
 from acctlens.operators.ordering import number_rows
 
 POST_COLUMNS = ("permalink", "media_id", "name", "timestamp", "date", "like_count",
@@ -218,14 +216,3 @@ def approx_weekly_posters(posts: DataFrame, *, first=None, last=None, rsd: float
     return (df.groupBy("report_date")
             .agg(F.approx_count_distinct("name", rsd).cast("long").alias("posters"),
                  F.approx_count_distinct("permalink", rsd).cast("long").alias("posts")))
-
-
-def mondays_between(first, last) -> list[datetime.date]:
-    """Mondays from ``first`` to ``last`` inclusive (both given as Mondays or dates)."""
-    d, end = as_date(first), as_date(last)
-    d = d + datetime.timedelta(days=(7 - d.weekday()) % 7)
-    out = []
-    while d <= end:
-        out.append(d)
-        d += datetime.timedelta(days=7)
-    return out

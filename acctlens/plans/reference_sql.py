@@ -534,6 +534,86 @@ UNION ALL
 SELECT NULL, 1, count(*), CAST(sum(followers_count) AS BIGINT), max(followers_count),
        CAST(sum(like_count) AS BIGINT), avg(engagementrate) FROM t"""
 
+SCAN_TABLE = "SELECT * FROM daily_summary"
+
+SCAN_QUERY = """
+SELECT * FROM latest_media
+WHERE "timestamp" >= TIMESTAMP '2024-06-17 00:00:00' AND "timestamp" < TIMESTAMP '2024-06-24 00:00:00'"""
+
+SINK_APPEND = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7)
+               + f"\nSELECT {_WEEKLY_COLS} FROM changes WHERE isodow(date) = 1"
+               + " AND date = (SELECT max(date) FROM changes WHERE isodow(date) = 1)")
+
+NORMALIZE_TIMES = "SELECT * FROM latest_media"
+
+SELECT_METRICS = ("WITH " + _SNAPSHOTS + "\nSELECT name, date, "
+                  + ", ".join([*_COUNTERS, *_DERIVED]) + " FROM enriched")
+
+SELECT_NUMERIC = "WITH " + _SNAPSHOTS + "\nSELECT name, date, " + ", ".join(_COUNTERS) + " FROM snaps"
+
+# Localised display names of the change summary's columns.
+_LOCALISED = {
+    "name": "이름", "date": "날짜", "follows_count": "팔로우 수", "followers_count": "팔로워 수",
+    "media_count": "게시물 수", "like_count": "좋아요 수", "comments_count": "댓글 수", "rank": "순위",
+    "engagementrate": "참여도", "like_media_ratio": "게시물 당 좋아요", "comments_media_ratio": "게시물 당 댓글",
+    "follows_diff": "팔로우 증감(수)", "followers_diff": "팔로워 증감(수)", "media_diff": "게시물 증감(수)",
+    "like_diff": "좋아요 증감(수)", "comments_diff": "댓글 증감(수)", "rank_diff": "순위 증감(수)",
+    "engagementrate_diff": "참여도 증감(수)", "like_media_ratio_diff": "게시물 당 좋아요 증감(수)",
+    "comments_media_ratio_diff": "게시물 당 댓글 증감(수)", "follows_pct_change": "팔로우 증감(%)",
+    "followers_pct_change": "팔로워 증감(%)", "media_pct_change": "게시물 증감(%)",
+    "like_pct_change": "좋아요 증감(%)", "comments_pct_change": "댓글 증감(%)",
+    "rank_pct_change": "순위 증감(%)", "engagementrate_pct_change": "참여도 증감(%)",
+    "like_media_ratio_pct_change": "게시물 당 좋아요 증감(%)",
+    "comments_media_ratio_pct_change": "게시물 당 댓글 증감(%)",
+}
+
+LOCALIZE_COLUMNS = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + "\nSELECT "
+                    + ", ".join(f'{c} AS "{_LOCALISED[c]}"' for c in _SUMMARY_COLS.split(", "))
+                    + " FROM changes")
+
+PROJECT_COLUMNS = "WITH " + _SNAPSHOTS + """
+SELECT rank, name, followers_count, follows_count, media_count, like_count, comments_count,
+       like_media_ratio, comments_media_ratio, engagementrate
+FROM enriched WHERE date = (SELECT max(date) FROM snaps)"""
+
+DROP_NULL_CHANGES = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1)
+                     + f"\nSELECT {_SUMMARY_COLS} FROM changes"
+                     + " WHERE followers_diff IS NOT NULL AND engagementrate_pct_change IS NOT NULL")
+
+ATTACH_CHANGES = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1)
+                  + f"\nSELECT {_SUMMARY_COLS}, id, profile_picture_url, biography, website, loaded_at FROM changes")
+
+DISTINCT_VALUES = "SELECT DISTINCT date FROM daily_summary"
+
+GRID_GROUP = "WITH " + _SNAPSHOTS + ",\n" + _MEMBERS + ",\n" + _LATEST + """,
+t AS (SELECT l.*, m.group_name,
+             CASE WHEN followers_count >= 0 THEN length(CAST(followers_count AS VARCHAR)) - 1 END AS tier
+      FROM latest l JOIN members m ON m.name = l.name)
+SELECT group_name, tier, count(*) AS n_rows,
+       CAST(sum(followers_count) AS BIGINT) AS followers_count_sum, avg(followers_count) AS followers_count_avg,
+       min(followers_count) AS followers_count_min, max(followers_count) AS followers_count_max,
+       sum(engagementrate) AS engagementrate_sum, avg(engagementrate) AS engagementrate_avg,
+       min(engagementrate) AS engagementrate_min, max(engagementrate) AS engagementrate_max,
+       CAST(GROUPING(group_name, tier) AS BIGINT) AS level
+FROM t GROUP BY ROLLUP (group_name, tier)"""
+
+GRID_PIVOT = "WITH " + _POSTS + """
+SELECT name, count(*) FILTER (WHERE media_type = 'IMAGE') AS image,
+       count(*) FILTER (WHERE media_type = 'VIDEO') AS video,
+       count(*) FILTER (WHERE media_type = 'CAROUSEL_ALBUM') AS carousel_album
+FROM posts GROUP BY name"""
+
+ORDERED_COMPARISON = "WITH " + _SNAPSHOTS + """
+SELECT CAST(row_number() OVER (ORDER BY date, followers_count ASC NULLS LAST, name) AS BIGINT) AS position,
+       name, date, rank, followers_count, media_count, engagementrate FROM enriched
+WHERE date IN (DATE '2024-06-24', DATE '2024-06-17')
+  AND name IN ('vinoteca.daily', 'grape_and_glass', 'cellar_notes_kr')"""
+
+REPORT_CALENDAR = """
+SELECT CAST(d AS DATE) AS report_date, CAST(d AS DATE) - 7 AS start
+FROM generate_series(TIMESTAMP '2022-10-03',
+                     CAST((SELECT max(date) FROM daily_summary) AS TIMESTAMP), INTERVAL 7 DAY) t(d)"""
+
 QUERIES: dict[str, str] = {
     "snapshot_dedup": SNAPSHOT_DEDUP,
     "latest_snapshot": LATEST_SNAPSHOT,
@@ -599,4 +679,22 @@ QUERIES: dict[str, str] = {
     "weekly_media_refresh": WEEKLY_MEDIA_REFRESH,
     "weekly_post_activity": WEEKLY_POST_ACTIVITY,
     "follower_tier_rollup": FOLLOWER_TIER_ROLLUP,
+    "scan_table": SCAN_TABLE,
+    "scan_query": SCAN_QUERY,
+    "sink_append": SINK_APPEND,
+    "sink_csv": LEADERBOARD,
+    "normalize_times": NORMALIZE_TIMES,
+    "select_metrics": SELECT_METRICS,
+    "select_numeric": SELECT_NUMERIC,
+    "localize_columns": LOCALIZE_COLUMNS,
+    "project_columns": PROJECT_COLUMNS,
+    "drop_null_changes": DROP_NULL_CHANGES,
+    "attach_changes": ATTACH_CHANGES,
+    "distinct_values": DISTINCT_VALUES,
+    "grid_group": GRID_GROUP,
+    "grid_pivot": GRID_PIVOT,
+    "ordered_comparison": ORDERED_COMPARISON,
+    "report_calendar": REPORT_CALENDAR,
+    "weekly_summary": WEEKDAY_SAMPLE,
+    "weekly_media": WEEKLY_MEDIA_REFRESH,
 }
