@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from acctlens import schemas, workspace
 from acctlens.operators import ingest, snapshots as snap_ops
+from acctlens.functions.exprs import report_monday
 from acctlens.operators.posts import POST_COLUMNS, latest_posts
 from acctlens.plans import inputs
 from acctlens.sources.stored import read_stored, upsert
@@ -23,9 +24,10 @@ def daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def latest_media_merge(spark: SparkSession, folder: str, *, table: str | None = None) -> DataFrame:
     """Upsert the newest landed post fetches into the stored post table and return it.
 
-    The stored table is partitioned by upload day.  Landed fetches concern
-    recently uploaded posts, so a merge reads and rewrites only those days
-    (plus any day where a landed post's stored row sits, should its upload
+    The stored table is partitioned by report week (the Monday after the
+    upload day), the grain every weekly job reads.  Landed fetches concern
+    recently uploaded posts, so a merge reads and rewrites only those weeks
+    (plus any week where a landed post's stored row sits, should its upload
     time have changed).  A landed row replaces the stored one when its fetch
     date is on or after the stored date; posts seen only in the landing area
     are inserted.  When ``table`` does not exist yet it is seeded from the
@@ -33,15 +35,15 @@ def latest_media_merge(spark: SparkSession, folder: str, *, table: str | None =
     the table unchanged.
     """
     path = table or f"{workspace.run_dir(spark, 'posts')}/latest_media"
-    schema = T.StructType(schemas.LATEST_MEDIA.fields + [T.StructField("upload_date", T.DateType())])
+    schema = T.StructType(schemas.LATEST_MEDIA.fields + [T.StructField("report_date", T.DateType())])
     if read_stored(spark, path, schema) is None:
-        seed = inputs.posts(spark, folder).select(*POST_COLUMNS).withColumn("upload_date", F.to_date("timestamp"))
-        (seed.hint("rebalance", "upload_date").write.mode("overwrite")
-         .partitionBy("upload_date").parquet(path))
+        seed = inputs.posts(spark, folder).select(*POST_COLUMNS).withColumn("report_date", report_monday("timestamp"))
+        (seed.hint("rebalance", "report_date").write.mode("overwrite")
+         .partitionBy("report_date").parquet(path))
     landed = (latest_posts(inputs.table(spark, folder, "media_fetches"))
-              .withColumn("upload_date", F.to_date("timestamp")))
+              .withColumn("report_date", report_monday("timestamp")))
     stage = f"{workspace.run_dir(spark, 'posts-merge')}/stage"
-    upsert(spark, landed, path, keys=["permalink"], partition_col="upload_date",
+    upsert(spark, landed, path, keys=["permalink"], partition_col="report_date",
            prefer=[F.col("date").desc(), F.col("_landed").desc()], stage=stage, schema=schema,
            keys_may_move=True)
     return spark.read.schema(schema).parquet(path).select(*POST_COLUMNS)

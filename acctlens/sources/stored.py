@@ -91,6 +91,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence
     only, and are rewritten too, so a key never ends up in two partitions.
     """
     schema = schema or updates.schema
+    touched = None
     if not is_committed(spark, stage):
         landed = updates.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         landed = landed.withColumn("_landed", F.lit(1))
@@ -109,18 +110,20 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence
             both = landed
         merged = keep_first(both, keys, prefer).drop("_landed")
         merged.write.mode("overwrite").parquet(stage)
-        spark.createDataFrame([(str(t),) for t in touched], "value string") \
-            .write.mode("overwrite").parquet(f"{stage}_partitions")
+        if keys_may_move:
+            spark.createDataFrame([(str(t),) for t in touched], "value string") \
+                .write.mode("overwrite").parquet(f"{stage}_partitions")
     staged = spark.read.schema(schema).parquet(stage)
     overwrite_partitions(staged, path, partition_col)
-    written = [r[0] for r in staged.select(partition_col).distinct().collect()]
     if keys_may_move:
         # A partition whose every row moved elsewhere is absent from the staged
         # rows, so dynamic overwrite would leave it as it was: replace it with
         # an empty write.
-        touched = [r[0] for r in spark.read.parquet(f"{stage}_partitions").collect()]
-        empty = set(touched) - {str(w) for w in written}
+        written = {str(r[0]) for r in staged.select(partition_col).distinct().collect()}
+        moved_from = {r[0] for r in spark.read.parquet(f"{stage}_partitions").collect()}
         rest = T.StructType([f for f in schema.fields if f.name != partition_col])
-        for value in sorted(empty):
+        for value in sorted(moved_from - written):
             spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
-    return written
+    if touched is None:
+        touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    return touched

@@ -115,17 +115,18 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
                         files_per_batch: int | None = None) -> DataFrame:
     """Fold landed account and post fetches into the daily table, read as streams.
 
-    Both landing streams are folded into date-partitioned landing tables that
-    keep the latest fetch per ``(name, date)`` and per ``(permalink, date)``.
-    After each micro-batch the days it touched are rolled up again from those
-    tables (account counters plus post likes and comments of the same day)
-    and upserted into the daily table: a landed row replaces the stored row of
-    its ``(name, date)`` and other stored rows stay as they are.  The weekly
-    summary rows of every Monday on or after the earliest changed day are then
-    rewritten, because one late row changes that day's ranks and every later
-    change.
-
-    ``base`` holds the tables and both stream checkpoints; running again with
+    Both landing streams feed one streaming query (a union tagged by kind),
+    so every micro-batch is folded in one step: account fetches and post
+    fetches go to date-partitioned landing tables that keep the latest fetch
+    per ``(name, date)`` and per ``(permalink, date)``; the days the batch
+    touched are rolled up again from those tables (account counters plus post
+    likes and comments of the same day) and upserted into the daily table, a
+    landed row replacing the stored row of its ``(name, date)`` while other
+    stored rows stay as they are.  The weekly summary rows of every Monday on
+    or after the earliest changed day are then rewritten, because one late
+    row changes that day's ranks and every later change.
+
+    ``base`` holds the tables and the stream checkpoint; running again with
     the same ``base`` resumes where the last run stopped, and a replayed
     micro-batch rewrites the same partitions with the same rows.
     """
@@ -152,18 +153,22 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
             since = min(changed) if read_stored(spark, weekly_table, None) is not None else None
             _rewrite_weekly(spark, daily, weekly_table, since, f"{stage}/weekly")
 
-    def fold(table: str, schema: T.StructType, keys: list[str], tag: str):
-        def handler(batch: DataFrame, batch_id: int) -> None:
-            stage = _stage(f"{base}/{tag}", batch_id)
-            days = upsert(spark, batch, table, keys=keys, partition_col="date",
-                          prefer=[F.col("fetched_at").desc()], stage=f"{stage}/fetches", schema=schema)
-            refresh_days(days, stage)
-        return handler
-
-    _run(landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch),
-         fold(post_table, post_schema, ["permalink", "date"], "posts"), f"{base}/checkpoint_posts")
-    _run(landing_stream(spark, folder, "account_snapshots", files_per_batch=files_per_batch),
-         fold(acct_table, acct_schema, ["name", "date"], "accounts"), f"{base}/checkpoint_accounts")
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        stage = _stage(base, batch_id)
+        days = set()
+        for kind, table, schema, keys in (("post", post_table, post_schema, ["permalink", "date"]),
+                                          ("account", acct_table, acct_schema, ["name", "date"])):
+            rows = batch.where(F.col("_kind") == kind).select(*schema.fieldNames())
+            days |= set(upsert(spark, rows, table, keys=keys, partition_col="date",
+                               prefer=[F.col("fetched_at").desc()], stage=f"{stage}/{kind}",
+                               schema=schema))
+        refresh_days(sorted(days), stage)
+
+    posts = landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch)
+    accounts = landing_stream(spark, folder, "account_snapshots", files_per_batch=files_per_batch)
+    both = (posts.withColumn("_kind", F.lit("post"))
+            .unionByName(accounts.withColumn("_kind", F.lit("account")), allowMissingColumns=True))
+    _run(both, fold, f"{base}/checkpoint")
     return spark.read.schema(DAILY_SCHEMA).parquet(daily).select(*ingest.DAILY_COLUMNS)
 
 
