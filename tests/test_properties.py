@@ -100,3 +100,17 @@ def test_validation_quarantine_counts_every_input_row(spark, sf001):
     clean, quarantine = validate_snapshots(raw)
     total = quarantine.agg(F.sum("n_rows")).first()[0] or 0
     assert clean.count() + total == raw.count()
+
+
+def test_deep_post_page_uses_distributed_numbering(spark, monkeypatch):
+    from acctlens.operators import posts as post_ops
+
+    ts = dt.datetime(2024, 1, 1)
+    rows = [(f"p{i:03d}", "acc", ts + dt.timedelta(hours=i % 7), dt.date(2024, 6, 30), "IMAGE", i, 0, None)
+            for i in range(40)]
+    posts = spark.createDataFrame(rows, "permalink string, name string, timestamp timestamp_ntz, date date, "
+                                        "media_type string, like_count long, comments_count long, caption string")
+    shallow = [tuple(r) for r in post_ops.post_page(posts, "acc", n_view=4, offset=20).orderBy("position").collect()]
+    monkeypatch.setattr(post_ops, "TOP_K_PAGE_LIMIT", 5)
+    deep = [tuple(r) for r in post_ops.post_page(posts, "acc", n_view=4, offset=20).orderBy("position").collect()]
+    assert shallow == deep and [r[0] for r in deep] == [21, 22, 23, 24]
