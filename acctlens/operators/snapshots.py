@@ -140,3 +140,26 @@ def name_id_conflicts(raw: DataFrame) -> DataFrame:
     return (pairs.withColumn("_ni", names_per_id).withColumn("_in", ids_per_name)
             .where((F.col("_ni") > 1) | (F.col("_in") > 1))
             .select("id", "name", "first_date", "last_date", "n_rows"))
+
+
+def snapshot_gaps(snaps: DataFrame, *, periods: int = 7, key: str = "name") -> DataFrame:
+    """Per account: how complete its daily series is and how far row lags reach.
+
+    ``n_snapshots`` resolved days between ``first_date`` and ``last_date``,
+    ``missing_days`` inside that span, ``max_gap_days`` between consecutive
+    snapshots, and ``long_lags``: snapshots whose ``periods``-row lag reaches
+    back more than ``periods`` calendar days (row changes there cover more
+    than the nominal period).  One window over each account's rows, then a
+    per-account aggregate.
+    """
+    w = Window.partitionBy(key).orderBy("date")
+    days = F.unix_date(F.col("date"))
+    gaps = snaps.select(key, "date",
+                        (days - F.unix_date(F.lag("date").over(w))).alias("_gap"),
+                        (days - F.unix_date(F.lag("date", periods).over(w))).alias("_span"))
+    return gaps.groupBy(key).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_snapshots"),
+        (F.datediff(F.max("date"), F.min("date")) + 1 - F.count(F.lit(1))).cast("long").alias("missing_days"),
+        F.max("_gap").cast("long").alias("max_gap_days"),
+        F.count(F.when(F.col("_span") > periods, 1)).alias("long_lags"))

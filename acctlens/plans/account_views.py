@@ -163,6 +163,11 @@ def account_roster(spark: SparkSession, folder: str) -> DataFrame:
     return snap_ops.account_roster(inputs.table(spark, folder, "daily_summary"))
 
 
+def snapshot_gaps(spark: SparkSession, folder: str, *, periods: int = 7) -> DataFrame:
+    """Per account: snapshot coverage, gaps and how many row lags span more than the period."""
+    return snap_ops.snapshot_gaps(inputs.snapshots(spark, folder), periods=periods)
+
+
 def name_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """(id, name) pairs where a name changed under one id or a name has several ids."""
     return snap_ops.name_id_conflicts(inputs.table(spark, folder, "daily_summary"))

@@ -614,6 +614,16 @@ SELECT CAST(d AS DATE) AS report_date, CAST(d AS DATE) - 7 AS start
 FROM generate_series(TIMESTAMP '2022-10-03',
                      CAST((SELECT max(date) FROM daily_summary) AS TIMESTAMP), INTERVAL 7 DAY) t(d)"""
 
+SNAPSHOT_GAPS = "WITH " + _SNAPSHOTS + """,
+g AS (SELECT name, date,
+             date - lag(date) OVER (PARTITION BY name ORDER BY date) AS gap,
+             date - lag(date, 7) OVER (PARTITION BY name ORDER BY date) AS span
+      FROM snaps)
+SELECT name, min(date) AS first_date, max(date) AS last_date, count(*) AS n_snapshots,
+       CAST(max(date) - min(date) + 1 - count(*) AS BIGINT) AS missing_days,
+       CAST(max(gap) AS BIGINT) AS max_gap_days, count(*) FILTER (WHERE span > 7) AS long_lags
+FROM g GROUP BY name"""
+
 QUERIES: dict[str, str] = {
     "snapshot_dedup": SNAPSHOT_DEDUP,
     "latest_snapshot": LATEST_SNAPSHOT,
@@ -697,4 +707,5 @@ QUERIES: dict[str, str] = {
     "report_calendar": REPORT_CALENDAR,
     "weekly_summary": WEEKDAY_SAMPLE,
     "weekly_media": WEEKLY_MEDIA_REFRESH,
+    "snapshot_gaps": SNAPSHOT_GAPS,
 }
