@@ -59,3 +59,33 @@ def test_no_unpartitioned_window_over_snapshots(spark, folder):
     for job in (account_views.change_summary, account_views.daily_rank, weekly_report.weekday_sample):
         text = plan(job(spark, folder))
         assert "SinglePartition" not in text.split("Subquery")[0], text
+
+
+def test_rank_without_broadcast_gives_the_same_result(spark, folder):
+    from tests import compare
+
+    broadcast = compare.normalise(tuple(r) for r in account_views.change_summary(spark, folder).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = account_views.change_summary(spark, folder)
+        assert "SortMergeJoin" in plan(df)
+        merged = compare.normalise(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert merged == broadcast
+
+
+def test_positions_do_not_depend_on_shuffle_partitions(spark, folder):
+    from tests import compare
+
+    base = compare.normalise(tuple(r) for r in post_views.post_feed(spark, folder).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        other = compare.normalise(tuple(r) for r in post_views.post_feed(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert other == base
