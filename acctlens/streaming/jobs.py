@@ -26,12 +26,17 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _pattern(file_pattern: str | None, table: str) -> str | None:
+    """Landing file glob for ``table``; ``{table}`` in ``file_pattern`` is replaced by the table name."""
+    return None if file_pattern is None else file_pattern.replace("{table}", table)
+
+
 def _stage(base: str, batch_id: int) -> str:
     return f"{base}/_stage/batch={batch_id}"
 
 
 def snapshot_stream_dedup(spark: SparkSession, folder: str, *, base: str | None = None,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Latest account fetch per ``(name, date)`` over the landing stream.
 
     A late fetch replaces an earlier one for its own date only; exact repeats
@@ -48,7 +53,8 @@ def snapshot_stream_dedup(spark: SparkSession, folder: str, *, base: str | None
         upsert(spark, rows, table, keys=["name", "date"], partition_col="date",
                prefer=prefer, stage=_stage(base, batch_id), schema=DEDUP_SCHEMA)
 
-    _run(landing_stream(spark, folder, "account_snapshots", files_per_batch=files_per_batch),
+    _run(landing_stream(spark, folder, "account_snapshots", files_per_batch=files_per_batch,
+                        file_pattern=_pattern(file_pattern, "account_snapshots")),
          merge, f"{base}/checkpoint")
     return spark.read.schema(DEDUP_SCHEMA).parquet(table).select(*DEDUP_COLUMNS)
 
@@ -76,7 +82,7 @@ def freshness_by_day(fetch_keys: DataFrame) -> DataFrame:
 
 
 def fetch_freshness(spark: SparkSession, folder: str, *, base: str | None = None,
-                    files_per_batch: int | None = None) -> DataFrame:
+                    files_per_batch: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Streaming freshness monitor of landed post fetches, one row per fetch day.
 
     Distinct fetch keys are kept in a date-partitioned table (a late fetch
@@ -97,7 +103,8 @@ def fetch_freshness(spark: SparkSession, folder: str, *, base: str | None = None
         stats.write.mode("overwrite").parquet(f"{stage}/stats")
         overwrite_partitions(spark.read.schema(FRESHNESS).parquet(f"{stage}/stats"), stats_table, "date")
 
-    _run(landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch),
+    _run(landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch,
+                        file_pattern=_pattern(file_pattern, "media_fetches")),
          merge, f"{base}/checkpoint")
     return spark.read.schema(FRESHNESS).parquet(stats_table).select(*FRESHNESS.fieldNames())
 
@@ -112,7 +119,7 @@ def seed_daily_table(spark: SparkSession, folder: str, table: str) -> None:
 
 
 def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None = None,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Fold landed account and post fetches into the daily table, read as streams.
 
     Both landing streams feed one streaming query (a union tagged by kind),
@@ -164,8 +171,10 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
                                schema=schema))
         refresh_days(sorted(days), stage)
 
-    posts = landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch)
-    accounts = landing_stream(spark, folder, "account_snapshots", files_per_batch=files_per_batch)
+    posts = landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch,
+                           file_pattern=_pattern(file_pattern, "media_fetches"))
+    accounts = landing_stream(spark, folder, "account_snapshots", files_per_batch=files_per_batch,
+                              file_pattern=_pattern(file_pattern, "account_snapshots"))
     both = (posts.withColumn("_kind", F.lit("post"))
             .unionByName(accounts.withColumn("_kind", F.lit("account")), allowMissingColumns=True))
     _run(both, fold, f"{base}/checkpoint")

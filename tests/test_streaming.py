@@ -1,8 +1,11 @@
 """Streaming jobs: split input, restarts and replays give the one full result."""
 
+import glob
 import os
+import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from acctlens.operators import weekly
@@ -17,21 +20,20 @@ def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+PATTERN = "{table}-*.parquet"
+
+
 def _rows(df):
     return compare.normalise(tuple(r) for r in df.collect())
 
 
 def _split_landing(spark, src, dst, parts=3):
     """Copy the landing tables into ``parts`` files each, in fetch order (late rows land late)."""
-    for table, order in (("account_snapshots", "fetched_at"), ("media_fetches", "fetched_at")):
-        df = scan_table(spark, src, table).withColumn("_part", F.ntile(parts).over(
-            __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    for table in ("account_snapshots", "media_fetches"):
+        df = scan_table(spark, src, table).withColumn("_part", F.ntile(parts).over(Window.orderBy("fetched_at")))
         for i in range(1, parts + 1):
             (df.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("overwrite")
              .parquet(f"{dst}/_{table}_{i}"))
-            import glob
-            import shutil
-
             part = glob.glob(f"{dst}/_{table}_{i}/part-*.parquet")[0]
             shutil.copy(part, f"{dst}/{table}-{i}.parquet")
     for t in ("daily_summary", "latest_media", "report_log"):
@@ -43,20 +45,10 @@ def test_dedup_stream_in_batches_and_after_restart(spark, sf001, tmp_path):
     land = str(tmp_path / "land")
     _split_landing(spark, sf001, land)
     base = str(tmp_path / "split")
-    import acctlens.streaming.landing as landing
-
-    orig = landing.landing_stream
-
-    def pattern_stream(spark_, folder, table, files_per_batch=None, file_pattern=None):
-        return orig(spark_, folder, table, files_per_batch=files_per_batch, file_pattern=f"{table}-*.parquet")
-
-    jobs.landing_stream = pattern_stream
-    try:
-        split = _rows(jobs.snapshot_stream_dedup(spark, land, base=base, files_per_batch=1))
-        again = _rows(jobs.snapshot_stream_dedup(spark, land, base=base, files_per_batch=1))
-        fresh = _rows(jobs.fetch_freshness(spark, land, base=str(tmp_path / "fresh"), files_per_batch=1))
-    finally:
-        jobs.landing_stream = orig
+    split = _rows(jobs.snapshot_stream_dedup(spark, land, base=base, files_per_batch=1, file_pattern=PATTERN))
+    again = _rows(jobs.snapshot_stream_dedup(spark, land, base=base, files_per_batch=1, file_pattern=PATTERN))
+    fresh = _rows(jobs.fetch_freshness(spark, land, base=str(tmp_path / "fresh"), files_per_batch=1,
+                                       file_pattern=PATTERN))
     assert split == whole and again == whole
     assert fresh == _rows(jobs.fetch_freshness(spark, sf001, base=str(tmp_path / "fresh1")))
 
@@ -65,20 +57,9 @@ def test_incremental_refresh_batches_equal_full_recomputation(spark, sf001, tmp_
     full = _rows(jobs.incremental_refresh(spark, sf001, base=str(tmp_path / "full")))
     land = str(tmp_path / "land")
     _split_landing(spark, sf001, land)
-    import acctlens.streaming.landing as landing
-
-    orig = landing.landing_stream
-
-    def pattern_stream(spark_, folder, table, files_per_batch=None, file_pattern=None):
-        return orig(spark_, folder, table, files_per_batch=files_per_batch, file_pattern=f"{table}-*.parquet")
-
-    jobs.landing_stream = pattern_stream
-    try:
-        base = str(tmp_path / "split")
-        split = _rows(jobs.incremental_refresh(spark, land, base=base, files_per_batch=1))
-        rerun = _rows(jobs.incremental_refresh(spark, land, base=base, files_per_batch=1))
-    finally:
-        jobs.landing_stream = orig
+    base = str(tmp_path / "split")
+    split = _rows(jobs.incremental_refresh(spark, land, base=base, files_per_batch=1, file_pattern=PATTERN))
+    rerun = _rows(jobs.incremental_refresh(spark, land, base=base, files_per_batch=1, file_pattern=PATTERN))
     assert split == full and rerun == full
     stored_weekly = spark.read.parquet(f"{base}/weekly_summary")
     expected = weekly.weekly_rows(spark.read.schema(jobs.DAILY_SCHEMA).parquet(f"{base}/daily_summary"))
