@@ -120,7 +120,8 @@ def _check_periods(periods: Sequence[int]) -> None:
 def add_changes(enriched: DataFrame, *, periods: Sequence[int] = (1,),
                 funcs: Sequence[str] = FUNCS, metrics: Sequence[str] | None = None,
                 key: str = "name", order: str = "date", pad_nulls: bool = True,
-                fill: bool = False, calendar_days: bool = False) -> DataFrame:
+                fill: bool = False, calendar_days: bool = False,
+                carried_prefix: str | None = None) -> DataFrame:
     """Append change columns for every metric, function and period.
 
     ``diff``: the value minus the value ``p`` rows earlier in the account's
@@ -139,6 +140,9 @@ def add_changes(enriched: DataFrame, *, periods: Sequence[int] = (1,),
     ``fill=True`` every NULL change becomes 0.  All windows share one
     partitioning and ordering, so the whole summary costs a single shuffle
     (none when the input is already clustered by ``key``).
+
+    ``carried_prefix`` names columns (``{prefix}{metric}``) that already hold
+    the carried-forward values, for inputs that start mid-history.
     """
     _check_periods(periods)
     bad = [f for f in funcs if f not in FUNCS]
@@ -147,11 +151,13 @@ def add_changes(enriched: DataFrame, *, periods: Sequence[int] = (1,),
     metrics = list(metrics) if metrics is not None else [m for m in METRICS if m in enriched.columns]
     w = Window.partitionBy(key).orderBy(order)
     df = enriched
-    if "pct_change" in funcs and pad_nulls:
+    if "pct_change" in funcs and pad_nulls and carried_prefix is None:
         carry = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         df = df.withColumns({f"_ff_{m}": F.last(m, ignorenulls=True).over(carry) for m in metrics})
 
     def basis(m: str) -> str:
+        if carried_prefix is not None:
+            return f"{carried_prefix}{m}"
         return f"_ff_{m}" if pad_nulls else m
 
     suffix = len(periods) > 1
@@ -201,3 +207,51 @@ SUMMARY_COLUMNS = ("name", "date") + COUNTERS + DERIVED + tuple(change_columns()
 WEEKLY_COLUMNS = (("rank", "name", "date") + COUNTERS
                   + ("engagementrate", "like_media_ratio", "comments_media_ratio")
                   + tuple(change_columns()))
+
+
+CARRIED_COLUMNS = tuple(f"carried_{m}" for m in METRICS)
+STATE_COLUMNS = ("name", "date") + COUNTERS + DERIVED + CARRIED_COLUMNS
+
+
+def changes_since(snaps: DataFrame, state: DataFrame | None, since, *, periods: int = 7) -> DataFrame:
+    """Change summary rows dated on or after ``since``, plus their carried-forward state.
+
+    ``state`` holds earlier output of this function (``STATE_COLUMNS``: the
+    enriched metrics and, per metric, the last non-NULL value up to each
+    row).  Rows before ``since`` are not recomputed: each account contributes
+    only its last ``periods`` state rows before ``since`` (a per-task top-k
+    before the shuffle), which is all a ``periods``-row lag and the NULL
+    carry-forward need.  Ranks are recomputed for dates on or after
+    ``since`` only, as a rank depends on its own date alone.  With ``state``
+    or ``since`` None the whole history is computed.  The result has the
+    change-summary columns followed by the carried columns, one row per
+    snapshot dated on or after ``since``.
+    """
+    from acctlens.functions.exprs import date_lit
+
+    if state is None:
+        since = None
+    recent = snaps if since is None else snaps.where(F.col("date") >= date_lit(since))
+    recent = (enrich_snapshots(recent).select("name", "date", *COUNTERS, *DERIVED)
+              .withColumn("_context", F.lit(False)))
+    if state is not None and since is not None:
+        latest_first = Window.partitionBy("name").orderBy(F.col("date").desc())
+        context = (state.where(F.col("date") < date_lit(since)).select(*STATE_COLUMNS)
+                   .withColumn("_k", F.row_number().over(latest_first))
+                   .where(F.col("_k") <= periods).drop("_k")
+                   .withColumn("_context", F.lit(True)))
+        both = context.unionByName(recent, allowMissingColumns=True)
+    else:
+        both = recent
+    carry = (Window.partitionBy("name").orderBy("date")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = {}
+    for m in METRICS:
+        source = F.col(m)
+        if "carried_" + m in both.columns:
+            source = F.when(F.col("_context"), F.col("carried_" + m)).otherwise(F.col(m))
+        carried["carried_" + m] = F.last(source, ignorenulls=True).over(carry)
+    both = both.withColumns(carried)
+    changed = add_changes(both, periods=(periods,), carried_prefix="carried_")
+    return (changed.where(~F.col("_context"))
+            .select(*SUMMARY_COLUMNS, *CARRIED_COLUMNS))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acctlens import schemas, workspace
-from acctlens.operators import ingest, weekly
+from acctlens.functions.exprs import is_monday
+from acctlens.operators import ingest, metrics
 from acctlens.operators.snapshots import resolve_snapshots
 from acctlens.sources.stored import overwrite_partitions, read_stored, upsert
 from acctlens.sources.tables import scan_table
@@ -131,7 +132,10 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
     landed row replacing the stored row of its ``(name, date)`` while other
     stored rows stay as they are.  The weekly summary rows of every Monday on
     or after the earliest changed day are then rewritten, because one late
-    row changes that day's ranks and every later change.
+    row changes that day's ranks and every later change.  A change-state
+    table (enriched metrics and carried-forward values per account and day)
+    lets that rewrite read only each account's last seven rows before the
+    changed day instead of its whole history.
 
     ``base`` holds the tables and the stream checkpoint; running again with
     the same ``base`` resumes where the last run stopped, and a replayed
@@ -140,6 +144,7 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
     base = base or workspace.run_dir(spark, "incremental-refresh")
     daily, weekly_table = f"{base}/daily_summary", f"{base}/weekly_summary"
     post_table, acct_table = f"{base}/landed_posts", f"{base}/landed_accounts"
+    state_table = f"{base}/change_state"
     if read_stored(spark, daily, DAILY_SCHEMA) is None:
         seed_daily_table(spark, folder, daily)
     post_schema, acct_schema = schemas.MEDIA_FETCHES, schemas.ACCOUNT_SNAPSHOTS
@@ -156,9 +161,7 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
         changed = upsert(spark, landed, daily, keys=["name", "date"], partition_col="date",
                          prefer=[F.col("_landed").desc()], stage=f"{stage}/daily", schema=DAILY_SCHEMA)
         if changed:
-            # A missing weekly table is written in full the first time.
-            since = min(changed) if read_stored(spark, weekly_table, None) is not None else None
-            _rewrite_weekly(spark, daily, weekly_table, since, f"{stage}/weekly")
+            _refresh_weekly(spark, daily, state_table, weekly_table, min(changed), f"{stage}/weekly")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         stage = _stage(base, batch_id)
@@ -181,11 +184,19 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
     return spark.read.schema(DAILY_SCHEMA).parquet(daily).select(*ingest.DAILY_COLUMNS)
 
 
-def _rewrite_weekly(spark: SparkSession, daily: str, weekly_table: str, since, stage: str) -> None:
-    """Recompute weekly rows of every Monday on or after ``since`` (all if None) and replace them."""
+def _refresh_weekly(spark: SparkSession, daily: str, state_table: str, weekly_table: str,
+                    since, stage: str) -> None:
+    """Recompute changes from ``since`` on and replace those days' state and Mondays' weekly rows.
+
+    Without a stored state (first run) the whole history is computed and
+    both tables are written in full.  The new rows are staged first, so the
+    state partitions being replaced are never read by the job replacing
+    them.
+    """
     snaps = spark.read.schema(DAILY_SCHEMA).parquet(daily)
-    rows = weekly.weekly_rows(snaps)
-    if since is not None:
-        rows = rows.where(F.col("date") >= F.lit(since))
+    state = read_stored(spark, state_table, None)
+    rows = metrics.changes_since(snaps, state, since if state is not None else None)
     rows.write.mode("overwrite").parquet(stage)
-    overwrite_partitions(spark.read.parquet(stage), weekly_table, "date")
+    staged = spark.read.parquet(stage)
+    overwrite_partitions(staged.select(*metrics.STATE_COLUMNS), state_table, "date")
+    overwrite_partitions(staged.where(is_monday("date")).select(*metrics.WEEKLY_COLUMNS), weekly_table, "date")

@@ -222,3 +222,16 @@ def test_change_direction_words(spark):
     df = spark.createDataFrame([(1,), (-2,), (0,), (None,)], "x long")
     got = [r[0] for r in df.select(labels.change_direction("x")).collect()]
     assert got == [labels.INCREASED, labels.DECREASED, labels.UNCHANGED, None]
+
+
+def test_changes_since_a_day_equal_the_full_summary(spark, case_a, tmp_path):
+    full = metrics.changes_since(case_a, None, None, periods=1)
+    path = str(tmp_path / "state")
+    full.select(*metrics.STATE_COLUMNS).write.parquet(path)
+    state = spark.read.parquet(path)
+    for since in ("2022-10-04", "2022-10-05", "2022-10-06"):
+        part = {(r["name"], r["date"]): tuple(r) for r in
+                metrics.changes_since(case_a, state, since, periods=1).select(*metrics.SUMMARY_COLUMNS).collect()}
+        want = {(r["name"], r["date"]): tuple(r) for r in
+                metrics.change_summary(case_a).where(F.col("date") >= F.lit(since).cast("date")).collect()}
+        assert part == want, since
