@@ -147,16 +147,33 @@ def missing_report_weeks(calendar: DataFrame, report_log: DataFrame,
 def late_row_impact(raw_snaps: DataFrame, report_log: DataFrame) -> DataFrame:
     """Stored weekly reports written before snapshot rows they depend on were loaded.
 
-    For each report Monday with a successful weekly-summary write, ``T`` is
-    its latest such write.  A row dated on or before ``R`` and loaded after
-    ``T`` makes the report stale.  The report ledger is small and is
-    broadcast; each snapshot row is matched to the reports it can affect with
-    a range condition on the broadcast side.
+    For each report Monday ``R`` with a successful weekly-summary write,
+    ``T`` is its latest such write.  A row dated on or before ``R`` and loaded
+    after ``T`` makes the report stale.
+
+    The ledger has one ``T`` per report Monday, a bounded list, so its
+    distinct times go into a sorted array literal.  Each snapshot row is then
+    tagged, in one pass, with how many of those times precede its load, and
+    rows are counted per ``(date, tag)``: a table of at most days x reports
+    rows.  A row is late for ``R`` exactly when its tag exceeds the position
+    of ``T`` in the array, so only that small table is matched to the
+    reports and no (row, report) pairs are ever formed.
     """
     writes = (report_log.where((F.col("table_name") == "weekly_summary") & (F.col("status") == "ok"))
-              .groupBy("report_date").agg(F.max("written_at").alias("written_at")))
-    rows = raw_snaps.select("date", "loaded_at")
-    cond = (rows["date"] <= writes["report_date"]) & (rows["loaded_at"] > writes["written_at"])
-    hit = rows.join(F.broadcast(writes), cond, "inner")
+              .groupBy("report_date").agg(F.max("written_at").alias("written_at"))
+              .withColumn("_t", F.unix_micros("written_at")))
+    times = sorted({r[0] for r in writes.select("_t").distinct().collect()})
+    spark = report_log.sparkSession
+    if not times:
+        return spark.createDataFrame([], "report_date date, written_at timestamp, n_late_rows long, "
+                                         "first_late_date date")
+    bounds = F.array(*[F.lit(t) for t in times])
+    loaded = F.unix_micros(F.col("loaded_at"))
+    counted = (raw_snaps.select("date", F.size(F.filter(bounds, lambda t: t < loaded)).alias("_b"))
+               .groupBy("date", "_b").agg(F.count(F.lit(1)).alias("_n")))
+    position = F.array_position(bounds, F.col("_t")) - 1
+    reports = writes.select("report_date", "written_at", position.alias("_i"))
+    cond = (counted["date"] <= reports["report_date"]) & (counted["_b"] > reports["_i"])
+    hit = counted.join(F.broadcast(reports), cond, "inner")
     return (hit.groupBy("report_date", "written_at")
-            .agg(F.count(F.lit(1)).alias("n_late_rows"), F.min("date").alias("first_late_date")))
+            .agg(F.sum("_n").cast("long").alias("n_late_rows"), F.min("date").alias("first_late_date")))
