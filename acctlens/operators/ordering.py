@@ -49,8 +49,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], *, by: Sequence[str] = (
     before = Window.partitionBy(*group_cols).orderBy("_task") if group_cols else Window.orderBy("_task")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.select(
-        "_task", *group_cols, "_first",
+        F.col("_task").alias("_o_task"), *[F.col(c).alias(f"_o_{c}") for c in group_cols], "_first",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_prior"))
-    numbered = tagged.join(offsets, ["_task", *group_cols], "inner")
+    # NULL-safe equality keeps rows whose group value is NULL (they form one group).
+    cond = F.col("_task") == F.col("_o_task")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    numbered = tagged.join(offsets, cond, "inner")
     position = (F.col("_prior") + F.col("_local") - F.col("_first") + 1).cast("long")
-    return numbered.withColumn(out, position).drop("_mid", "_task", "_local", "_first", "_prior")
+    return (numbered.withColumn(out, position)
+            .drop("_mid", "_task", "_local", "_first", "_prior", "_o_task", *[f"_o_{c}" for c in group_cols]))

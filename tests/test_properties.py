@@ -114,3 +114,10 @@ def test_deep_post_page_uses_distributed_numbering(spark, monkeypatch):
     monkeypatch.setattr(post_ops, "TOP_K_PAGE_LIMIT", 5)
     deep = [tuple(r) for r in post_ops.post_page(posts, "acc", n_view=4, offset=20).orderBy("position").collect()]
     assert shallow == deep and [r[0] for r in deep] == [21, 22, 23, 24]
+
+
+def test_number_rows_keeps_null_groups(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("g", 2)], "grp string, v long")
+    got = sorted((r["grp"] or "", r["v"], r["position"])
+                 for r in number_rows(df, [F.col("v")], by=["grp"]).collect())
+    assert got == [("", 1, 1), ("", 3, 2), ("g", 2, 1)]
