@@ -45,18 +45,26 @@ def leaderboard(latest_enriched: DataFrame) -> DataFrame:
 CARD_STEMS = ("rank", "followers", "follows", "media", "like", "comments", "engagementrate")
 
 
-def account_card(summary: DataFrame, *, n_accounts=None, latest=None) -> DataFrame:
+def account_card(summary: DataFrame, *, profiles: DataFrame | None = None, n_accounts=None,
+                 latest=None) -> DataFrame:
     """Status card for every account on the latest date.
 
-    ``summary`` holds the change summary over all snapshots with the profile
-    fields kept.  ``n_accounts`` (distinct names over all snapshots) and
-    ``latest`` default to scalar subqueries over ``summary``; callers holding
-    the raw table can pass cheaper ones (resolution never removes a name or a
-    date).
+    ``summary`` holds the change summary over all snapshots.  Profile fields
+    come from ``profiles`` (resolved snapshots; only the latest day is read,
+    as the date filter reaches their scan) or, when it is None, from
+    ``summary`` itself.  ``n_accounts`` (distinct names over all snapshots)
+    and ``latest`` default to scalar subqueries over ``summary``; callers
+    holding the raw table can pass cheaper ones (resolution never removes a
+    name or a date).
     """
     if n_accounts is None:
         n_accounts = summary.select(F.count_distinct("name")).scalar()
+    if latest is None:
+        latest = latest_date(summary)
     card = latest_snapshot(summary, latest)
+    if profiles is not None:
+        day = latest_snapshot(profiles, latest).select("name", "date", *PROFILE)
+        card = card.join(day, ["name", "date"], "inner")
     return card.select(
         "name", "date", *PROFILE, n_accounts.alias("n_accounts"), "rank", *COUNTERS, "engagementrate",
         *[f"{s}_diff" for s in CARD_STEMS], *[f"{s}_pct_change" for s in CARD_STEMS])

@@ -98,8 +98,9 @@ def fill_changes(spark: SparkSession, folder: str, *, periods: int = 1) -> DataF
 
 def account_card(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:
     """Status card of every account on the latest date: profile, rank, KPIs and changes."""
-    summary = metrics.change_summary(inputs.snapshots(spark, folder), periods=(periods,), keep=PROFILE)
-    return accounts.account_card(summary, n_accounts=inputs.account_count(spark, folder),
+    snaps = inputs.snapshots(spark, folder)
+    summary = metrics.change_summary(snaps.drop(*PROFILE), periods=(periods,))
+    return accounts.account_card(summary, profiles=snaps, n_accounts=inputs.account_count(spark, folder),
                                  latest=inputs.latest_date(spark, folder))
 
 
