@@ -80,7 +80,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence
     stored row and the updates; ``prefer`` may use a ``_landed`` column, which
     is 1 for update rows and 0 for stored rows.  Only partitions that receive
     updates are read (static partition pruning on their values, which are few
-    per batch: days or hash buckets) and rewritten.  The merged partitions are
+    per batch: days or weeks) and rewritten.  The merged partitions are
     first written in full to ``stage`` (a folder unique to this merge), so the
     overwrite never reads the files it replaces, and a retry with the same
     ``stage`` finishes from the staged copy.
@@ -108,11 +108,13 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, *, keys: Sequence
             both = stored.unionByName(landed)
         else:
             both = landed
-        merged = keep_first(both, keys, prefer).drop("_landed")
-        merged.write.mode("overwrite").parquet(stage)
         if keys_may_move:
+            # Written before the staged rows: a retry trusts the staged copy only
+            # once it is committed, and then needs this list as well.
             spark.createDataFrame([(str(t),) for t in touched], "value string") \
                 .write.mode("overwrite").parquet(f"{stage}_partitions")
+        merged = keep_first(both, keys, prefer).drop("_landed")
+        merged.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(schema).parquet(stage)
     overwrite_partitions(staged, path, partition_col)
     if keys_may_move:
