@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COUNTERS = ("follows_count", "followers_count", "media_count", "like_count", "comments_count")
 PROFILE = ("profile_picture_url", "biography", "website")
 SNAPSHOT_COLUMNS = ("id", "name", "date") + COUNTERS + PROFILE + ("loaded_at",)
 
 
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+
+
 def resolve_snapshots(raw: DataFrame, *, key: str = "name", version_col: str = "loaded_at",
                       single_shuffle: bool = False) -> DataFrame:
     """Keep, for every ``(key, date)``, the row with the latest ``version_col``.
@@ -22,26 +26,35 @@ def resolve_snapshots(raw: DataFrame, *, key: str = "name", version_col: str = "
     Exact repeats collapse to one row.  The result does not depend on row
     order.
 
-    The default plan is a top-1 window per ``(key, date)``: Spark keeps the
-    best row of each group within every map task before the shuffle, so even
-    a group of copies holding a large share of the table never reaches one
-    task whole, and a later date filter is pushed below the window into the
-    Parquet scan.  Change windows then cluster the (now duplicate-free) rows
-    by account with one more, evenly spread shuffle.
+    When every other column is fixed-width (numbers, dates, times), the
+    snapshot is rebuilt by a hash aggregation: ``max_by(column,
+    version_col)`` per column, aggregated partially in every task before the
+    shuffle.  Rows sharing ``(key, date, version_col)`` are copies, so this
+    equals taking the latest row.  With text columns it is a top-1 window per
+    ``(key, date)``, which Spark also limits within every map task before the
+    shuffle.  Either way a group of copies holding a large share of the
+    table never reaches one task whole, and a later date filter is pushed
+    below into the Parquet scan.  Change windows then cluster the
+    duplicate-free rows by account with one more, evenly spread shuffle.
 
     ``single_shuffle=True`` clusters by account only and leaves the rows
     sorted by date, which the change windows reuse without another shuffle.
     It is cheaper for tables known to hold few copies, but all rows of one
     account, copies included, meet in one task.
     """
-    if not single_shuffle:
-        w = Window.partitionBy(key, "date").orderBy(F.col(version_col).desc())
-        return (raw.withColumn("_v", F.row_number().over(w))
-                .where(F.col("_v") == 1).drop("_v"))
-    w = Window.partitionBy(key).orderBy(F.col("date"), F.col(version_col).desc())
-    prev_date = F.lag("date").over(w)
-    return (raw.withColumn("_first", prev_date.isNull() | (prev_date != F.col("date")))
-            .where("_first").drop("_first"))
+    if single_shuffle:
+        w = Window.partitionBy(key).orderBy(F.col("date"), F.col(version_col).desc())
+        prev_date = F.lag("date").over(w)
+        return (raw.withColumn("_first", prev_date.isNull() | (prev_date != F.col("date")))
+                .where("_first").drop("_first"))
+    values = [f for f in raw.schema.fields if f.name not in (key, "date", version_col)]
+    if all(isinstance(f.dataType, _FIXED_WIDTH) for f in values):
+        latest = [F.max_by(f.name, version_col).alias(f.name) for f in values]
+        return (raw.groupBy(key, "date").agg(*latest, F.max(version_col).alias(version_col))
+                .select(*raw.columns))
+    w = Window.partitionBy(key, "date").orderBy(F.col(version_col).desc())
+    return (raw.withColumn("_v", F.row_number().over(w))
+            .where(F.col("_v") == 1).drop("_v"))
 
 
 def validate_snapshots(raw: DataFrame, *, key: str = "name") -> tuple[DataFrame, DataFrame]:

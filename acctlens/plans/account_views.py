@@ -17,7 +17,7 @@ FOCUS_ACCOUNTS = ("vinoteca.daily", "grape_and_glass", "cellar_notes_kr")
 
 def snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per account and day: the latest load, exact repeats collapsed."""
-    return inputs.snapshots(spark, folder).select(*SNAPSHOT_COLUMNS)
+    return inputs.snapshots(spark, folder, columns=None).select(*SNAPSHOT_COLUMNS)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +98,9 @@ def fill_changes(spark: SparkSession, folder: str, *, periods: int = 1) -> DataF
 
 def account_card(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:
     """Status card of every account on the latest date: profile, rank, KPIs and changes."""
-    snaps = inputs.snapshots(spark, folder)
-    summary = metrics.change_summary(snaps.drop(*PROFILE), periods=(periods,))
-    return accounts.account_card(summary, profiles=snaps, n_accounts=inputs.account_count(spark, folder),
+    summary = metrics.change_summary(inputs.snapshots(spark, folder), periods=(periods,))
+    profiles = inputs.snapshots(spark, folder, columns=PROFILE)
+    return accounts.account_card(summary, profiles=profiles, n_accounts=inputs.account_count(spark, folder),
                                  latest=inputs.latest_date(spark, folder))
 
 

@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from acctlens.operators import accounts
 from acctlens.operators.posts import resolve_posts
-from acctlens.operators.snapshots import resolve_snapshots
+from acctlens.operators.snapshots import COUNTERS, resolve_snapshots
 from acctlens.sources.tables import scan_table
 
 
-def snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored daily snapshots resolved to the latest load per account and day."""
-    return resolve_snapshots(scan_table(spark, folder, "daily_summary"))
+METRIC_INPUTS = ("id",) + COUNTERS
+
+
+def snapshots(spark: SparkSession, folder: str, *, columns: tuple[str, ...] | None = METRIC_INPUTS) -> DataFrame:
+    """Stored daily snapshots resolved to the latest load per account and day.
+
+    Only ``name``, ``date``, ``loaded_at`` and ``columns`` are resolved (the id
+    and the five counters by default, which is all the metric jobs read);
+    ``columns=None`` resolves every column, profile text included.
+    """
+    raw = scan_table(spark, folder, "daily_summary")
+    if columns is not None:
+        raw = raw.select("name", "date", *columns, "loaded_at")
+    return resolve_snapshots(raw)
 
 
 def posts(spark: SparkSession, folder: str) -> DataFrame:

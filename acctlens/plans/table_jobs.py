@@ -100,7 +100,7 @@ def drop_null_changes(spark: SparkSession, folder: str, *,
 def attach_changes(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:
     """Every resolved snapshot row with its derived metrics and changes beside it."""
     keep = [c for c in SNAPSHOT_COLUMNS if c not in SUMMARY_COLUMNS]
-    return metrics.change_summary(inputs.snapshots(spark, folder), periods=(periods,), keep=keep)
+    return metrics.change_summary(inputs.snapshots(spark, folder, columns=None), periods=(periods,), keep=keep)
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,8 @@ def plan(df) -> str:
 
 def test_change_summary_plan(spark, folder):
     text = plan(account_views.change_summary(spark, folder))
-    # Copies are dropped per task before the snapshot shuffle ...
-    assert "WindowGroupLimit" in text and "Partial" in text, text
+    # Copies are collapsed per task (partial aggregation) before the snapshot shuffle ...
+    assert "partial_max_by" in text, text
     # ... all change windows share one shuffle by account ...
     by_name = re.findall(r"Exchange hashpartitioning\(name#\d+, \d+\)", text)
     assert len(by_name) == 1, text
@@ -37,6 +37,11 @@ def test_no_python_udfs(spark, folder, job):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_text_columns_resolve_with_a_per_task_group_limit(spark, folder):
+    text = plan(account_views.snapshot_dedup(spark, folder))
+    assert "WindowGroupLimit" in text and "Partial" in text, text
+
+
 def test_latest_snapshot_filter_reaches_the_scan(spark, folder):
     df = account_views.latest_snapshot(spark, folder)
     text = df._jdf.queryExecution().sparkPlan().toString()
