@@ -30,8 +30,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its success marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """Whether a Spark write to ``path`` finished (its success marker exists).
+
+    Sessions without access to the cluster file system (Spark Connect) report
+    False, so a staged merge is simply recomputed, which gives the same rows.
+    """
+    try:
+        return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    except Exception:
+        return False
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:

@@ -18,11 +18,20 @@ class WorkspaceNotConfigured(RuntimeError):
     """Raised when no shared checkpoint folder is configured."""
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if not folder and sc is not None:
+        folder = sc.getCheckpointDir()
     if not folder:
         master = spark.conf.get("spark.master", "") or ""
         if not master.startswith("local"):
@@ -31,8 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
         # In local mode the driver's disk is the only disk, so a private
         # temporary folder is shared by every task of the session.
         folder = tempfile.mkdtemp(prefix="acctlens-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
