@@ -7,7 +7,7 @@ once per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlens.operators.ordering import number_rows
@@ -48,20 +48,25 @@ def group_rollup(latest: DataFrame, groups: DataFrame) -> DataFrame:
     """Latest-day totals per group plus a grand-total row (``group_name`` NULL).
 
     An account in two groups counts in both groups but once in the total.
+    The latest-day rows are read once: each row joined to its memberships is
+    tagged with the totals it feeds (its group, and the grand total for one
+    row per account), and a single aggregation produces every row.
     """
     members = group_members(groups)
-    per_group = (latest.join(members, "name", "inner")
-                 .groupBy("group_name")
-                 .agg(F.count(F.lit(1)).alias("n_accounts"),
-                      F.sum("followers_count").alias("followers_sum"),
-                      F.sum("like_count").alias("likes_sum"),
-                      F.avg("engagementrate").alias("avg_engagementrate")))
-    total = latest.agg(F.count(F.lit(1)).alias("n_accounts"),
-                       F.sum("followers_count").alias("followers_sum"),
-                       F.sum("like_count").alias("likes_sum"),
-                       F.avg("engagementrate").alias("avg_engagementrate")).select(
-        F.lit(None).cast("string").alias("group_name"), "*")
-    return per_group.unionByName(total)
+    joined = latest.join(members, "name", "left")
+    once = F.row_number().over(Window.partitionBy("name").orderBy(F.col("group_name").asc_nulls_first())) == 1
+    targets = F.array_compact(F.array(
+        F.when(F.col("group_name").isNotNull(),
+               F.struct(F.col("group_name").alias("g"), F.lit(False).alias("total"))),
+        F.when(F.col("_once"), F.struct(F.lit(None).cast("string").alias("g"), F.lit(True).alias("total")))))
+    tagged = (joined.withColumn("_once", once)
+              .withColumn("_t", F.explode(targets)))
+    return (tagged.groupBy(F.col("_t.g").alias("group_name"), F.col("_t.total").alias("_total"))
+            .agg(F.count(F.lit(1)).alias("n_accounts"),
+                 F.sum("followers_count").alias("followers_sum"),
+                 F.sum("like_count").alias("likes_sum"),
+                 F.avg("engagementrate").alias("avg_engagementrate"))
+            .select("group_name", "n_accounts", "followers_sum", "likes_sum", "avg_engagementrate"))
 
 
 def group_leaderboard(latest: DataFrame, groups: DataFrame) -> DataFrame:
