@@ -25,7 +25,7 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def folder(request, data_dir):
     path = os.path.join(data_dir, request.param)
     if not os.path.isdir(path):
