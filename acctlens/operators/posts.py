@@ -72,33 +72,30 @@ def post_feed(posts: DataFrame, *, sort_key: str = "like_count") -> DataFrame:
     return numbered.select("name", "position", "permalink", "like_count", "comments_count", "timestamp")
 
 
-TOP_K_PAGE_LIMIT = 100_000
-
-
-def post_page(posts: DataFrame, account: str, *, n_view: int = 3, offset: int = 0) -> DataFrame:
-    """A page of ``n_view`` consecutive posts of ``account``, newest first, from ``offset``.
+def post_page(posts: DataFrame, account: str, *, n_view: int = 3, offset: int = 0,
+              sort_key: str = "date") -> DataFrame:
+    """A page of ``n_view`` consecutive posts of ``account`` from ``offset``, newest first.
 
     Newest means latest fetch ``date``, then latest upload time, then
-    permalink.  The offset is clamped to ``max(n - n_view, 0)`` so the last
-    page is always full when the account has enough posts.  A shallow page is
-    a top-``offset + n_view`` per task merged once; a page deeper than
-    ``TOP_K_PAGE_LIMIT`` numbers the account's posts with a distributed sort
-    instead, so no task holds ``offset`` rows at once.
+    permalink.  ``sort_key`` can also be ``like_count`` or ``comments_count``,
+    largest first and hidden counts last.  The offset is clamped to ``max(n -
+    n_view, 0)`` so the last page is always full when the account has enough
+    posts.  The account's posts are numbered by a distributed sort, so a deep
+    page costs what a shallow one does.
     """
     if n_view < 1 or offset < 0:
         raise ValueError("n_view must be >= 1 and offset >= 0")
-    mine = posts.where(F.col("name") == F.lit(account))
-    n = mine.count()
-    start = min(offset, max(n - n_view, 0))
-    order = [F.col("date").desc(), F.col("timestamp").desc(), F.col("permalink").asc()]
+    if sort_key not in FEED_KEYS:
+        raise ValueError(f"sort_key must be one of {FEED_KEYS}")
     cols = ("permalink", "timestamp", "media_type", "like_count", "comments_count", "caption")
-    if start + n_view > TOP_K_PAGE_LIMIT:
-        numbered = number_rows(mine.select(*cols, "date"), order)
-        return (numbered.where(F.col("position").between(start + 1, start + n_view))
-                .select("position", *cols))
-    page = mine.orderBy(*order).offset(start).limit(n_view)
-    w = Window.orderBy(*order)
-    return page.select((F.row_number().over(w) + F.lit(start)).cast("long").alias("position"), *cols)
+    order = [F.col(sort_key).desc_nulls_last()]
+    if sort_key == "date":
+        order.append(F.col("timestamp").desc())
+    numbered = number_rows(posts.where(F.col("name") == F.lit(account)).select(*cols, "date"),
+                           [*order, F.col("permalink").asc()])
+    start = min(offset, max(numbered.count() - n_view, 0))
+    return (numbered.where(F.col("position").between(start + 1, start + n_view))
+            .select("position", *cols))
 
 
 def media_display(posts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from acctlens.operators import ingest, snapshots as snap_ops
 from acctlens.functions.exprs import report_monday
 from acctlens.operators.posts import POST_COLUMNS, latest_posts
 from acctlens.plans import inputs
-from acctlens.sources.stored import read_stored, upsert
+from acctlens.sources.stored import is_complete, upsert
 from acctlens.sources.tables import scan_table
 
 
@@ -36,7 +36,7 @@ def latest_media_merge(spark: SparkSession, folder: str, *, table: str | None =
     """
     path = table or f"{workspace.run_dir(spark, 'posts')}/latest_media"
     schema = T.StructType(schemas.LATEST_MEDIA.fields + [T.StructField("report_date", T.DateType())])
-    if read_stored(spark, path, schema) is None:
+    if not is_complete(spark, path):    # also after a first write that was cut short
         seed = inputs.posts(spark, folder).select(*POST_COLUMNS).withColumn("report_date", report_monday("timestamp"))
         (seed.hint("rebalance", "report_date").write.mode("overwrite")
          .partitionBy("report_date").parquet(path))
@@ -55,7 +55,7 @@ def snapshot_validation(spark: SparkSession, folder: str, *, out: str | None = N
     The table is read with its declared schema and fails when a required
     column is missing.
     """
-    raw = scan_table(spark, folder, "daily_summary", strict=True)
+    raw = scan_table(spark, folder, "daily_summary")
     clean, quarantine = snap_ops.validate_snapshots(raw)
     base = out or workspace.run_dir(spark, "snapshot-validation")
     clean.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{base}/snapshots")

@@ -32,15 +32,16 @@ def post_counts(spark: SparkSession, folder: str) -> DataFrame:
     return post_ops.post_counts(inputs.posts(spark, folder))
 
 
-def post_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every account's posts, most liked first, numbered per account."""
-    return post_ops.post_feed(inputs.posts(spark, folder))
+def post_feed(spark: SparkSession, folder: str, *, sort_key: str = "like_count") -> DataFrame:
+    """Every account's posts, most liked first (or by another ``sort_key``), numbered per account."""
+    return post_ops.post_feed(inputs.posts(spark, folder), sort_key=sort_key)
 
 
 def post_page(spark: SparkSession, folder: str, *, account: str = TARGET, n_view: int = 3,
-              offset: int = 10) -> DataFrame:
-    """One page of an account's newest posts."""
-    return post_ops.post_page(inputs.posts(spark, folder), account, n_view=n_view, offset=offset)
+              offset: int = 10, sort_key: str = "date") -> DataFrame:
+    """One page of an account's posts: the newest, most liked or most commented."""
+    return post_ops.post_page(inputs.posts(spark, folder), account, n_view=n_view, offset=offset,
+                              sort_key=sort_key)
 
 
 def media_display(spark: SparkSession, folder: str) -> DataFrame:

@@ -595,12 +595,18 @@ SELECT group_name, tier, count(*) AS n_rows,
        sum(engagementrate) AS engagementrate_sum, avg(engagementrate) AS engagementrate_avg,
        min(engagementrate) AS engagementrate_min, max(engagementrate) AS engagementrate_max,
        CAST(GROUPING(group_name, tier) AS BIGINT) AS level
-FROM t GROUP BY ROLLUP (group_name, tier)"""
+FROM t GROUP BY GROUPING SETS ((group_name, tier), (group_name))
+UNION ALL
+SELECT NULL, NULL, count(*), CAST(sum(followers_count) AS BIGINT), avg(followers_count),
+       min(followers_count), max(followers_count), sum(engagementrate), avg(engagementrate),
+       min(engagementrate), max(engagementrate), 3
+FROM latest"""
 
 GRID_PIVOT = "WITH " + _POSTS + """
 SELECT name, count(*) FILTER (WHERE media_type = 'IMAGE') AS image,
        count(*) FILTER (WHERE media_type = 'VIDEO') AS video,
-       count(*) FILTER (WHERE media_type = 'CAROUSEL_ALBUM') AS carousel_album
+       count(*) FILTER (WHERE media_type = 'CAROUSEL_ALBUM') AS carousel_album,
+       count(*) FILTER (WHERE media_type NOT IN ('IMAGE', 'VIDEO', 'CAROUSEL_ALBUM')) AS other
 FROM posts GROUP BY name"""
 
 ORDERED_COMPARISON = "WITH " + _SNAPSHOTS + """

@@ -29,7 +29,7 @@ MEDIA_TYPES = ("IMAGE", "VIDEO", "CAROUSEL_ALBUM")
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored snapshot table read with its declared schema (missing required columns fail)."""
-    return read_table(spark, folder, "daily_summary", strict=True)
+    return read_table(spark, folder, "daily_summary")
 
 
 def scan_query(spark: SparkSession, folder: str, *, start: str = "2024-06-17",
@@ -50,14 +50,17 @@ def sink_append(spark: SparkSession, folder: str, *, table: str | None = None) -
     return spark.read.parquet(path).select(*WEEKLY_COLUMNS)
 
 
-def sink_csv(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
-    """Write the latest-day leaderboard as one CSV with localised headers; return it read back."""
+def sink_csv(spark: SparkSession, folder: str, *, out: str | None = None, single_file: bool = False) -> DataFrame:
+    """Write the latest-day leaderboard as CSV with localised headers; return it read back.
+
+    Several tasks write a file each, unless a small table is wanted as a single file.
+    """
     from acctlens.plans.account_views import leaderboard
 
     board = leaderboard(spark, folder)
     path = out or f"{workspace.run_dir(spark, 'leaderboard-csv')}/leaderboard"
     headers = labels.localized(board.columns)
-    csv_io.write_csv(board.orderBy("position"), path, headers=headers, single_file=True)
+    csv_io.write_csv(board.orderBy("position"), path, headers=headers, single_file=single_file)
     return csv_io.read_csv(spark, path, board.schema, headers=headers)
 
 
@@ -108,22 +111,33 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     return tables.distinct_values(read_table(spark, folder, "daily_summary"), "date")
 
 
-def grid_group(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest-day accounts grouped by peer group and follower tier, with subtotals and a total."""
-    latest = accounts.latest_snapshot(metrics.enrich_snapshots(inputs.snapshots(spark, folder)),
-                                      inputs.latest_date(spark, folder))
+def grid_group(spark: SparkSession, folder: str, *, by=("group_name", "tier"),
+               values=("followers_count", "engagementrate"), funcs=("sum", "avg", "min", "max")) -> DataFrame:
+    """Latest-day accounts grouped by chosen columns, with subtotals and a grand total.
+
+    ``group_name`` is the peer group and ``tier`` the follower tier; any
+    snapshot column serves too.  An account counts in each of its groups but
+    once in the grand total, which also holds accounts without a group.
+    """
+    by, total = list(by), 2 ** len(by) - 1
+    latest = (accounts.latest_snapshot(metrics.enrich_snapshots(inputs.snapshots(spark, folder)),
+                                       inputs.latest_date(spark, folder))
+              .withColumn("tier", accounts.follower_tier("followers_count")))
+    if "group_name" not in by:
+        return tables.grid_group(latest, by, values, funcs)
     members = group_ops.group_members(inputs.table(spark, folder, "account_groups"))
-    rows = (latest.join(members, "name", "inner")
-            .withColumn("tier", accounts.follower_tier("followers_count")))
-    return tables.grid_group(rows, ["group_name", "tier"], ["followers_count", "engagementrate"],
-                             ("sum", "avg", "min", "max"))
-
-
-def grid_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored posts per account and media type, one column per type."""
-    posts = inputs.posts(spark, folder)
-    wide = tables.grid_pivot(posts, ["name"], "media_type", "permalink", MEDIA_TYPES, func="count")
-    return wide.select("name", *[F.coalesce(F.col(t), F.lit(0)).alias(t.lower()) for t in MEDIA_TYPES])
+    grouped = tables.grid_group(latest.join(members, "name", "inner"), by, values, funcs)
+    everyone = tables.grid_group(latest.withColumn("group_name", F.lit(None).cast("string")), by, values, funcs)
+    return grouped.where(F.col("level") < total).unionByName(everyone.where(F.col("level") == total))
+
+
+def grid_pivot(spark: SparkSession, folder: str, *, types=MEDIA_TYPES) -> DataFrame:
+    """Stored posts per account and media type: one column per listed type, and ``other`` for the rest."""
+    kind = F.when(F.col("media_type").isin(*types), F.col("media_type")).otherwise(F.lit("other"))
+    posts = inputs.posts(spark, folder).withColumn("media_type", kind)
+    columns = [*types, "other"]
+    wide = tables.grid_pivot(posts, ["name"], "media_type", "permalink", columns, func="count")
+    return wide.select("name", *[F.coalesce(F.col(t), F.lit(0)).alias(t.lower()) for t in columns])
 
 
 def ordered_comparison(spark: SparkSession, folder: str, *, report_date: str = "2024-06-24",

@@ -1,10 +1,9 @@
 """Weekly report jobs: Monday sample, movers, spotlight, exports and stored weekly tables.
 
 Write jobs (``weekly_summary_refresh``, ``weekly_media_refresh``) keep the
-stored weekly tables complete: every report Monday that is missing from the
-table or has no successful write in the report ledger is (re)written with
-dynamic partition overwrite, so backfills cover every missing week and a
-rerun replaces partitions instead of duplicating them.  Read-only report
+stored weekly tables equal to recomputation: every report week whose stored rows
+are missing or differ is (re)written with dynamic partition overwrite, so
+backfills and restatements are covered and a rerun writes nothing.  Read-only report
 queries (movers, spotlight, top posts, exports) never write.
 """
 
@@ -109,34 +108,41 @@ def media_export_rows(spark: SparkSession, folder: str, report_date: str) -> Dat
 
 
 def weekly_media_export(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE,
-                        out: str | None = None) -> DataFrame:
-    """One report week's posts with engagement as UTF-8 CSV with localised headers."""
+                        out: str | None = None, single_file: bool = False) -> DataFrame:
+    """One report week's posts with engagement as UTF-8 CSV with localised headers, a file per task."""
     rows = media_export_rows(spark, folder, report_date)
     path = out or f"{workspace.run_dir(spark, 'weekly-media-csv')}/weekly_media_{report_date}"
     write_csv(rows.orderBy("permalink"), path, headers=labels.localized(MEDIA_EXPORT_COLUMNS),
-              single_file=True)
+              single_file=single_file)
     return rows
 
 
-def _stored_weeks(spark: SparkSession, path: str, schema, col: str) -> set[datetime.date]:
-    stored = read_stored(spark, path, schema)
-    if stored is None:
-        return set()
-    return {r[0] for r in stored.select(col).distinct().collect()}
+def _due_weeks(rows: DataFrame, stored: DataFrame | None, col: str) -> list[datetime.date]:
+    """Weeks whose stored rows differ from ``rows``: missing, restated or changed since.
 
+    Weeks are compared by the number and hashes of their rows.  The list has
+    one entry per report week, so it is small however large the tables grow.
+    """
+    def digest(df: DataFrame) -> DataFrame:
+        row = F.xxhash64(*[F.col(c) for c in rows.columns]).cast("decimal(38,0)")
+        return df.groupBy(F.col(col).alias("week")).agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("h"))
 
-def _due_weeks(spark: SparkSession, mondays: DataFrame, log: DataFrame, table_name: str,
-               path: str, schema, col: str) -> list[datetime.date]:
-    """Mondays to (re)write: absent from the stored table or without an ok ledger row.
+    now = digest(rows)
+    due = now if stored is None else now.join(digest(stored), ["week", "n", "h"], "left_anti")
+    return sorted(r["week"] for r in due.select("week").collect())
 
-    The list has one entry per report week, so it is small however large the
-    tables grow.
-    """
-    ok = weekly.written_weeks(log, table_name)
-    unlogged = {r[0] for r in mondays.join(ok, "report_date", "left_anti").collect()}
-    every = {r[0] for r in mondays.collect()}
-    present = _stored_weeks(spark, path, schema, col)
-    return sorted(unlogged | (every - present))
+
+def _bring_up_to_date(spark: SparkSession, rows: DataFrame, path: str, name: str, col: str) -> DataFrame:
+    """Rewrite the weeks of the table at ``path`` that differ from ``rows``, log them, return the table."""
+    schema = rows.schema
+    due = _due_weeks(rows, read_stored(spark, path, schema), col)
+    if due:
+        chosen = F.col(col).isin(*[date_lit(d) for d in due])
+        overwrite_partitions(rows.where(chosen), path, col)
+        _ledger_rows(spark, name, spark.read.schema(schema).parquet(path).where(chosen), col) \
+            .write.mode("append").parquet(f"{path}_log")
+    stored = read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def _ledger_rows(spark: SparkSession, table_name: str, written: DataFrame, col: str) -> DataFrame:
@@ -149,27 +155,14 @@ def _ledger_rows(spark: SparkSession, table_name: str, written: DataFrame, col:
 def weekly_summary_refresh(spark: SparkSession, folder: str, *, table: str | None = None) -> DataFrame:
     """Bring the stored weekly summary up to date and return it.
 
-    Every report Monday within the snapshot date range that is missing from
-    the table or lacks a successful ledger entry is written, partitioned by
-    its date; the job appends its own ledger rows beside the table.
+    Every Monday whose stored rows differ from what the snapshots give now is
+    written, partitioned by its date: missing weeks, and weeks that a late or
+    restated snapshot changed.  A run without such weeks writes nothing.  The
+    weeks written are logged beside the table.
     """
     path = table or f"{workspace.run_dir(spark, 'weekly-summary')}/weekly_summary"
-    snaps = inputs.snapshots(spark, folder)
-    rows = weekly.weekly_rows(snaps)
-    bounds = snaps.agg(F.min("date"), F.max("date")).first()
-    mondays = (weekly.report_calendar(spark, f"{bounds[1].isoformat()}T23:59:59+09:00",
-                                      anchor=f"{_first_monday(bounds[0]).isoformat()}T00:00:00+09:00")
-               .select("report_date"))
-    schema = rows.schema
-    log = _ledger(spark, folder, path)
-    due = _due_weeks(spark, mondays, log, "weekly_summary", path, schema, "date")
-    if due:
-        written = rows.where(F.col("date").isin(*[date_lit(d) for d in due]))
-        overwrite_partitions(written, path, "date")
-        _ledger_rows(spark, "weekly_summary", spark.read.schema(schema).parquet(path)
-                     .where(F.col("date").isin(*[date_lit(d) for d in due])), "date") \
-            .write.mode("append").parquet(f"{path}_log")
-    return spark.read.schema(schema).parquet(path).select(*WEEKLY_COLUMNS)
+    rows = weekly.weekly_rows(inputs.snapshots(spark, folder))
+    return _bring_up_to_date(spark, rows, path, "weekly_summary", "date").select(*WEEKLY_COLUMNS)
 
 
 def weekly_media_rows(spark: SparkSession, folder: str, *, as_of: str = AS_OF) -> DataFrame:
@@ -182,34 +175,10 @@ def weekly_media_rows(spark: SparkSession, folder: str, *, as_of: str = AS_OF) -
 
 def weekly_media_refresh(spark: SparkSession, folder: str, *, as_of: str = AS_OF,
                          table: str | None = None) -> DataFrame:
-    """Bring the stored weekly post table up to date and return it."""
+    """Bring the stored weekly post table up to date, as ``weekly_summary_refresh`` does, and return it."""
     path = table or f"{workspace.run_dir(spark, 'weekly-media')}/weekly_media"
     rows = weekly_media_rows(spark, folder, as_of=as_of)
-    schema = rows.schema
-    mondays = weekly.report_calendar(spark, as_of).select("report_date")
-    log = _ledger(spark, folder, path)
-    due = _due_weeks(spark, mondays, log, "weekly_media", path, schema, "report_date")
-    if due:
-        written = rows.where(F.col("report_date").isin(*[date_lit(d) for d in due]))
-        overwrite_partitions(written, path, "report_date")
-        _ledger_rows(spark, "weekly_media", spark.read.schema(schema).parquet(path)
-                     .where(F.col("report_date").isin(*[date_lit(d) for d in due])), "report_date") \
-            .write.mode("append").parquet(f"{path}_log")
-    return spark.read.schema(schema).parquet(path).select(*WEEKLY_MEDIA_COLUMNS)
-
-
-def _first_monday(d) -> datetime.date:
-    d = as_date(d)
-    return d + datetime.timedelta(days=(7 - d.weekday()) % 7)
-
-
-def _ledger(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """The input report ledger plus the rows this table's own runs appended."""
-    from acctlens.schemas import REPORT_LOG
-
-    log = inputs.table(spark, folder, "report_log")
-    own = read_stored(spark, f"{path}_log", REPORT_LOG)
-    return log if own is None else log.unionByName(own)
+    return _bring_up_to_date(spark, rows, path, "weekly_media", "report_date").select(*WEEKLY_MEDIA_COLUMNS)
 
 
 def weekly_report(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE,

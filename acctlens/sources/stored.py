@@ -29,6 +29,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table's first write finished; a folder alone may be left from one cut short."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its success marker exists).
 

@@ -13,19 +13,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, folder: str, name: str, *, strict: bool = False) -> DataFrame:
+def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table from a folder of Parquet tables.
 
     Known tables are conformed to their declared schema so that a file with a
-    missing optional column still yields the full set of columns; with
-    ``strict=True`` missing required columns raise ``MissingColumnsError``.
+    missing optional column still yields the full set of columns; a missing
+    required one raises ``MissingColumnsError``.
     """
     df = spark.read.parquet(table_path(folder, name))
     schema = schemas.TABLES.get(name)
     if schema is None:
         return df
-    required = schemas.REQUIRED.get(name, ()) if strict else ()
-    return schemas.conform(df, schema, required)
+    return schemas.conform(df, schema, schemas.REQUIRED.get(name, ()))
 
 
 def scan_tables(spark: SparkSession, folder: str, names: str | Iterable[str]) -> DataFrame | list[DataFrame]:

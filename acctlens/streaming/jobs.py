@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from acctlens import schemas, workspace
 from acctlens.functions.exprs import is_monday
 from acctlens.operators import ingest, metrics
 from acctlens.operators.snapshots import resolve_snapshots
-from acctlens.sources.stored import overwrite_partitions, read_stored, upsert
+from acctlens.sources.stored import drop_folder, is_complete, overwrite_partitions, read_stored, upsert
 from acctlens.sources.tables import scan_table
 from acctlens.streaming.landing import landing_stream
 
@@ -19,14 +20,37 @@ DEDUP_COLUMNS = ("id", "name", "date", "fetched_at", "follows_count", "followers
 DEDUP_SCHEMA = T.StructType([schemas.ACCOUNT_SNAPSHOTS[c] for c in DEDUP_COLUMNS])
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, base: str) -> None:
+    """Process everything available now, then stop; progress is kept below ``base``.
+
+    A batch is read once and kept for its several uses.  The staged rows of a
+    batch serve a replay of that batch only, so they go when the next one is done.
+    """
+    spark = stream.sparkSession
+    done: list[int] = []
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            handler(kept, batch_id)
+        finally:
+            kept.unpersist()
+        done.append(batch_id)
+        if len(done) > 1:
+            drop_folder(spark, _stage(base, done.pop(0)))
+
+    query = (stream.writeStream.foreachBatch(once)
+             .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table; before its first row it is empty."""
+    stored = read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def _pattern(file_pattern: str | None, table: str) -> str | None:
     """Landing file glob for ``table``; ``{table}`` in ``file_pattern`` is replaced by the table name."""
     return None if file_pattern is None else file_pattern.replace("{table}", table)
@@ -56,8 +80,8 @@ def snapshot_stream_dedup(spark: SparkSession, folder: str, *, base: str | None
 
     _run(landing_stream(spark, folder, "account_snapshots", files_per_batch=files_per_batch,
                         file_pattern=_pattern(file_pattern, "account_snapshots")),
-         merge, f"{base}/checkpoint")
-    return spark.read.schema(DEDUP_SCHEMA).parquet(table).select(*DEDUP_COLUMNS)
+         merge, base)
+    return _table(spark, table, DEDUP_SCHEMA).select(*DEDUP_COLUMNS)
 
 
 FETCH_KEYS = T.StructType([schemas.MEDIA_FETCHES[c] for c in ("date", "fetched_at", "media_id", "permalink")])
@@ -106,8 +130,8 @@ def fetch_freshness(spark: SparkSession, folder: str, *, base: str | None = None
 
     _run(landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch,
                         file_pattern=_pattern(file_pattern, "media_fetches")),
-         merge, f"{base}/checkpoint")
-    return spark.read.schema(FRESHNESS).parquet(stats_table).select(*FRESHNESS.fieldNames())
+         merge, base)
+    return _table(spark, stats_table, FRESHNESS).select(*FRESHNESS.fieldNames())
 
 
 DAILY_SCHEMA = T.StructType([schemas.DAILY_SUMMARY[c] for c in ingest.DAILY_COLUMNS])
@@ -145,7 +169,7 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
     daily, weekly_table = f"{base}/daily_summary", f"{base}/weekly_summary"
     post_table, acct_table = f"{base}/landed_posts", f"{base}/landed_accounts"
     state_table = f"{base}/change_state"
-    if read_stored(spark, daily, DAILY_SCHEMA) is None:
+    if not is_complete(spark, daily):   # also after a first write that was cut short
         seed_daily_table(spark, folder, daily)
     post_schema, acct_schema = schemas.MEDIA_FETCHES, schemas.ACCOUNT_SNAPSHOTS
 
@@ -180,7 +204,7 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
                               file_pattern=_pattern(file_pattern, "account_snapshots"))
     both = (posts.withColumn("_kind", F.lit("post"))
             .unionByName(accounts.withColumn("_kind", F.lit("account")), allowMissingColumns=True))
-    _run(both, fold, f"{base}/checkpoint")
+    _run(both, fold, base)
     return spark.read.schema(DAILY_SCHEMA).parquet(daily).select(*ingest.DAILY_COLUMNS)
 
 
@@ -194,7 +218,7 @@ def _refresh_weekly(spark: SparkSession, daily: str, state_table: str, weekly_ta
     them.
     """
     snaps = spark.read.schema(DAILY_SCHEMA).parquet(daily)
-    state = read_stored(spark, state_table, None)
+    state = read_stored(spark, state_table, None) if is_complete(spark, state_table) else None
     rows = metrics.changes_since(snaps, state, since if state is not None else None)
     rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)

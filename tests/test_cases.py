@@ -121,3 +121,28 @@ def test_freshness_delay_does_not_depend_on_session_zone(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1] == (D(2024, 6, 20), 1, 1, 1, 24.0)
+
+
+def test_grand_total_counts_each_account_once(spark, tmp_path):
+    from acctlens.plans import table_jobs
+    from acctlens.schemas import ACCOUNT_GROUPS, DAILY_SUMMARY
+
+    rows = [dict(id=i, name=n, date=D(2024, 6, 30), followers_count=f, follows_count=1, media_count=1, like_count=1,
+                 comments_count=1, loaded_at=TS(2024, 6, 30)) for i, (n, f) in enumerate([("a", 10), ("b", 20), ("c", 40)])]
+    spark.createDataFrame(rows, DAILY_SUMMARY).write.parquet(f"{tmp_path}/daily_summary.parquet")
+    groups = [("g", "a", D(2024, 1, 1)), ("h", "a", D(2024, 1, 1)), ("g", "b", D(2024, 1, 1))]
+    spark.createDataFrame(groups, "group_name string, name string, added_on date").select(
+        *ACCOUNT_GROUPS.fieldNames()).write.parquet(f"{tmp_path}/account_groups.parquet")
+    got = {(r["group_name"], r["level"]): r["followers_count_sum"]
+           for r in table_jobs.grid_group(spark, str(tmp_path)).where("level > 0").collect()}
+    assert got == {("g", 1): 30, ("h", 1): 10, (None, 3): 70}
+
+
+def test_posts_of_unlisted_types_are_counted(spark, tmp_path):
+    from acctlens.plans import table_jobs
+    from acctlens.schemas import LATEST_MEDIA
+
+    rows = [dict(permalink=str(i), media_id=i, name="a", timestamp=TS(2024, 6, 1), date=D(2024, 6, 30), like_count=1,
+                 comments_count=1, media_type=t) for i, t in enumerate(["IMAGE", "REEL", "STORY"])]
+    spark.createDataFrame(rows, LATEST_MEDIA).write.parquet(f"{tmp_path}/latest_media.parquet")
+    assert tuple(table_jobs.grid_pivot(spark, str(tmp_path)).first()) == ("a", 1, 0, 0, 2)

@@ -92,7 +92,7 @@ def test_validation_requires_columns(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.createDataFrame([(1, "a")], "id long, name string").write.parquet(f"{path}/daily_summary.parquet")
     with pytest.raises(MissingColumnsError):
-        scan_table(spark, path, "daily_summary", strict=True)
+        scan_table(spark, path, "daily_summary")
 
 
 def test_validation_quarantine_counts_every_input_row(spark, sf001):
@@ -102,18 +102,16 @@ def test_validation_quarantine_counts_every_input_row(spark, sf001):
     assert clean.count() + total == raw.count()
 
 
-def test_deep_post_page_uses_distributed_numbering(spark, monkeypatch):
-    from acctlens.operators import posts as post_ops
-
+def test_deep_post_pages_follow_the_chosen_order(spark):
     ts = dt.datetime(2024, 1, 1)
     rows = [(f"p{i:03d}", "acc", ts + dt.timedelta(hours=i % 7), dt.date(2024, 6, 30), "IMAGE", i, 0, None)
             for i in range(40)]
     posts = spark.createDataFrame(rows, "permalink string, name string, timestamp timestamp_ntz, date date, "
                                         "media_type string, like_count long, comments_count long, caption string")
-    shallow = [tuple(r) for r in post_ops.post_page(posts, "acc", n_view=4, offset=20).orderBy("position").collect()]
-    monkeypatch.setattr(post_ops, "TOP_K_PAGE_LIMIT", 5)
-    deep = [tuple(r) for r in post_ops.post_page(posts, "acc", n_view=4, offset=20).orderBy("position").collect()]
-    assert shallow == deep and [r[0] for r in deep] == [21, 22, 23, 24]
+    newest = sorted(rows, key=lambda r: (-r[2].hour, r[0]))
+    for key, order in (("date", newest), ("like_count", rows[::-1])):
+        page = post_page(posts, "acc", n_view=4, offset=20, sort_key=key).orderBy("position").collect()
+        assert [(r["position"], r["permalink"]) for r in page] == [(i + 1, order[i][0]) for i in range(20, 24)]
 
 
 def test_number_rows_keeps_null_groups(spark):

@@ -93,3 +93,62 @@ def test_upsert_moves_a_key_between_partitions(spark, tmp_path):
            stage=stage, keys_may_move=True)
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "part").collect())
     assert got == [("a", 2, "p3"), ("b", 2, "p2"), ("c", 1, "p2")]
+
+
+def _as_folder(spark, src, dst, tables):
+    for table in tables:
+        scan_table(spark, src, table).repartition(3).write.parquet(f"{dst}/{table}.parquet")
+
+
+def test_landing_tables_may_be_folders_of_files(spark, sf001, tmp_path):
+    land = str(tmp_path / "land")
+    _as_folder(spark, sf001, land, ("account_snapshots", "media_fetches", "daily_summary"))
+    for job in (jobs.snapshot_stream_dedup, jobs.fetch_freshness, jobs.incremental_refresh):
+        one, many = (_rows(job(spark, folder, base=str(tmp_path / f"{job.__name__}-{i}")))
+                     for i, folder in enumerate((sf001, land)))
+        assert one == many and one
+
+
+def test_nothing_landed_gives_an_empty_or_the_stored_table(spark, sf001, tmp_path):
+    land = str(tmp_path / "land")
+    _as_folder(spark, sf001, land, ("daily_summary",))
+    assert jobs.snapshot_stream_dedup(spark, land, base=str(tmp_path / "a")).count() == 0
+    assert jobs.fetch_freshness(spark, land, base=str(tmp_path / "b")).count() == 0
+    assert jobs.incremental_refresh(spark, land, base=str(tmp_path / "c")).count() > 0
+
+
+def test_first_writes_that_were_cut_short_are_done_again(spark, sf001, tmp_path):
+    full = _rows(jobs.incremental_refresh(spark, sf001, base=str(tmp_path / "full")))
+    base = tmp_path / "cut"
+    # What a stopped first write leaves: some partitions, temporary files, no success marker.
+    for table in ("daily_summary", "change_state"):
+        shutil.copytree(next((tmp_path / "full" / table).glob("date=*")),
+                        base / table / next((tmp_path / "full" / table).glob("date=*")).name)
+        (base / table / "_temporary").mkdir()
+    assert _rows(jobs.incremental_refresh(spark, sf001, base=str(base))) == full
+    weeks = [_rows(spark.read.parquet(f"{b}/weekly_summary")) for b in (tmp_path / "full", base)]
+    assert weeks[0] == weeks[1]
+
+    merged = _rows(maintenance.latest_media_merge(spark, sf001, table=str(tmp_path / "posts")))
+    (tmp_path / "cut-posts" / "_temporary").mkdir(parents=True)
+    assert _rows(maintenance.latest_media_merge(spark, sf001, table=str(tmp_path / "cut-posts"))) == merged
+
+
+def test_restated_snapshots_and_posts_reach_the_stored_weeks(spark, sf001, tmp_path):
+    before, after = str(tmp_path / "before"), str(tmp_path / "after")
+    _as_folder(spark, sf001, before, ("daily_summary", "latest_media"))
+    snaps, posts = (scan_table(spark, sf001, t) for t in ("daily_summary", "latest_media"))
+    later = F.col("loaded_at") + F.expr("interval 90 days")
+    restated = (snaps.where("date = date '2024-03-04'").withColumn("loaded_at", later)
+                .withColumn("followers_count", F.col("followers_count") + 1000))
+    snaps.union(restated).write.parquet(f"{after}/daily_summary.parquet")
+    posts.withColumn("like_count", F.when(F.col("timestamp") < "2024-02-01", F.col("like_count") + 1)
+                     .otherwise(F.col("like_count"))).write.parquet(f"{after}/latest_media.parquet")
+    for job in (weekly_report.weekly_summary_refresh, weekly_report.weekly_media_refresh):
+        table = str(tmp_path / job.__name__)
+        job(spark, before, table=table)
+        stored = _rows(job(spark, after, table=table))
+        assert stored == _rows(job(spark, after, table=f"{table}-anew"))
+        log = spark.read.parquet(f"{table}_log").count()
+        job(spark, after, table=table)
+        assert spark.read.parquet(f"{table}_log").count() == log
