@@ -77,11 +77,12 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, *, temperature
     folder = f"{workspace.shared_dir(spark)}/source-rates-{uuid.uuid4().hex}"
     rates(docs, weights, temperature, size).write.parquet(folder)
     rate = spark.read.parquet(folder).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
-    key = F.xxhash64("doc_id", "text")
-    copies = (docs.join(rate, F.col("source").eqNullSafe(F.col("_source")), "left")
+    packed = docs.select(F.struct("*").alias("_doc"))   # columns of any name stay apart
+    key = F.xxhash64("_doc.doc_id", "_doc.text")
+    copies = (packed.join(rate, F.col("_doc.source").eqNullSafe(F.col("_source")), "left")
               .withColumn("_copies", poisson(F.coalesce("_rate", F.lit(0.0)), key, seed))
               .where("_copies > 0")
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "_copy")
+    place = F.xxhash64(F.lit(seed + 1), key, "_copy")
     return (copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
-            .select(*docs.columns))
+            .select("_doc.*"))

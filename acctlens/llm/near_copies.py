@@ -205,5 +205,6 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without those that ``group_near_copies`` does not keep; columns stay."""
     extra = _classes(docs, threshold).where("not kept").select(
         F.col("doc_id").alias("_id"), F.col("node").alias("_node")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_node"))
-    return docs.join(extra, same, "left_anti")
+    packed = docs.select(F.struct("*").alias("_doc"))   # columns of any name stay apart
+    same = F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_doc.text") == F.col("_node"))
+    return packed.join(extra, same, "left_anti").select("_doc.*")

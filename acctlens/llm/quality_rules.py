@@ -166,7 +166,7 @@ def keep_good(docs: DataFrame, least_probability: float = 0.5) -> DataFrame:
     Counts are found once to estimate the rules and again to filter, so no text is shuffled.
     """
     def patterned(df: DataFrame) -> DataFrame:
-        return df.select(F.struct(*[F.col(c) for c in df.columns]).alias("_doc"),
+        return df.select(F.struct("*").alias("_doc"),
                          features(F.col("text")).alias("_f")).select("_doc", "_f.*").withColumn("_votes", votes())
 
     posterior = estimate(dict(patterned(docs).groupBy("_votes").count().collect()))

@@ -113,16 +113,18 @@ def mask_secrets(docs: DataFrame, scope: int = 200, mask: str = "[secret]") -> D
     """The documents with every reported span replaced by ``mask``; all rows and columns stay."""
     spans = (link(parts(docs), scope).groupBy("_key")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans")))
-    same = F.col("doc_id").eqNullSafe(F.col("_key.doc_id")) & (F.xxhash64("text") == F.col("_key.text_hash"))
+    packed = docs.select(F.struct("*").alias("_doc"))   # columns of any name stay apart
+    text = F.col("_doc.text")
+    same = F.col("_doc.doc_id").eqNullSafe(F.col("_key.doc_id")) & (F.xxhash64(text) == F.col("_key.text_hash"))
     # Overlapping spans become one: the text between spans starts where all earlier ones have ended.
     step = F.aggregate(
         "_spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")),
         lambda acc, s: F.struct(
             F.greatest(acc.at, s.end).alias("at"),
             F.when(s.start >= acc.at, F.concat(
-                acc.out, F.substring(F.col("text"), (acc.at + 1).cast("int"), (s.start - acc.at).cast("int")),
+                acc.out, F.substring(text, (acc.at + 1).cast("int"), (s.start - acc.at).cast("int")),
                 F.lit(mask))).otherwise(acc.out).alias("out")),
-        lambda acc: F.concat(acc.out, F.substring(F.col("text"), (acc.at + 1).cast("int"), F.lit(2147483647))))
-    return docs.join(spans, same, "left").select(
-        *[F.when(F.col("_spans").isNull(), F.col("text")).otherwise(step).alias(c) if c == "text" else F.col(c)
-          for c in docs.columns])
+        lambda acc: F.concat(acc.out, F.substring(text, (acc.at + 1).cast("int"), F.lit(2147483647))))
+    masked = F.when(F.col("_spans").isNull(), text).otherwise(step)
+    return (packed.join(spans, same, "left")
+            .select(F.col("_doc").withField("text", masked).alias("_doc")).select("_doc.*"))
