@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acctlens.functions.exprs import in_week
 from acctlens.operators import accounts
 from acctlens.operators.posts import resolve_posts
 from acctlens.operators.snapshots import COUNTERS, resolve_snapshots
@@ -27,9 +28,18 @@ def snapshots(spark: SparkSession, folder: str, *, columns: tuple[str, ...] | No
     return resolve_snapshots(raw)
 
 
-def posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored posts resolved to the latest fetch date per permalink."""
-    return resolve_posts(scan_table(spark, folder, "latest_media"))
+def posts(spark: SparkSession, folder: str, *, week=None) -> DataFrame:
+    """Stored posts resolved to the latest fetch date per permalink.
+
+    With a report Monday as ``week``, only posts with some stored row uploaded
+    in that week are resolved, all their rows included; the upload time is
+    filtered in the scan.
+    """
+    raw = scan_table(spark, folder, "latest_media")
+    if week is not None:
+        touched = raw.where(in_week("timestamp", week)).select("permalink").distinct()
+        raw = raw.join(touched, "permalink", "left_semi")
+    return resolve_posts(raw)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

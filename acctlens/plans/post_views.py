@@ -51,21 +51,21 @@ def media_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def posts_in_week(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE) -> DataFrame:
     """Posts of one report week with engagement."""
-    week = post_ops.posts_in_week(inputs.posts(spark, folder), report_date)
+    week = post_ops.posts_in_week(inputs.posts(spark, folder, week=report_date), report_date)
     return week.select("permalink", "name", "timestamp", "like_count", "comments_count",
                        "engagement", "media_type", "caption")
 
 
 def posts_with_followers(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE) -> DataFrame:
     """One week's posts with the account's followers on the report Monday and the post rate."""
-    week = post_ops.posts_in_week(inputs.posts(spark, folder), report_date)
+    week = post_ops.posts_in_week(inputs.posts(spark, folder, week=report_date), report_date)
     snaps = inputs.snapshots(spark, folder)
     rated = post_ops.posts_with_followers(week, snaps, report_date)
     return rated.select("permalink", "name", "engagement", "followers_count", "post_rate")
 
 
 def _week_rated(spark: SparkSession, folder: str, report_date: str) -> DataFrame:
-    week = post_ops.posts_in_week(inputs.posts(spark, folder), report_date)
+    week = post_ops.posts_in_week(inputs.posts(spark, folder, week=report_date), report_date)
     snaps = inputs.snapshots(spark, folder)
     return post_ops.posts_with_followers(week, snaps, report_date)
 

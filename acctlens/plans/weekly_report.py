@@ -103,7 +103,7 @@ def weekly_summary_export(spark: SparkSession, folder: str, *, report_date: str
 
 
 def media_export_rows(spark: SparkSession, folder: str, report_date: str) -> DataFrame:
-    week = post_ops.posts_in_week(inputs.posts(spark, folder), report_date)
+    week = post_ops.posts_in_week(inputs.posts(spark, folder, week=report_date), report_date)
     return week.select(*MEDIA_EXPORT_COLUMNS)
 
 

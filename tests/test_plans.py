@@ -52,7 +52,8 @@ def test_latest_snapshot_filter_reaches_the_scan(spark, folder):
 
 def test_week_bounds_reach_the_scan(spark, folder):
     text = post_views.posts_in_week(spark, folder)._jdf.queryExecution().sparkPlan().toString()
-    assert "timestamp" in text and "PushedFilters" in text
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert any("PushedFilters" in s and "GreaterThanOrEqual(timestamp" in s for s in scans), text
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, folder):
