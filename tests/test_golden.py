@@ -195,7 +195,8 @@ def test_date_labels(spark):
 @pytest.mark.parametrize("column,name", [
     ("followers_count", "팔로워 수"), ("rank_diff", "순위 증감(수)"), ("engagementRate", "참여도"),
     ("engagement", "참여 수"), ("like_media_ratio", "게시물 당 좋아요"),
-    ("comments_media_ratio_pct_change", "게시물 당 댓글 증감(%)"), ("media_type", "게시물 종류"),
+    ("comments_media_ratio_pct_change", "게시물 당 댓글 증감(%)"), ("like_media_ratio_diff", "게시물 당 좋아요 증감(수)"),
+    ("engagementrate_pct_change", "참여도 증감(%)"), ("media_type", "게시물 종류"),
     ("profile_picture_url", "profile picture url")])
 def test_localised_column_names(column, name):
     assert labels.localize_name(column) == name
