@@ -58,3 +58,27 @@ def posts_of_accounts(spark: SparkSession, folder: str, *, group: str = GROUP) -
     found = group_ops.posts_of_accounts(inputs.posts(spark, folder),
                                         inputs.table(spark, folder, "account_groups"), group)
     return found.select("permalink", "name", "timestamp", "like_count", "comments_count")
+
+
+#: Audience sizes and the followers from which they start.
+AUDIENCES = (("s", None), ("m", 1_000), ("l", 10_000), ("xl", 100_000))
+
+
+def leaderboard_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-day accounts per peer group and audience size, with their mean engagement rates.
+
+    An account counts in each of its groups; the row without a group name
+    holds every account once.
+    """
+    latest = _latest_enriched(spark, folder).select("name", "followers_count", "engagementrate")
+    members = group_ops.group_members(inputs.table(spark, folder, "account_groups"))
+    rows = (latest.join(members, "name").select("group_name", *latest.columns)
+            .unionByName(latest.withColumn("group_name", F.lit(None).cast("string"))))
+    size = F.when(F.col("followers_count").isNull(), F.lit("unknown"))
+    for name, least in reversed(AUDIENCES):
+        size = size.otherwise(F.lit(name)) if least is None else size.when(F.col("followers_count") >= least, F.lit(name))
+    names = [name for name, _ in AUDIENCES]
+    return rows.withColumn("size", size).groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        *[F.count(F.when(F.col("size") == s, 1)).alias(f"n_{s}") for s in [*names, "unknown"]],
+        *[F.avg(F.when(F.col("size") == s, F.col("engagementrate"))).alias(f"rate_{s}") for s in names])

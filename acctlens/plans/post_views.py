@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctlens import workspace
 from acctlens.operators import posts as post_ops
@@ -107,3 +108,22 @@ def csv_round_trip(spark: SparkSession, folder: str, *, out: str | None = None)
     path = out or f"{workspace.run_dir(spark, 'posts-csv')}/posts"
     write_csv(inputs.posts(spark, folder).select(*POST_COLUMNS), path)
     return read_csv(spark, path, LATEST_MEDIA)
+
+
+#: A hashtag starts with a letter, digit or underscore of any script; marks may follow.
+HASHTAG = r"#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*)"
+
+
+def hashtag_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, accounts and mean engagement rate of every caption hashtag, whatever its case.
+
+    A post counts once for each of its hashtags; posts without a rate count
+    among the posts but not in the mean.
+    """
+    posts = inputs.posts(spark, folder)
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("caption", F.lit(HASHTAG), F.lit(1)), F.lower))
+    tagged = posts.select("permalink", "name", F.explode(tags).alias("hashtag"))
+    rates = post_engagement_rate(spark, folder).select("permalink", "post_rate")
+    return (tagged.join(rates, "permalink", "left").groupBy("hashtag")
+            .agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("name").alias("n_accounts"),
+                 F.count("post_rate").alias("n_rated"), F.avg("post_rate").alias("mean_post_rate")))

@@ -630,7 +630,29 @@ SELECT name, min(date) AS first_date, max(date) AS last_date, count(*) AS n_snap
        CAST(max(gap) AS BIGINT) AS max_gap_days, count(*) FILTER (WHERE span > 7) AS long_lags
 FROM g GROUP BY name"""
 
+HASHTAG_PERFORMANCE = ("WITH " + _SNAPSHOTS + ",\n" + _POSTS + ",\n" + _RATED_ALL + r""",
+tags AS (SELECT DISTINCT permalink, name, lower(tag) AS hashtag FROM (
+           SELECT permalink, name,
+                  unnest(regexp_extract_all(caption, '#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*)', 1)) AS tag
+           FROM posts))
+SELECT hashtag, count(*) AS n_posts, count(DISTINCT t.name) AS n_accounts, count(post_rate) AS n_rated,
+       avg(post_rate) AS mean_post_rate
+FROM tags t LEFT JOIN (SELECT permalink, post_rate FROM rated) r USING (permalink) GROUP BY hashtag""")
+
+LEADERBOARD_PIVOT = "WITH " + _SNAPSHOTS + ",\n" + _MEMBERS + ",\n" + _LATEST + """,
+t AS (SELECT m.group_name, followers_count AS f, engagementrate AS r FROM latest l JOIN members m ON m.name = l.name
+      UNION ALL SELECT NULL, followers_count, engagementrate FROM latest)
+SELECT group_name, count(*) AS n_accounts, count(*) FILTER (WHERE f < 1000) AS n_s,
+       count(*) FILTER (WHERE f BETWEEN 1000 AND 9999) AS n_m,
+       count(*) FILTER (WHERE f BETWEEN 10000 AND 99999) AS n_l,
+       count(*) FILTER (WHERE f >= 100000) AS n_xl, count(*) FILTER (WHERE f IS NULL) AS n_unknown,
+       avg(r) FILTER (WHERE f < 1000) AS rate_s, avg(r) FILTER (WHERE f BETWEEN 1000 AND 9999) AS rate_m,
+       avg(r) FILTER (WHERE f BETWEEN 10000 AND 99999) AS rate_l, avg(r) FILTER (WHERE f >= 100000) AS rate_xl
+FROM t GROUP BY group_name"""
+
 QUERIES: dict[str, str] = {
+    "hashtag_performance": HASHTAG_PERFORMANCE,
+    "leaderboard_pivot": LEADERBOARD_PIVOT,
     "snapshot_dedup": SNAPSHOT_DEDUP,
     "latest_snapshot": LATEST_SNAPSHOT,
     "daily_rank": DAILY_RANK,
