@@ -10,6 +10,9 @@ number of words that a match may reach to the left of the anchor, so matches ext
 ways.  A word belongs to a repeated passage if it lies in a window found this way; the
 result is that of comparing all windows of ``length`` words.
 
+An anchor that very many documents share is dealt to several tasks.  Each names every window
+it has met once, and these few names are compared in a second step.
+
 A word is a run of bytes other than space and tab to carriage return.  A null text has none.
 Rows that repeat an id and a text are copies of each other.  Other columns are ignored.
 """
@@ -29,6 +32,8 @@ from acctlens.llm.repeated_passages import row_key
 ANCHOR = 32
 #: Suffixes that a task gathers before it sorts them, beyond those of the last anchor.
 _GATHER = 200_000
+#: Suffixes of one anchor that a task compares; more are dealt to several tasks.
+CROWD = 100_000
 
 
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:
@@ -61,7 +66,8 @@ def _surroundings(texts: DataFrame, reach: int) -> DataFrame:
                 padded = np.concatenate([np.zeros(reach, np.uint32), hashed, np.zeros(reach + ANCHOR, np.uint32)])
                 wanted = part.column("wanted")
                 of = np.repeat(np.arange(len(part)), np.diff(wanted.offsets.to_numpy()))
-                at, back, n, anchor = (f.to_numpy(zero_copy_only=False) for f in wanted.flatten().flatten())
+                at, back, n, anchor, part_no = (
+                    f.to_numpy(zero_copy_only=False) for f in wanted.flatten().flatten())
                 place = (found.first[of] + at + reach)[:, None]
                 # words of neighbouring texts may get in, but no window of this text reaches them
                 before = padded[place - 1 - np.arange(reach)]
@@ -69,16 +75,21 @@ def _surroundings(texts: DataFrame, reach: int) -> DataFrame:
                 sides = np.concatenate([before, after], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row").take(pa.array(of)), pa.array(at), pa.array(back), pa.array(n),
-                     pa.array(anchor), pa.FixedSizeBinaryArray.from_buffers(
+                     pa.array(anchor), pa.array(part_no), pa.FixedSizeBinaryArray.from_buffers(
                          pa.binary(8 * reach), len(sides), [None, pa.py_buffer(np.ascontiguousarray(sides))]
-                     ).cast(pa.binary())], ["row", "at", "back", "n", "anchor", "sides"])
+                     ).cast(pa.binary())], ["row", "at", "back", "n", "anchor", "part", "sides"])
     return texts.select("row", "text", "wanted").mapInArrow(
-        run, "row long, at int, back int, n int, anchor long, sides binary")
+        run, "row long, at int, back int, n int, anchor long, part int, sides binary")
 
 
 def _matches(table: pa.Table, reach: int) -> pa.RecordBatch:
-    """Runs of windows that also occur at another suffix of the table."""
-    back, n = table["back"].to_numpy(), table["n"].to_numpy()
+    """Windows that also occur at another suffix of the table: ``row, start``.
+
+    Suffixes of a divided anchor (``part`` above 0) also name each ``window`` once, with the
+    row if it occurs only there and without a row if all its rows are already listed.
+    """
+    back, n, at = (table[c].to_numpy() for c in ("back", "n", "at"))
+    row, divided = table["row"].to_numpy(), table["part"].to_numpy() > 0
     anchor = table["anchor"].to_numpy().view(np.uint64)
     sides = np.frombuffer(b"".join(table["sides"].to_pylist()), np.uint32).reshape(len(table), 2 * reach)
     step = np.uint64(words.BASES[0])
@@ -90,34 +101,39 @@ def _matches(table: pa.Table, reach: int) -> pa.RecordBatch:
             out.append(words.mix(out[-1] * step + column + np.uint64(1)))
         return out
     before, after = growing(sides[:, :reach]), growing(sides[:, reach:])
-    rows, starts = [], []
+    listed, named = [], []      # (row, start), and (row, start, window, whether listed)
     for left in range(reach + 1):
         here = np.flatnonzero((left <= back) & (left > back - n))
         suffix = words.mix(anchor[here] + before[left][here] * step) ^ after[reach - left][here]
         order = np.argsort(suffix)
-        same = suffix[order][1:] == suffix[order][:-1]
-        found = np.zeros(len(here), dtype=bool)
-        found[order[1:][same]] = True
-        found[order[:-1][same]] = True
-        rows.append(here[found])
-        starts.append(table["at"].to_numpy()[here[found]] - left)
-    at = np.concatenate(rows)
+        here, suffix = here[order], suffix[order]
+        new = np.ones(len(here) + 1, dtype=bool)
+        new[1:-1] = suffix[1:] != suffix[:-1]
+        found = ~(new[:-1] & new[1:])
+        listed.append((row[here[found]], at[here[found]] - left))
+        name = np.flatnonzero(new[:-1] & divided[here])
+        named.append((row[here[name]], at[here[name]] - left, suffix[name].view(np.int64), found[name]))
+    rows, starts = (np.concatenate(c) for c in zip(*listed))
+    name_rows, name_starts, windows, known = (np.concatenate(c) for c in zip(*named))
     return pa.RecordBatch.from_arrays(
-        [table["row"].combine_chunks().take(pa.array(at)), pa.array(np.concatenate(starts).astype(np.int32))],
-        ["row", "start"])
+        [pa.array(np.append(rows, name_rows), mask=np.append(np.zeros(len(rows), bool), known)),
+         pa.array(np.append(starts, name_starts).astype(np.int32)),
+         pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(windows)])], ["row", "start", "window"])
 
 
-def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) -> DataFrame:
     """One row for each document that shares a passage: ``doc_id``, ``n_repeated`` words and ``spans``.
 
     ``spans`` lists the passages as (first word, word after the last), in order and apart.
-    Passages count if at least ``length`` words long, within one document too.
+    Passages count if at least ``length`` words long, within one document too.  ``crowd`` bounds
+    the suffixes of one anchor that a task compares and does not change the result.
     """
     reach = length - ANCHOR
     suffixes = _suffixes(docs, length)
-    shared = suffixes.groupBy("anchor").agg(F.count(F.lit(1)).alias("met")).where("met > 1").drop("met")
+    shared = suffixes.groupBy("anchor").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    part = F.when(F.col("met") > crowd, 1 + F.pmod(F.xxhash64("row", "at"), F.ceil(F.col("met") / crowd))).otherwise(0)
     wanted = (suffixes.join(shared, "anchor").groupBy(F.col("row").alias("_row"))
-              .agg(F.collect_list(F.struct("at", "back", "n", "anchor")).alias("wanted")))
+              .agg(F.collect_list(F.struct("at", "back", "n", "anchor", part.cast("int").alias("part"))).alias("wanted")))
     texts = docs.select(row_key().alias("row"), "text")
     around = _surroundings(texts.join(wanted, texts["row"] == wanted["_row"], "left"), reach)
 
@@ -128,15 +144,23 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             if sum(map(len, held)) < _GATHER:
                 continue
             table = pa.Table.from_batches(held)
-            anchor = table["anchor"].to_numpy()
-            done = int(np.searchsorted(anchor, anchor[-1]))     # the last anchor may go on
+            anchor, part = table["anchor"].to_numpy(), table["part"].to_numpy()
+            ended = np.flatnonzero((anchor != anchor[-1]) | (part != part[-1]))
+            done = int(ended[-1]) + 1 if len(ended) else 0      # the last part may go on
             if done:
                 yield _matches(table.slice(0, done), reach)
             held = table.slice(done).combine_chunks().to_batches()
         if held:
             yield _matches(pa.Table.from_batches(held), reach)
 
-    starts = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row long, start int")
+    compared = (around.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+                .mapInArrow(run, "row long, start int, window long"))
+    # A window has at most one name for each part of its anchor, so these lists are short.
+    elsewhere = (compared.where("window is not null").groupBy("window")
+                 .agg(F.count(F.lit(1)).alias("met"), F.collect_list(F.when(
+                     F.col("row").isNotNull(), F.struct("row", "start"))).alias("at"))
+                 .where("met > 1").select(F.inline("at")))
+    starts = compared.where("window is null").select("row", "start").union(elsewhere)
     found = starts.groupBy("row").agg(F.sort_array(F.collect_set("start")).alias("starts"))
     # Windows that touch or overlap form one passage.
     merged = F.aggregate("starts", F.expr("cast(array() as array<struct<first:int, end:int>>)"), lambda acc, s: F.when(

@@ -58,6 +58,9 @@ def test_suffixes_find_the_same_passages_as_all_windows(odd_docs, odd_rows, no_d
     got = suffix_repeats.repeated_passages(odd_docs).collect()
     assert Counter((r.doc_id, tuple(i for s in r.spans for i in range(s.first, s.end))) for r in got) == wanted
     assert suffix_repeats.repeated_passages(no_docs).count() == 0
+    # anchors dealt to several tasks give the same
+    divided = suffix_repeats.repeated_passages(odd_docs, crowd=1).collect()
+    assert Counter(map(str, divided)) == Counter(map(str, got))
 
 
 def test_classes_of_near_copies(odd_docs, odd_rows, no_docs):
