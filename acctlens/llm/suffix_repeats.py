@@ -130,7 +130,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) ->
     """
     reach = length - ANCHOR
     suffixes = _suffixes(docs, length)
-    shared = suffixes.groupBy("anchor").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    shared = suffixes.groupBy("anchor").agg(F.count(F.lit(1)).alias("met")).where("met > 1").checkpoint()
     part = F.when(F.col("met") > crowd, 1 + F.pmod(F.xxhash64("row", "at"), F.ceil(F.col("met") / crowd))).otherwise(0)
     wanted = (suffixes.join(shared, "anchor").groupBy(F.col("row").alias("_row"))
               .agg(F.collect_list(F.struct("at", "back", "n", "anchor", part.cast("int").alias("part"))).alias("wanted")))
@@ -155,12 +155,16 @@ def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) ->
 
     compared = (around.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
                 .mapInArrow(run, "row long, start int, window long"))
-    # A window has at most one name for each part of its anchor, so these lists are short.
-    elsewhere = (compared.where("window is not null").groupBy("window")
-                 .agg(F.count(F.lit(1)).alias("met"), F.collect_list(F.when(
-                     F.col("row").isNotNull(), F.struct("row", "start"))).alias("at"))
-                 .where("met > 1").select(F.inline("at")))
-    starts = compared.where("window is null").select("row", "start").union(elsewhere)
+    if shared.where(F.col("met") > crowd).isEmpty():
+        starts = compared.select("row", "start")
+    else:
+        compared = compared.checkpoint()
+        # A window has at most one name for each part of its anchor, so these lists are short.
+        elsewhere = (compared.where("window is not null").groupBy("window")
+                     .agg(F.count(F.lit(1)).alias("met"), F.collect_list(F.when(
+                         F.col("row").isNotNull(), F.struct("row", "start"))).alias("at"))
+                     .where("met > 1").select(F.inline("at")))
+        starts = compared.where("window is null").select("row", "start").union(elsewhere)
     found = starts.groupBy("row").agg(F.sort_array(F.collect_set("start")).alias("starts"))
     # Windows that touch or overlap form one passage.
     merged = F.aggregate("starts", F.expr("cast(array() as array<struct<first:int, end:int>>)"), lambda acc, s: F.when(
