@@ -8,10 +8,11 @@ engagement rate divides likes plus comments by the account's followers on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlens.functions.exprs import date_lit, in_week, is_monday, percent_of, report_monday
+from acctlens.functions.labels import korean_date
 from acctlens.operators.ordering import number_rows
 
 POST_COLUMNS = ("permalink", "media_id", "name", "timestamp", "date", "like_count",
@@ -98,13 +99,35 @@ def post_page(posts: DataFrame, account: str, *, n_view: int = 3, offset: int =
             .select("position", *cols))
 
 
+def _display_fields() -> list[Column]:
+    return [F.coalesce(F.col("media_url"), F.lit(NO_MEDIA_URL)).alias("display_url"),
+            F.when(F.col("media_type") == "VIDEO", F.lit("video")).otherwise(F.lit("image")).alias("display_kind")]
+
+
 def media_display(posts: DataFrame) -> DataFrame:
     """Display URL with a placeholder for missing media, and video or image."""
-    return posts.select(
-        "permalink",
-        F.coalesce(F.col("media_url"), F.lit(NO_MEDIA_URL)).alias("display_url"),
-        F.when(F.col("media_type") == "VIDEO", F.lit("video")).otherwise(F.lit("image"))
-         .alias("display_kind"))
+    return posts.select("permalink", *_display_fields())
+
+
+def post_browser(posts: DataFrame) -> DataFrame:
+    """Display fields of every post and its place in its account's three orders.
+
+    Any page of an order is a run of consecutive positions.  Only keys and
+    counts are sorted; captions and addresses join the positions at the end.
+    """
+    by_key = F.col("permalink").asc()
+    orders = {"newest_position": [F.col("date").desc(), F.col("timestamp").desc(), by_key],
+              "liked_position": [F.col("like_count").desc_nulls_last(), by_key],
+              "commented_position": [F.col("comments_count").desc_nulls_last(), by_key]}
+    placed = posts.select("permalink", "name", "date", "timestamp", "like_count", "comments_count")
+    for position, order in orders.items():
+        placed = number_rows(placed, order, by=["name"], out=position)
+    shown = posts.select("permalink", "name", korean_date(F.to_date("timestamp")).alias("upload_label"),
+                         *_display_fields(), "like_count", "comments_count", "caption")
+    return (shown.join(placed.select("permalink", *orders), "permalink")
+            .join(post_counts(posts), "name")
+            .select("permalink", "name", "n_posts", *orders, "upload_label", "display_url", "display_kind",
+                    "like_count", "comments_count", "caption"))
 
 
 def posts_in_week(posts: DataFrame, report_date, *, inclusive: str = "left") -> DataFrame:

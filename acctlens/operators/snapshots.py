@@ -155,6 +155,34 @@ def name_id_conflicts(raw: DataFrame) -> DataFrame:
             .select("id", "name", "first_date", "last_date", "n_rows"))
 
 
+def reconcile(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Compare two snapshot tables, one row per account and day each, on the days both have.
+
+    Per date and counter: accounts on one side only and on both, how many of the latter are
+    equal, NULL on one side or different, and the sums and largest difference of known values.
+    """
+    s, l = (df.select("name", "date", F.struct(*COUNTERS).alias(side))
+            for df, side in ((stored, "_stored"), (landed, "_landed")))
+    has_s, has_l = F.col("_stored").isNotNull(), F.col("_landed").isNotNull()
+    totals, rows = [], []
+    for c in COUNTERS:
+        a, b = F.col(f"_stored.{c}"), F.col(f"_landed.{c}")
+        known = a.isNotNull() & b.isNotNull()
+        parts = {"n_equal": F.count_if(has_s & has_l & a.eqNullSafe(b)),
+                 "n_one_null": F.count_if(has_s & has_l & (a.isNull() != b.isNull())),
+                 "n_differ": F.count_if(known & (a != b)),
+                 "stored_sum": F.sum(F.when(known, a)), "landed_sum": F.sum(F.when(known, b)),
+                 "max_abs_diff": F.max(F.when(known, F.abs(a - b)))}
+        totals.append(F.struct(*[v.alias(k) for k, v in parts.items()]).alias(c))
+        rows.append(F.struct(F.lit(c).alias("counter"), "n_only_stored", "n_only_landed", "n_both",
+                             *[F.col(f"{c}.{k}").alias(k) for k in parts]))
+    return (s.join(l, ["name", "date"], "full").groupBy("date")
+            .agg(F.count_if(has_s & ~has_l).alias("n_only_stored"), F.count_if(has_l & ~has_s).alias("n_only_landed"),
+                 F.count_if(has_s & has_l).alias("n_both"), *totals)
+            .where("n_both + n_only_stored > 0 and n_both + n_only_landed > 0")
+            .select("date", F.inline(F.array(*rows))))
+
+
 def snapshot_gaps(snaps: DataFrame, *, periods: int = 7, key: str = "name") -> DataFrame:
     """Per account: how complete its daily series is and how far row lags reach.
 

@@ -13,8 +13,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acctlens.functions import labels
 from acctlens.functions.exprs import as_date, date_lit, is_monday
 from acctlens.operators.metrics import WEEKLY_COLUMNS, change_summary
+from acctlens.operators.ordering import number_rows
 
 ANCHOR = "2022-10-03T12:00:00+09:00"
 REPORT_ZONE = datetime.timezone(datetime.timedelta(hours=9))
@@ -121,6 +123,43 @@ def weekly_spotlight(weekly: DataFrame, report_date, target: str) -> DataFrame:
             .select("metric", F.col("kind").alias("role"), "name", "value", "diff", "pct_change"))
 
 
+#: Headers of the printed cards.
+CARD_HEADERS = {"target": "본 계정", "best": "Weekly Best", "worst": "Weekly Worst"}
+
+
+def report_cards(weekly: DataFrame, target: str) -> DataFrame:
+    """The spotlight of every report Monday as printed: value and change texts of each card.
+
+    The target has a card for every Monday with a snapshot, also without changes.
+    """
+    picked = _pick_movers(mover_long(weekly), target)
+    value = delta = F.lit(None).cast("string")
+    for metric, _ in MOVER_METRICS:
+        texts = labels.figure_texts(metric, "value", "diff", "pct_change")
+        value, delta = (F.when(F.col("metric") == metric, text).otherwise(other)
+                        for text, other in zip(texts, (value, delta)))
+    header = F.element_at(F.create_map(*[F.lit(x) for pair in CARD_HEADERS.items() for x in pair]), F.col("kind"))
+    return picked.select("date", "metric", F.col("kind").alias("role"), labels.week_label("date").alias("week_label"),
+                         header.alias("header"), "name", value.alias("value_text"), delta.alias("delta_text"))
+
+
+CHART_FEATURES = ("followers_count", "followers_diff", "engagementrate", "engagementrate_pct_change",
+                  "media_count", "media_diff")
+
+
+def comparison_charts(weekly: DataFrame, report_date) -> DataFrame:
+    """Chart data of report Monday ``R`` and ``R - 7 days``: each feature's accounts, smallest first.
+
+    Positions count from 1 within a feature and date; NULL values come last and ties go by name.
+    """
+    r = as_date(report_date)
+    days = weekly.where(F.col("date").isin(date_lit(r), date_lit(r - datetime.timedelta(days=7))))
+    values = days.select("date", "name", *[F.col(c).cast("double").alias(c) for c in CHART_FEATURES])
+    long = values.unpivot(["date", "name"], list(CHART_FEATURES), "feature", "value")
+    numbered = number_rows(long, [F.col("value").asc_nulls_last(), F.col("name").asc()], by=["feature", "date"])
+    return numbered.select("feature", "date", "name", "position", "value")
+
+
 def week_over_week(enriched: DataFrame, report_date, accounts: list[str]) -> DataFrame:
     """Chosen accounts on report Monday ``R`` and on ``R - 7 days``, side by side."""
     r = as_date(report_date)

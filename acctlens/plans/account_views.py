@@ -109,6 +109,12 @@ def kpi_labels(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFra
     return labels.kpi_texts(account_card(spark, folder, periods=periods))
 
 
+def status_card_texts(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:
+    """All seven figures of every status card as texts with units, each with its change."""
+    summary = metrics.change_summary(inputs.snapshots(spark, folder), periods=(periods,))
+    return labels.card_texts(accounts.latest_snapshot(summary, inputs.latest_date(spark, folder)))
+
+
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-day leaderboard ordered by follower rank."""
     snaps = inputs.snapshots(spark, folder)

@@ -21,6 +21,13 @@ def daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
                                inputs.table(spark, folder, "media_fetches"))
 
 
+def landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored snapshots against those built from landed fetches, per shared day and counter."""
+    landed = daily_rollup(spark, folder)
+    first = inputs.table(spark, folder, "account_snapshots").select(F.min("date")).scalar()
+    return snap_ops.reconcile(inputs.snapshots(spark, folder).where(F.col("date") >= first), landed)
+
+
 def latest_media_merge(spark: SparkSession, folder: str, *, table: str | None = None) -> DataFrame:
     """Upsert the newest landed post fetches into the stored post table and return it.
 

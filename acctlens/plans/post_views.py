@@ -50,6 +50,11 @@ def media_display(spark: SparkSession, folder: str) -> DataFrame:
     return post_ops.media_display(inputs.posts(spark, folder))
 
 
+def post_browser(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post with its display fields and its place by newest, most liked and most commented."""
+    return post_ops.post_browser(inputs.posts(spark, folder))
+
+
 def posts_in_week(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE) -> DataFrame:
     """Posts of one report week with engagement."""
     week = post_ops.posts_in_week(inputs.posts(spark, folder, week=report_date), report_date)

@@ -463,6 +463,76 @@ SELECT metric, 'target' AS role, name, value, diff, pct_change FROM day WHERE na
 UNION ALL SELECT metric, 'best', name, value, diff, pct_change FROM b WHERE rb = 1
 UNION ALL SELECT metric, 'worst', name, value, diff, pct_change FROM b WHERE rw = 1""")
 
+
+
+def _two_decimals(c: str) -> str:
+    return (f"CASE WHEN {c} < 0 THEN '-' ELSE '' END || "
+            f"printf('%.2f', round(CAST(CAST(abs({c}) AS VARCHAR) AS DECIMAL(38, 12)), 2))")
+
+
+def _whole(c: str) -> str:
+    return f"CAST(CAST({c} AS BIGINT) AS VARCHAR)"
+
+
+_FIGURE_TEXTS = f"""
+CASE WHEN metric = 'rank' THEN {_whole('value')} || '위'
+     WHEN metric = 'engagementrate' THEN {_two_decimals('value')} || '%'
+     WHEN metric IN ('followers', 'follows') THEN {_whole('value')} || '명'
+     ELSE {_whole('value')} || '개' END AS value_text,
+CASE WHEN metric = 'rank' THEN {_whole('diff')} || '위'
+     WHEN metric = 'engagementrate' THEN {_two_decimals('diff')} || 'pp(' || {_two_decimals('pct_change')} || '%)'
+     ELSE {_whole('diff')} || CASE WHEN metric IN ('followers', 'follows') THEN '명(' ELSE '개(' END
+          || {_two_decimals('pct_change')} || '%)' END AS delta_text"""
+
+STATUS_CARD_TEXTS = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + ",\nfigures AS (" + " UNION ALL ".join(
+    f"SELECT name, date, '{_stem(m)}' AS metric, CAST({m} AS DOUBLE) AS value, CAST({_stem(m)}_diff AS DOUBLE) AS diff, "
+    f"{_stem(m)}_pct_change AS pct_change FROM changes" for m in (*_COUNTERS, "rank", "engagementrate"))
+    + ")\nSELECT name, metric, " + _FIGURE_TEXTS + " FROM figures WHERE date = (SELECT max(date) FROM snaps)")
+
+WEEKLY_REPORT_CARDS = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7) + "," + _MOVERS_LONG + """,
+q AS (SELECT * FROM long WHERE pct_change IS NOT NULL),
+b AS (SELECT *, row_number() OVER (PARTITION BY date, metric ORDER BY pct_change DESC, name) AS rb,
+             row_number() OVER (PARTITION BY date, metric ORDER BY pct_change ASC, name) AS rw FROM q),
+cards AS (
+  SELECT date, metric, 'target' AS role, '본 계정' AS header, name, value, diff, pct_change
+  FROM long WHERE name = 'vinoteca.daily'
+  UNION ALL SELECT date, metric, 'best', 'Weekly Best', name, value, diff, pct_change FROM b WHERE rb = 1
+  UNION ALL SELECT date, metric, 'worst', 'Weekly Worst', name, value, diff, pct_change FROM b WHERE rw = 1),
+weeks AS (""" + WEEK_OF_MONTH + ")\nSELECT date, metric, role, week_label, header, name, " + _FIGURE_TEXTS
+    + " FROM cards JOIN weeks USING (date)")
+
+REPORT_COMPARISON_CHARTS = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(7) + ",\nvals AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, date, name, CAST({c} AS DOUBLE) AS value FROM changes"
+    for c in ("followers_count", "followers_diff", "engagementrate", "engagementrate_pct_change", "media_count",
+              "media_diff")) + """)
+SELECT feature, date, name, CAST(row_number() OVER (
+         PARTITION BY feature, date ORDER BY value ASC NULLS LAST, name) AS BIGINT) AS position, value
+FROM vals WHERE date IN (DATE '2024-06-24', DATE '2024-06-17')""")
+
+POST_BROWSER = """
+WITH """ + _POSTS + """
+SELECT permalink, name, count(*) OVER (PARTITION BY name) AS n_posts,
+       row_number() OVER (PARTITION BY name ORDER BY date DESC, "timestamp" DESC, permalink) AS newest_position,
+       row_number() OVER (PARTITION BY name ORDER BY like_count DESC NULLS LAST, permalink) AS liked_position,
+       row_number() OVER (PARTITION BY name ORDER BY comments_count DESC NULLS LAST, permalink) AS commented_position,
+       strftime("timestamp", '%Y년 %m월 %d일') AS upload_label,
+       coalesce(media_url, 'about:blank#no-image') AS display_url,
+       CASE WHEN media_type = 'VIDEO' THEN 'video' ELSE 'image' END AS display_kind,
+       like_count, comments_count, caption
+FROM posts"""
+
+LANDING_RECONCILIATION = "WITH " + _SNAPSHOTS + ",\n" + _ROLLUP + ",\nboth_sides AS (" + " UNION ALL ".join(f"""
+  SELECT coalesce(s.date, r.date) AS date, '{c}' AS counter, s.name AS sn, r.name AS rn, s.{c} AS a, r.{c} AS b
+  FROM snaps s FULL JOIN rollup_ r ON r.name = s.name AND r.date = s.date""" for c in _COUNTERS) + """)
+SELECT date, counter, count(*) FILTER (rn IS NULL) AS n_only_stored, count(*) FILTER (sn IS NULL) AS n_only_landed,
+       count(*) FILTER (sn IS NOT NULL AND rn IS NOT NULL) AS n_both,
+       count(*) FILTER (sn IS NOT NULL AND rn IS NOT NULL AND a IS NOT DISTINCT FROM b) AS n_equal,
+       count(*) FILTER (sn IS NOT NULL AND rn IS NOT NULL AND (a IS NULL) <> (b IS NULL)) AS n_one_null,
+       count(*) FILTER (a <> b) AS n_differ,
+       CAST(sum(a) FILTER (b IS NOT NULL) AS BIGINT) AS stored_sum,
+       CAST(sum(b) FILTER (a IS NOT NULL) AS BIGINT) AS landed_sum, max(abs(a - b)) AS max_abs_diff
+FROM both_sides GROUP BY date, counter HAVING count(sn) > 0 AND count(rn) > 0"""
+
 WEEK_OVER_WEEK = "WITH " + _SNAPSHOTS + """
 SELECT name, date, rank, followers_count, media_count, engagementrate FROM enriched
 WHERE date IN (DATE '2024-06-24', DATE '2024-06-17')
@@ -736,4 +806,9 @@ QUERIES: dict[str, str] = {
     "weekly_summary": WEEKDAY_SAMPLE,
     "weekly_media": WEEKLY_MEDIA_REFRESH,
     "snapshot_gaps": SNAPSHOT_GAPS,
+    "status_card_texts": STATUS_CARD_TEXTS,
+    "weekly_report_cards": WEEKLY_REPORT_CARDS,
+    "report_comparison_charts": REPORT_COMPARISON_CHARTS,
+    "post_browser": POST_BROWSER,
+    "landing_reconciliation": LANDING_RECONCILIATION,
 }

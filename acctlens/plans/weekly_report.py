@@ -57,6 +57,16 @@ def weekly_spotlight(spark: SparkSession, folder: str, *, report_date: str = REP
     return weekly.weekly_spotlight(weekday_sample(spark, folder), report_date, target)
 
 
+def weekly_report_cards(spark: SparkSession, folder: str, *, target: str = TARGET) -> DataFrame:
+    """The printed spotlight cards of every report Monday."""
+    return weekly.report_cards(weekday_sample(spark, folder), target)
+
+
+def report_comparison_charts(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE) -> DataFrame:
+    """Levels and changes of all accounts on a report Monday and the one before, for six charts."""
+    return weekly.comparison_charts(weekday_sample(spark, folder), report_date)
+
+
 def week_over_week(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE,
                    names: Sequence[str] = COMPARED) -> DataFrame:
     """Chosen accounts on a report Monday and seven days earlier."""
