@@ -2,14 +2,20 @@
 
 Unit vectors whose cosine reaches the threshold lie within a distance ``epsilon``.  Vectors
 are sorted by the cells of a grid of that width over their leading principal dimensions, and
-cut into sequences of at most ``BLOCK``.  Two sequences are compared only if some of their
-cells touch.  A comparison halves both sequences again and again and skips halves whose
-bounding boxes lie further apart than ``epsilon``; what remains is compared in double
-precision.  Distances within principal dimensions never exceed true ones, so no link is lost.
+cut into sequences of ``BLOCK``.  Two sequences are compared only if some of their cells
+touch.  A comparison halves both sequences again and again and skips halves whose bounding
+boxes lie further apart than ``epsilon``.
+
+What remains is first compared in brief: by the leading dimensions and the length of the
+rest.  The product of two such briefs is never below the cosine, so only pairs whose briefs
+reach the threshold need the whole vectors, in double precision.  No link is lost.
 
 The principal dimensions are fitted to at most ``FITTED`` vectors, a bound that affects speed
 only.  Vectors that are equal are compared once.  Vectors that are null, zero, or hold nulls
 or numbers that are not finite link with nothing, as do those of an unusual length.
+
+A task holds two sequences.  Each vector is sent once for every sequence that its own one
+touches, so vectors without leading dimensions cost the square of their number, over ``BLOCK``.
 """
 
 from __future__ import annotations
@@ -19,17 +25,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlens.llm.blocks import roots
 from acctlens.llm.components import components
+from acctlens.operators.ordering import number_rows
 
-BLOCK = 2048
-LEAF = 256
-LEADING = 4
+BLOCK = 16_384
+LEAF = 512
+#: Principal dimensions of a brief, and those of them that the grid sorts by.
+LEADING, SORTED = 16, 4
 FITTED = 20_000
+#: More than the error of a product of two briefs in single precision.
+SLACK = 1e-4
 
 
 def principal(sample: np.ndarray, leading: int = LEADING) -> np.ndarray:
@@ -45,20 +53,63 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _compare(unit: np.ndarray, spot: np.ndarray, linked: np.ndarray, a: slice, b: slice,
-             threshold: float, epsilon: float) -> None:
-    """Fill ``linked`` for two sequence intervals, skipping what is provably distant."""
-    low = np.maximum(spot[a].min(axis=0), spot[b].min(axis=0))
-    high = np.minimum(spot[a].max(axis=0), spot[b].max(axis=0))
-    if (np.maximum(low - high, 0) ** 2).sum() > epsilon ** 2:
-        return
-    wide = max(a.stop - a.start, b.stop - b.start)
-    if wide <= LEAF:
-        linked[a, b] = unit[a] @ unit[b].T >= threshold
-        return
-    for x in _halves(a) if a.stop - a.start > LEAF else [a]:
-        for y in _halves(b) if b.stop - b.start > LEAF else [b]:
-            _compare(unit, spot, linked, x, y, threshold, epsilon)
+class _Comparison:
+    """Counts of links and the groups they form, over the vectors of one or two sequences."""
+
+    def __init__(self, unit: np.ndarray, axes: np.ndarray, copies: np.ndarray, threshold: float, epsilon: float):
+        self.unit, self.copies, self.threshold, self.epsilon = unit, copies, threshold, epsilon
+        spot = unit @ axes
+        rest = np.sqrt(np.maximum(1 - (spot * spot).sum(axis=1), 0))
+        self.brief = np.column_stack([spot, rest]).astype(np.float32)
+        self.links = np.zeros(len(unit), dtype=np.int64)
+        self.root = np.arange(len(unit))
+
+    def compare(self, a: slice, b: slice) -> None:
+        """Link two sequence intervals that are the same or apart, skipping what is provably distant."""
+        x, y = self.brief[a, :-1], self.brief[b, :-1]
+        gap = np.maximum(x.min(axis=0), y.min(axis=0)) - np.minimum(x.max(axis=0), y.max(axis=0))
+        if (np.maximum(gap, 0) ** 2).sum() > self.epsilon ** 2 + SLACK:
+            return
+        if max(a.stop - a.start, b.stop - b.start) <= LEAF:
+            self._link(a, b)
+        elif a == b:
+            low, high = _halves(a)
+            self.compare(low, low)
+            self.compare(low, high)
+            self.compare(high, high)
+        else:
+            for one in _halves(a) if a.stop - a.start > LEAF else [a]:
+                for other in _halves(b) if b.stop - b.start > LEAF else [b]:
+                    self.compare(one, other)
+
+    def _link(self, a: slice, b: slice) -> None:
+        maybe = self.brief[a] @ self.brief[b].T >= self.threshold - SLACK
+        if a == b:
+            np.fill_diagonal(maybe, False)
+            maybe |= maybe.T
+        rows, columns = np.flatnonzero(maybe.any(axis=1)), np.flatnonzero(maybe.any(axis=0))
+        if not len(rows):
+            return
+        rows, columns = rows + a.start, columns + b.start
+        linked = self.unit[rows] @ self.unit[columns].T >= self.threshold
+        if a == b:
+            np.fill_diagonal(linked, False)     # rows and columns are the same vectors
+        else:
+            self.links[columns] += self.copies[rows] @ linked
+        self.links[rows] += linked @ self.copies[columns]
+        x, y = np.nonzero(linked)
+        self._join(rows[x], columns[y])
+
+    def _join(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Give linked vectors, and all that share a root with them, one root."""
+        while True:
+            one, other = self.root[x], self.root[y]
+            apart = one != other
+            if not apart.any():
+                return
+            to = np.arange(len(self.root))
+            np.minimum.at(to, np.maximum(one, other)[apart], np.minimum(one, other)[apart])
+            self.root = to[self.root]
 
 
 def _halves(s: slice) -> list[slice]:
@@ -87,25 +138,19 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
     axes = principal(_units(sample))
-    cells = [f"c{i}" for i in range(axes.shape[1])]
+    cells = [f"c{i}" for i in range(min(SORTED, axes.shape[1]))]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell = np.floor(_units(batch.column("embedding")) @ axes / epsilon).astype(np.int32)
+            cell = np.floor(_units(batch.column("embedding")) @ axes[:, :len(cells)] / epsilon).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, cell.T)], [*batch.schema.names, *cells])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, task = 0, TaskContext.get().partitionId()
-        for batch in batches:
-            block = (done + np.arange(len(batch))) // BLOCK + (task << 32)
-            done += len(batch)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block)], [*batch.schema.names, "block"])
-
     real = vectors.schema["embedding"].dataType.simpleString()
     columns = f"node long, copies long, embedding {real}, " + ", ".join(f"{c} int" for c in cells)
     placed = distinct.select(F.col("node").cast("long").alias("node"), "copies", "embedding").mapInArrow(place, columns)
-    blocks = (placed.repartitionByRange(*cells).sortWithinPartitions(*cells)
-              .mapInArrow(cut, f"{columns}, block long").checkpoint())
+    # The node parts a crowded cell between tasks.
+    blocks = number_rows(placed, [F.col(c) for c in (*cells, "node")]).withColumn(
+        "block", F.floor((F.col("position") - 1) / BLOCK))
 
     # Blocks meet if they hold cells that touch in the first two dimensions.
     grid = cells[:2]
@@ -117,25 +162,18 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     pairs = held.join(near, grid).where("block <= other").select("block", "other").distinct()
     sides = pairs.select("block", "other", F.explode(F.array_distinct(F.array("block", "other"))).alias("_side"))
     members = blocks.join(sides.withColumnRenamed("block", "first"), F.col("block") == F.col("_side")).select(
-        "first", "other", "block", "node", "copies", "embedding", *cells)
+        "first", "other", "block", "position", "node", "copies", "embedding")
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("block", "ascending"), *[(c, "ascending") for c in cells]]).combine_chunks()
-        unit = _units(table["embedding"].combine_chunks())
-        spot = unit @ axes
-        copies, node = table["copies"].to_numpy(), table["node"].to_numpy()
-        linked = np.zeros((len(unit), len(unit)), dtype=bool)
-        split = int(np.searchsorted(table["block"].to_numpy(), table["block"][0].as_py(), side="right"))
-        one = slice(0, split)
-        if split == len(unit):
-            _compare(unit, spot, linked, one, one, threshold, epsilon)
-            np.fill_diagonal(linked, False)
-        else:
-            _compare(unit, spot, linked, one, slice(split, len(unit)), threshold, epsilon)
-        linked |= linked.T
-        some = np.flatnonzero(linked.any(axis=1))
-        linked = linked[np.ix_(some, some)]
-        return pa.table({"node": node[some], "links": linked @ copies[some], "root": node[some[roots(linked)]]})
+        table = table.select(["block", "position", "node", "copies", "embedding"]).sort_by("position").combine_chunks()
+        both = _Comparison(_units(table["embedding"].combine_chunks()), axes, table["copies"].to_numpy(),
+                           threshold, epsilon)
+        block = table["block"].to_numpy()
+        split = int(np.searchsorted(block, block[0], side="right"))
+        one, other = slice(0, split), slice(split, len(block))
+        both.compare(one, other if split < len(block) else one)
+        some, node = np.flatnonzero(both.links), table["node"].to_numpy()
+        return pa.table({"node": node[some], "links": both.links[some], "root": node[both.root[some]]})
 
     found = members.groupBy("first", "other").applyInArrow(compare, "node long, links long, root long").checkpoint()
     reached = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

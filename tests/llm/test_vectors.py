@@ -25,7 +25,7 @@ def test_components(spark):
 
 
 def test_links_are_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_vectors, "LEAF", 16)
+    monkeypatch.setattr(near_vectors, "BLOCK", 64)
     g = np.random.default_rng(4)
     centre = g.normal(size=(12, 8))
     rows = [(centre[i % 12] + g.normal(size=8) * 0.12).astype(np.float32).tolist() for i in range(300)]
@@ -43,3 +43,18 @@ def test_links_are_those_of_all_pairs(spark, monkeypatch):
         n, c = (linked[i].sum(), least[i]) if i < len(rows) else (0, i)
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (n, c, c == i)
     assert near_vectors.link_vectors(frame.where("false")).count() == 0
+
+
+def test_halving_loses_no_link(monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAF", 8)
+    g = np.random.default_rng(6)
+    unit = np.repeat(g.normal(size=(30, 24)), 10, axis=0) + g.normal(size=(300, 24)) * 0.2
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    unit = unit[np.argsort(unit @ near_vectors.principal(unit, 1)[:, 0])]
+    copies, linked = g.integers(1, 4, size=300), unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    got = near_vectors._Comparison(unit, near_vectors.principal(unit), copies, 0.95, 0.1 ** 0.5)
+    for a, b in ((slice(0, 130), slice(0, 130)), (slice(0, 130), slice(130, 300)), (slice(130, 300), slice(130, 300))):
+        got.compare(a, b)
+    assert linked.any() and (got.links == linked @ copies).all()
+    assert got.root.tolist() == _least(300, zip(*np.nonzero(linked)))
