@@ -8,6 +8,7 @@ infinite value.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def pct_change(current: ColumnOrName, earlier: ColumnOrName) -> Column:
     return (F.try_divide(col(current), col(earlier)) - F.lit(1)) * F.lit(100)
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of some columns of a row; nulls count, so a value that trades places with one changes it."""
+    return F.xxhash64(*[c for name in columns for c in (F.col(name), F.col(name).isNull())])
+
+
 def report_monday(ts: ColumnOrName) -> Column:
     """Report Monday ``R`` of an upload time: the week is ``[R - 7 days, R)``.
 

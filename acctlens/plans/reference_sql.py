@@ -720,6 +720,60 @@ SELECT group_name, count(*) AS n_accounts, count(*) FILTER (WHERE f < 1000) AS n
        avg(r) FILTER (WHERE f BETWEEN 10000 AND 99999) AS rate_l, avg(r) FILTER (WHERE f >= 100000) AS rate_xl
 FROM t GROUP BY group_name"""
 
+_CURRENT_NAMES = """
+current_names AS (
+  SELECT id, name AS current_name FROM (
+    SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY date DESC, loaded_at DESC, name DESC) AS _r
+    FROM daily_summary) WHERE _r = 1)"""
+
+ACCOUNT_RENAME_REPAIR = "WITH " + _CURRENT_NAMES + """
+SELECT id, date, current_name AS name, name AS stored_name, follows_count, followers_count, media_count,
+       like_count, comments_count, profile_picture_url, biography, website
+FROM (SELECT *, row_number() OVER (PARTITION BY id, date ORDER BY loaded_at DESC, name DESC) AS _r
+      FROM daily_summary) JOIN current_names USING (id)
+WHERE _r = 1"""
+
+# Posts, written beside the snapshots by the same job.
+RENAMED_POSTS = "WITH " + _CURRENT_NAMES + """,
+owners AS (SELECT name, min(id) AS id FROM daily_summary GROUP BY name HAVING count(DISTINCT id) = 1)
+SELECT p.* REPLACE (coalesce(c.current_name, p.name) AS name)
+FROM latest_media p LEFT JOIN owners o ON o.name = p.name LEFT JOIN current_names c ON c.id = o.id"""
+
+
+def _weekly_media(posts: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT CAST(date_trunc('week', CAST("timestamp" AS DATE)) AS DATE) + 7 AS report_date,
+         permalink, name, "timestamp", date, like_count, comments_count,
+         like_count + comments_count AS engagement, media_type, media_url, caption
+  FROM ({posts}))
+WHERE report_date BETWEEN DATE '2022-10-03' AND DATE '2024-07-15'"""
+
+
+WEEKLY_MEDIA_STREAM = _weekly_media(LATEST_MEDIA_MERGE)
+
+
+def _table_changes(name: str, keys: str, before: str, after: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, (SELECT count(*) FROM ({before})) AS n_before,
+       (SELECT count(*) FROM ({after})) AS n_after,
+       (SELECT count(*) FROM (SELECT {keys} FROM ({after}) EXCEPT SELECT {keys} FROM ({before}))) AS n_inserted,
+       (SELECT count(*) FROM (SELECT * FROM ({after}) EXCEPT SELECT * FROM ({before})))
+       - (SELECT count(*) FROM (SELECT {keys} FROM ({after}) EXCEPT SELECT {keys} FROM ({before}))) AS n_changed"""
+
+
+_DAILY_BEFORE = f"WITH {_SNAPSHOTS} SELECT {_DAILY_COLS} FROM snaps"
+_POSTS_BEFORE = f"WITH {_POSTS} SELECT {_POST_COLS} FROM posts"
+
+DAILY_RUN = (
+    f"WITH refreshed AS MATERIALIZED (SELECT *, 0 AS loaded_at FROM ({INCREMENTAL_REFRESH}))"
+    + "\nUNION ALL".join([
+        _table_changes("daily_summary", "name, date", _DAILY_BEFORE, f"SELECT {_DAILY_COLS} FROM refreshed"),
+        _table_changes("latest_media", "permalink", _POSTS_BEFORE, LATEST_MEDIA_MERGE),
+        _table_changes("weekly_summary", "name, date", WEEKDAY_SAMPLE,
+                       WEEKDAY_SAMPLE.replace("daily_summary", "refreshed")),
+        _table_changes("weekly_media", "permalink", _weekly_media(_POSTS_BEFORE), WEEKLY_MEDIA_STREAM)]))
+
 QUERIES: dict[str, str] = {
     "hashtag_performance": HASHTAG_PERFORMANCE,
     "leaderboard_pivot": LEADERBOARD_PIVOT,
@@ -811,4 +865,7 @@ QUERIES: dict[str, str] = {
     "report_comparison_charts": REPORT_COMPARISON_CHARTS,
     "post_browser": POST_BROWSER,
     "landing_reconciliation": LANDING_RECONCILIATION,
+    "account_rename_repair": ACCOUNT_RENAME_REPAIR,
+    "weekly_media_stream": WEEKLY_MEDIA_STREAM,
+    "daily_run": DAILY_RUN,
 }

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from acctlens import workspace
 from acctlens.functions import labels
-from acctlens.functions.exprs import as_date, date_lit
+from acctlens.functions.exprs import as_date, date_lit, row_hash
 from acctlens.operators import metrics, posts as post_ops, weekly
 from acctlens.operators.metrics import WEEKLY_COLUMNS
 from acctlens.operators.ordering import number_rows
+from acctlens.operators.posts import WEEKLY_MEDIA_COLUMNS
 from acctlens.plans import inputs
 from acctlens.sources.csv_io import write_csv
 from acctlens.sources.stored import overwrite_partitions, read_stored
@@ -30,8 +31,6 @@ TARGET = "vinoteca.daily"
 AS_OF = "2024-07-01T12:00:00+09:00"
 COMPARED = ("vinoteca.daily", "grape_and_glass", "cellar_notes_kr")
 
-WEEKLY_MEDIA_COLUMNS = ("report_date", "permalink", "name", "timestamp", "date", "like_count",
-                        "comments_count", "engagement", "media_type", "media_url", "caption")
 MEDIA_EXPORT_COLUMNS = ("name", "permalink", "media_type", "like_count", "comments_count",
                         "engagement", "timestamp", "caption")
 
@@ -134,7 +133,7 @@ def _due_weeks(rows: DataFrame, stored: DataFrame | None, col: str) -> list[date
     one entry per report week, so it is small however large the tables grow.
     """
     def digest(df: DataFrame) -> DataFrame:
-        row = F.xxhash64(*[F.col(c) for c in rows.columns]).cast("decimal(38,0)")
+        row = row_hash(rows.columns).cast("decimal(38,0)")
         return df.groupBy(F.col(col).alias("week")).agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("h"))
 
     now = digest(rows)

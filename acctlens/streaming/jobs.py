@@ -1,4 +1,4 @@
-"""Streaming jobs: account-fetch dedup, post-fetch freshness and the incremental refresh."""
+"""Streaming jobs: account-fetch dedup, post-fetch freshness, the incremental refresh and weekly posts."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from acctlens import schemas, workspace
-from acctlens.functions.exprs import is_monday
+from acctlens.functions.exprs import date_lit, is_monday, report_monday
 from acctlens.operators import ingest, metrics
+from acctlens.operators.posts import WEEKLY_MEDIA_COLUMNS, post_engagement, resolve_posts
 from acctlens.operators.snapshots import resolve_snapshots
-from acctlens.sources.stored import drop_folder, is_complete, overwrite_partitions, read_stored, upsert
+from acctlens.sources.stored import (drop_folder, is_complete, keep_first, overwrite_partitions, read_stored,
+                                     upsert)
 from acctlens.sources.tables import scan_table
 from acctlens.streaming.landing import landing_stream
 
@@ -143,6 +145,15 @@ def seed_daily_table(spark: SparkSession, folder: str, table: str) -> None:
     stored.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(table)
 
 
+def seed_account_tables(spark: SparkSession, folder: str, base: str) -> None:
+    """Write the daily, change-state and weekly tables of ``incremental_refresh`` that are not complete yet."""
+    daily, state, weeks = (f"{base}/{t}" for t in ("daily_summary", "change_state", "weekly_summary"))
+    if not is_complete(spark, daily):
+        seed_daily_table(spark, folder, daily)
+    if not (is_complete(spark, state) and is_complete(spark, weeks)):
+        _refresh_weekly(spark, daily, state, weeks, None, f"{base}/_stage/seed")
+
+
 def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None = None,
                         files_per_batch: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Fold landed account and post fetches into the daily table, read as streams.
@@ -212,15 +223,71 @@ def _refresh_weekly(spark: SparkSession, daily: str, state_table: str, weekly_ta
                     since, stage: str) -> None:
     """Recompute changes from ``since`` on and replace those days' state and Mondays' weekly rows.
 
-    Without a stored state (first run) the whole history is computed and
-    both tables are written in full.  The new rows are staged first, so the
+    Unless both tables are complete (first run, or one that was cut short), the
+    whole history is computed and both are written in full.  The new rows are staged first, so the
     state partitions being replaced are never read by the job replacing
     them.
     """
     snaps = spark.read.schema(DAILY_SCHEMA).parquet(daily)
-    state = read_stored(spark, state_table, None) if is_complete(spark, state_table) else None
+    complete = is_complete(spark, state_table) and is_complete(spark, weekly_table)
+    state = read_stored(spark, state_table, None) if complete else None
     rows = metrics.changes_since(snaps, state, since if state is not None else None)
     rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     overwrite_partitions(staged.select(*metrics.STATE_COLUMNS), state_table, "date")
     overwrite_partitions(staged.where(is_monday("date")).select(*metrics.WEEKLY_COLUMNS), weekly_table, "date")
+
+
+WEEKLY_POSTS = T.StructType(schemas.LATEST_MEDIA.fields + [
+    schemas.MEDIA_FETCHES["fetched_at"], T.StructField("report_date", T.DateType())])
+FIRST_REPORT, LAST_REPORT = "2022-10-03", "2024-07-15"
+
+
+def seed_weekly_posts(spark: SparkSession, folder: str, table: str) -> None:
+    """Write the stored posts as a table partitioned by report week, unless it is complete already."""
+    if is_complete(spark, table):
+        return
+    stored = resolve_posts(scan_table(spark, folder, "latest_media"))
+    (stored.withColumn("fetched_at", F.lit(None).cast("timestamp"))
+     .withColumn("report_date", report_monday("timestamp")).select(*WEEKLY_POSTS.fieldNames())
+     .hint("rebalance", "report_date").write.mode("overwrite").partitionBy("report_date").parquet(table))
+
+
+def weekly_posts(spark: SparkSession, table: str, *, last_report: str = LAST_REPORT) -> DataFrame:
+    """The posts of all report weeks up to ``last_report``; other weeks' partitions are not read."""
+    weeks = F.col("report_date").between(date_lit(FIRST_REPORT), date_lit(last_report))
+    return post_engagement(spark.read.schema(WEEKLY_POSTS).parquet(table).where(weeks)).select(*WEEKLY_MEDIA_COLUMNS)
+
+
+def weekly_media_stream(spark: SparkSession, folder: str, *, base: str | None = None,
+                        last_report: str = LAST_REPORT, files_per_batch: int | None = None,
+                        file_pattern: str | None = None) -> DataFrame:
+    """Keep the weekly post table current from the stream of landed post fetches, and return it.
+
+    A post's fetch of the latest date, then time, stands; a landed fetch also
+    replaces the stored post of its own date.  Only weeks that gain, change or
+    lose a post are rewritten.  Posts of weeks still to be reported are kept in
+    the table and returned once ``last_report`` reaches them.
+
+    ``base`` holds the table and the stream checkpoint, as in
+    ``incremental_refresh``.
+    """
+    base = base or workspace.run_dir(spark, "weekly-media-stream")
+    table = f"{base}/posts"
+    seed_weekly_posts(spark, folder, table)
+    newest = [F.col("date").desc(), F.col("fetched_at").desc_nulls_last()]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        landed = keep_first(batch.withColumn("report_date", report_monday("timestamp"))
+                            .select(*WEEKLY_POSTS.fieldNames()), ["permalink"], newest)
+        known = spark.read.schema(WEEKLY_POSTS).parquet(table).select(
+            "permalink", F.col("date").alias("_date"), F.col("fetched_at").alias("_at"))
+        newer = (F.col("_date").isNull() | (F.col("date") > F.col("_date"))
+                 | ((F.col("date") == F.col("_date")) & (F.col("_at").isNull() | (F.col("fetched_at") > F.col("_at")))))
+        changed = landed.join(known, "permalink", "left").where(newer).drop("_date", "_at")
+        upsert(spark, changed, table, keys=["permalink"], partition_col="report_date", prefer=newest,
+               stage=f"{_stage(base, batch_id)}/posts", schema=WEEKLY_POSTS, keys_may_move=True)
+
+    _run(landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch,
+                        file_pattern=_pattern(file_pattern, "media_fetches")), merge, base)
+    return weekly_posts(spark, table, last_report=last_report)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from acctlens.operators import weekly
-from acctlens.plans import maintenance, weekly_report
+from acctlens.plans import daily_run, maintenance, reference_sql, weekly_report
 from acctlens.sources.tables import scan_table
 from acctlens.streaming import jobs
 from tests import compare
@@ -152,3 +152,33 @@ def test_restated_snapshots_and_posts_reach_the_stored_weeks(spark, sf001, tmp_p
         log = spark.read.parquet(f"{table}_log").count()
         job(spark, after, table=table)
         assert spark.read.parquet(f"{table}_log").count() == log
+
+
+def test_weekly_posts_do_not_depend_on_the_split_or_on_replays(spark, sf001, tmp_path):
+    whole = _rows(jobs.weekly_media_stream(spark, sf001, base=str(tmp_path / "one")))
+    land, base = str(tmp_path / "land"), tmp_path / "split"
+    _split_landing(spark, sf001, land)
+    assert _rows(jobs.weekly_media_stream(spark, land, base=str(base), files_per_batch=1, file_pattern=PATTERN)) == whole
+    files = set(glob.glob(f"{base}/posts/report_date=*/*.parquet"))
+    shutil.move(base / "checkpoint", base / "forgotten")     # every fetch is read again
+    shutil.move(base / "_stage", base / "forgotten-stage")
+    assert _rows(jobs.weekly_media_stream(spark, land, base=str(base), files_per_batch=1, file_pattern=PATTERN)) == whole
+    assert set(glob.glob(f"{base}/posts/report_date=*/*.parquet")) == files
+
+
+def test_a_second_daily_run_changes_nothing(spark, sf001, tmp_path):
+    base = str(tmp_path / "run")
+    first = {r.table_name: r for r in daily_run.daily_run(spark, sf001, base=base).collect()}
+    second = {r.table_name: r for r in daily_run.daily_run(spark, sf001, base=base).collect()}
+    assert len(second) == 4 and any(r.n_inserted for r in first.values())
+    for name, row in second.items():
+        assert (row.n_before, row.n_after, row.n_inserted, row.n_changed) == (
+            first[name].n_after, first[name].n_after, 0, 0)
+
+
+def test_posts_of_renamed_accounts_carry_the_current_name(spark, data_dir, tmp_path):
+    for tables in ("sf0.01", "odd"):
+        folder, out = os.path.join(data_dir, tables), str(tmp_path / tables)
+        maintenance.account_rename_repair(spark, folder, out=out)
+        posts = spark.read.parquet(f"{out}/latest_media")
+        assert compare.diff(posts, compare.duck(folder), reference_sql.RENAMED_POSTS) is None
