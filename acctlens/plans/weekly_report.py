@@ -91,10 +91,13 @@ def late_row_impact(spark: SparkSession, folder: str) -> DataFrame:
                                   inputs.table(spark, folder, "report_log"))
 
 
-def summary_export_rows(spark: SparkSession, folder: str, report_date: str) -> DataFrame:
-    day = report_date_slice(spark, folder, report_date=report_date)
+def _export_summary(day: DataFrame, path: str) -> DataFrame:
+    """Write one Monday's weekly rows as a single CSV in rank order; return them with their position."""
     numbered = number_rows(day, [F.col("rank").asc_nulls_last(), F.col("name").asc()])
-    return numbered.select("position", *WEEKLY_COLUMNS)
+    rows = numbered.select("position", *WEEKLY_COLUMNS)
+    write_csv(rows.orderBy("position").select(*WEEKLY_COLUMNS), path,
+              headers=labels.localized(WEEKLY_COLUMNS), single_file=True)
+    return rows
 
 
 def weekly_summary_export(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE,
@@ -104,26 +107,23 @@ def weekly_summary_export(spark: SparkSession, folder: str, *, report_date: str
     The file holds the 29 weekly columns in position order (no index column);
     the returned rows carry the position too.
     """
-    rows = summary_export_rows(spark, folder, report_date)
     path = out or f"{workspace.run_dir(spark, 'weekly-summary-csv')}/weekly_summary_{report_date}"
-    write_csv(rows.orderBy("position").select(*WEEKLY_COLUMNS), path,
-              headers=labels.localized(WEEKLY_COLUMNS), single_file=True)
-    return rows
+    return _export_summary(report_date_slice(spark, folder, report_date=report_date), path)
 
 
-def media_export_rows(spark: SparkSession, folder: str, report_date: str) -> DataFrame:
-    week = post_ops.posts_in_week(inputs.posts(spark, folder, week=report_date), report_date)
-    return week.select(*MEDIA_EXPORT_COLUMNS)
+def _export_media(week: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    rows = week.select(*MEDIA_EXPORT_COLUMNS)
+    write_csv(rows.orderBy("permalink"), path, headers=labels.localized(MEDIA_EXPORT_COLUMNS),
+              single_file=single_file)
+    return rows
 
 
 def weekly_media_export(spark: SparkSession, folder: str, *, report_date: str = REPORT_DATE,
                         out: str | None = None, single_file: bool = False) -> DataFrame:
     """One report week's posts with engagement as UTF-8 CSV with localised headers, a file per task."""
-    rows = media_export_rows(spark, folder, report_date)
     path = out or f"{workspace.run_dir(spark, 'weekly-media-csv')}/weekly_media_{report_date}"
-    write_csv(rows.orderBy("permalink"), path, headers=labels.localized(MEDIA_EXPORT_COLUMNS),
-              single_file=single_file)
-    return rows
+    week = post_ops.posts_in_week(inputs.posts(spark, folder, week=report_date), report_date)
+    return _export_media(week, path, single_file)
 
 
 def _due_weeks(rows: DataFrame, stored: DataFrame | None, col: str) -> list[datetime.date]:
@@ -194,9 +194,9 @@ def weekly_report(spark: SparkSession, folder: str, *, report_date: str = REPORT
                   target: str = TARGET, out: str | None = None) -> DataFrame:
     """Whole weekly report run for one Monday.
 
-    Refreshes both stored weekly tables, then builds the spotlight, the top
-    posts and both CSV exports under ``out``.  Returns one row per artifact
-    with its location and row count.
+    Refreshes both stored weekly tables, then builds the spotlight and both CSV
+    exports from them, and the top posts, under ``out``.  Returns one row per
+    artifact with its location and row count.
     """
     from acctlens.plans.post_views import top_posts
 
@@ -205,17 +205,17 @@ def weekly_report(spark: SparkSession, folder: str, *, report_date: str = REPORT
     as_of = f"{r.isoformat()}T12:00:00+09:00"
     summary = weekly_summary_refresh(spark, folder, table=f"{base}/weekly_summary")
     media = weekly_media_refresh(spark, folder, as_of=as_of, table=f"{base}/weekly_media")
-    spotlight = weekly_spotlight(spark, folder, report_date=report_date, target=target)
+    day = weekly.report_date_slice(summary, report_date)    # one partition of each table
+    week = media.where(F.col("report_date") == date_lit(r))
+    spotlight = weekly.weekly_spotlight(day, report_date, target)
     spotlight.write.mode("overwrite").parquet(f"{base}/spotlight")
     best = top_posts(spark, folder, report_date=report_date, target=target)
     best.write.mode("overwrite").parquet(f"{base}/top_posts")
-    s_rows = weekly_summary_export(spark, folder, report_date=report_date,
-                                   out=f"{base}/weekly_summary_{report_date}_csv")
-    m_rows = weekly_media_export(spark, folder, report_date=report_date,
-                                 out=f"{base}/weekly_media_{report_date}_csv")
+    s_rows = _export_summary(day, f"{base}/weekly_summary_{report_date}_csv")
+    m_rows = _export_media(week, f"{base}/weekly_media_{report_date}_csv")
     parts = [
-        ("weekly_summary", f"{base}/weekly_summary", summary.where(F.col("date") == date_lit(r))),
-        ("weekly_media", f"{base}/weekly_media", media.where(F.col("report_date") == date_lit(r))),
+        ("weekly_summary", f"{base}/weekly_summary", day),
+        ("weekly_media", f"{base}/weekly_media", week),
         ("spotlight", f"{base}/spotlight", spark.read.parquet(f"{base}/spotlight")),
         ("top_posts", f"{base}/top_posts", spark.read.parquet(f"{base}/top_posts")),
         ("weekly_summary_csv", f"{base}/weekly_summary_{report_date}_csv", s_rows),
