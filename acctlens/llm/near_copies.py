@@ -14,7 +14,8 @@ documents are then compared exactly, in bounded blocks, on all their shingles.
 similarity 0.8 shares no band once in 350 cases, one of 0.85 once in 26,000.
 
 Equal texts are copies.  Texts of fewer than ``SHINGLE`` words are one shingle.  Null texts
-and texts without words are near copies of nothing.  Ids may be null or repeated.
+and texts without words are near copies of nothing.  Ids may be null or repeated: rows are told
+apart by a number that they get in a copy of the table, written to the shared folder.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acctlens import workspace
 from acctlens.llm import words
 from acctlens.llm.blocks import roots
 from acctlens.llm.components import components
@@ -88,8 +90,15 @@ def signatures(owner: np.ndarray, unit: np.ndarray, n_texts: int) -> np.ndarray:
     return best
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("node"), "text")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of the documents (``doc``), each row with a ``number`` of its own."""
+    path = workspace.run_dir(docs.sparkSession, "near-copies")
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    return numbered.select("number", F.xxhash64("doc.text").alias("node"), F.col("doc.text").alias("text"))
 
 
 def _bands(docs: DataFrame) -> DataFrame:
@@ -162,19 +171,19 @@ def _in_blocks(sets: DataFrame) -> DataFrame:
                     "node", "units"))
 
 
-def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def _similar_texts(numbered: DataFrame, threshold: float) -> DataFrame:
     """Classes of different texts tied by similarities of ``threshold`` or more: ``node, component``.
 
     A node is the hash of a text; texts similar to no other are left out.
     """
-    texts = _texts(docs)
+    texts = _texts(numbered)
     bands = _bands(texts).checkpoint().select("node", F.explode("bands").alias("band"))
     shared = (bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").drop("high"))
     maybe = components(bands.join(shared, "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
-    one = texts.groupBy("node").agg(F.min("doc_id").alias("_id")).join(maybe, "node").select(
-        F.col("node").alias("_node"), "_id", F.col("component").alias("group"))
-    members = texts.join(one, (texts["node"] == one["_node"]) & texts["doc_id"].eqNullSafe(one["_id"]))
+    one = texts.groupBy("node").agg(F.min("number").alias("_number")).join(maybe, "node").select(
+        "_number", F.col("component").alias("group"))
+    members = texts.join(one, texts["number"] == one["_number"])
     pairs = _in_blocks(_sets(members).checkpoint())
     return components(pairs.groupBy("group", "i", "j").applyInArrow(
         lambda table: _linked(table, threshold), "a long, b long"))
@@ -183,28 +192,27 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per document ``doc_id``, its class ``component_id`` (the smallest id in it) and ``kept``.
 
-    One document of each class is kept, that with the smallest id.
+    One row of each class is kept: one with the smallest id, or any if all ids are null.
     """
-    return _classes(docs, threshold).select("doc_id", "component_id", "kept")
+    return _classes(_numbered(docs.select("doc_id", "text")), threshold).select("doc_id", "component_id", "kept")
 
 
-def _classes(docs: DataFrame, threshold: float) -> DataFrame:
-    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("node"), worded.alias("_worded"))
-    similar = similar_texts(docs, threshold).withColumnRenamed("node", "_node")
+def _classes(numbered: DataFrame, threshold: float) -> DataFrame:
+    worded = F.coalesce(F.col("doc.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = numbered.select("number", F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.text").alias("node"),
+                           worded.alias("_worded"))
+    similar = _similar_texts(numbered, threshold).withColumnRenamed("node", "_node")
     classed = rows.join(similar, rows["node"] == similar["_node"], "left").withColumn(
         "class", F.coalesce("component", "node"))
-    least = classed.where("_worded").groupBy(F.col("class").alias("_class")).agg(F.min("doc_id").alias("_least"))
-    component = F.when(F.col("_worded"), F.col("_least")).otherwise(F.col("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    least = classed.where("_worded").groupBy(F.col("class").alias("_class")).agg(first.alias("_least"))
     return (classed.join(least, classed["class"] == least["_class"], "left")
-            .withColumn("component_id", component)
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .withColumn("component_id", F.when(F.col("_worded"), F.col("_least.doc_id")).otherwise(F.col("doc_id")))
+            .withColumn("kept", ~F.col("_worded") | (F.col("number") == F.col("_least.number"))))
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without those that ``group_near_copies`` does not keep; columns stay."""
-    extra = _classes(docs, threshold).where("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("node").alias("_node")).distinct()
-    packed = docs.select(F.struct("*").alias("_doc"))   # columns of any name stay apart
-    same = F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_doc.text") == F.col("_node"))
-    return packed.join(extra, same, "left_anti").select("_doc.*")
+    numbered = _numbered(docs)      # columns of any name stay apart in ``doc``
+    extra = _classes(numbered, threshold).where("not kept").select(F.col("number").alias("_number"))
+    return numbered.join(extra, numbered["number"] == extra["_number"], "left_anti").select("doc.*")

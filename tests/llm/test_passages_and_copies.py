@@ -79,10 +79,24 @@ def test_classes_of_near_copies(odd_docs, odd_rows, no_docs):
     assert max(Counter(root).values()) > 4
     kept = near_copies.drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r.doc_id for r in kept.collect()} - {None} == {r.doc_id for r in got if r.kept}
+    assert Counter(r.doc_id for r in kept.where("doc_id is not null").collect()) == Counter(
+        r.doc_id for r in got if r.kept)
     assert near_copies.drop_near_copies(no_docs).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    # made-up texts: a row stored twice, copies without ids, a near copy without an id, and blanks
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(7, one), (7, one), (9, one), (None, two), (None, two), (None, two + " more"),
+            (None, three), (4, three), (4, three), (5, None), (5, None), (None, " "), (None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = near_copies.group_near_copies(docs).collect()
+    assert Counter((r.component_id, r.kept) for r in got) == {
+        (7, True): 1, (7, False): 2, (None, True): 3, (None, False): 2, (4, True): 1, (4, False): 2, (5, True): 2}
+    kept = Counter((r.doc_id, (r.text or "")[:1]) for r in near_copies.drop_near_copies(docs).collect())
+    assert kept == {(7, "a"): 1, (None, "b"): 1, (4, "c"): 1, (5, ""): 2, (None, " "): 2}
+
+
 def test_signatures_agree_as_often_as_texts_are_similar():
     base = [f"w{i}" for i in range(400)]
     texts = [" ".join(base), " ".join(base[:300] + [f"v{i}" for i in range(100)])]
