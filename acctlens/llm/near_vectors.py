@@ -12,7 +12,8 @@ reach the threshold need the whole vectors, in double precision.  No link is los
 
 The principal dimensions are fitted to at most ``FITTED`` vectors, a bound that affects speed
 only.  Vectors that are equal are compared once.  Vectors that are null, zero, or hold nulls
-or numbers that are not finite link with nothing, as do those of an unusual length.
+or numbers that are not finite link with nothing.  Vectors of different lengths never link;
+each length present is joined by itself.
 
 A task holds two sequences.  Each vector is sent once for every sequence that its own one
 touches, so vectors without leading dimensions cost the square of their number, over ``BLOCK``.
@@ -123,20 +124,26 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     ``n_links`` counts the other vectors of cosine ``threshold`` or more, and ``component_id``
     is the smallest id reachable over links.  A row is kept if that is its own.
     """
-    epsilon = math.sqrt(2 - 2 * threshold) + 1e-9
     direction = F.col("embedding")
     sound = (direction.isNotNull() & ~F.exists(direction, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf))
              & F.exists(direction, lambda x: x != 0))
-    lengths = vectors.where(sound).groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    usable = F.coalesce(sound & (F.size("embedding") == (lengths["d"] if lengths else 0)), F.lit(False))
-    same = F.when(usable, F.struct(F.xxhash64("embedding").alias("x"), F.hash("embedding").alias("y")))
+    length = F.when(sound, F.size("embedding"))
+    linked = vectors.where(length.isNull()).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"),
+        F.lit(True).alias("kept"))
+    for (d,) in vectors.select(length.alias("d")).where("d is not null").distinct().orderBy("d").collect():
+        linked = linked.union(_link_equal_lengths(vectors.where(length == d), threshold))
+    return linked
+
+
+def _link_equal_lengths(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The links of vectors that all have one length and a direction."""
+    epsilon = math.sqrt(2 - 2 * threshold) + 1e-9
+    same = F.struct(F.xxhash64("embedding").alias("x"), F.hash("embedding").alias("y"))
     rows = vectors.select("vec_id", "embedding", same.alias("same"))
-    distinct = rows.where("same is not null").groupBy("same").agg(
+    distinct = rows.groupBy("same").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
     sample = distinct.orderBy(F.col("same.x")).limit(FITTED).select("embedding").toArrow()["embedding"].combine_chunks()
-    if not len(sample):
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                              F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
     axes = principal(_units(sample))
     cells = [f"c{i}" for i in range(min(SORTED, axes.shape[1]))]
 

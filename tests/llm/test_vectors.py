@@ -45,6 +45,13 @@ def test_links_are_those_of_all_pairs(spark, monkeypatch):
     assert near_vectors.link_vectors(frame.where("false")).count() == 0
 
 
+def test_each_length_is_linked(spark):
+    rows = [[1.0, 0.0, 0.0]] * 2 + [[1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [2.0], [3.0]]
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.link_vectors(frame).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (1, 7), 8: (1, 7)}
+
+
 def test_halving_loses_no_link(monkeypatch):
     monkeypatch.setattr(near_vectors, "LEAF", 8)
     g = np.random.default_rng(6)
