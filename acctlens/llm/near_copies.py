@@ -11,7 +11,7 @@ moments, and the work hardly depends on the size of the signature.
 
 Documents that agree on a whole band of coordinates may be near copies.  Groups of such
 documents are then compared exactly, in bounded blocks, on all their shingles.  A pair of
-similarity 0.8 shares no band once in 350 cases, one of 0.85 once in 26,000.
+similarity 0.8 shares no band about 3 times in a million.
 
 Equal texts are copies.  Texts of fewer than ``SHINGLE`` words are one shingle.  Null texts
 and texts without words are near copies of nothing.  Ids may be null or repeated: rows are told
@@ -33,7 +33,7 @@ from acctlens.llm.blocks import roots
 from acctlens.llm.components import components
 
 SHINGLE = 5
-BANDS, ROWS = 32, 8
+BANDS, ROWS = 42, 6
 DARTS = BANDS * ROWS
 #: Bounds of a block: documents, and shingles of all of them together.
 BLOCK, BLOCK_SHINGLES = 512, 1 << 19

@@ -105,3 +105,12 @@ def test_signatures_agree_as_often_as_texts_are_similar():
     a, b = (set(unit[owner == i].tolist()) for i in (0, 1))
     signature = near_copies.signatures(owner, unit, 2)
     assert abs((signature[0] == signature[1]).mean() - len(a & b) / len(a | b)) < 0.12
+
+
+def test_similar_pairs_share_a_band():
+    pairs, g = 4000, np.random.default_rng(8)
+    both, own = g.integers(0, 1 << 63, (pairs, 40), np.uint64), g.integers(0, 1 << 63, (pairs, 2, 5), np.uint64)
+    unit = np.concatenate([np.repeat(both[:, None], 2, axis=1), own], axis=2)   # 40 of 50 units are shared
+    signature = near_copies.signatures(np.repeat(np.arange(2 * pairs), 45), unit.ravel(), 2 * pairs)
+    bands = signature.reshape(pairs, 2, near_copies.BANDS, near_copies.ROWS)
+    assert (bands[:, 0] == bands[:, 1]).all(axis=2).any(axis=1).all()
