@@ -1,4 +1,4 @@
-"""Find long passages that repeat in a corpus, with a sparse suffix array.
+"""Find long passages that repeat in a corpus, and keep one of each, with a sparse suffix array.
 
 Sorting the suffixes at every word of a large corpus is too much.  Here a suffix is kept only
 where it starts with the smallest ``ANCHOR`` words of some window of ``length`` words.  That
@@ -13,17 +13,21 @@ result is that of comparing all windows of ``length`` words.
 An anchor that very many documents share is dealt to several tasks.  Each names every window
 it has met once, and these few names are compared in a second step.
 
+Of equal windows, the one with the least row key and place stays whole.  Words that lie only
+in other repeated windows can be removed.
+
 A word is a run of bytes other than space and tab to carriage return.  A null text has none.
 Rows that repeat an id and a text are copies of each other.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.llm import words
@@ -83,10 +87,10 @@ def _surroundings(texts: DataFrame, reach: int) -> DataFrame:
 
 
 def _matches(table: pa.Table, reach: int) -> pa.RecordBatch:
-    """Windows that also occur at another suffix of the table: ``row, start``.
+    """Windows that also occur at another suffix of the table: ``row, start``, and whether it is the ``first``.
 
-    Suffixes of a divided anchor (``part`` above 0) also name each ``window`` once, with the
-    row if it occurs only there and without a row if all its rows are already listed.
+    Suffixes of a divided anchor (``part`` above 0) list no first ones.  They also name each
+    ``window`` once, at its least place, and tell whether it is ``met`` again in the table.
     """
     back, n, at = (table[c].to_numpy() for c in ("back", "n", "at"))
     row, divided = table["row"].to_numpy(), table["part"].to_numpy() > 0
@@ -101,33 +105,30 @@ def _matches(table: pa.Table, reach: int) -> pa.RecordBatch:
             out.append(words.mix(out[-1] * step + column + np.uint64(1)))
         return out
     before, after = growing(sides[:, :reach]), growing(sides[:, reach:])
-    listed, named = [], []      # (row, start), and (row, start, window, whether listed)
+    ranked = np.lexsort((at, row))
+    listed, named = [], []      # (row, start, first), and (row, start, window, met)
     for left in range(reach + 1):
-        here = np.flatnonzero((left <= back) & (left > back - n))
+        here = ranked[((left <= back) & (left > back - n))[ranked]]
         suffix = words.mix(anchor[here] + before[left][here] * step) ^ after[reach - left][here]
-        order = np.argsort(suffix)
+        order = np.argsort(suffix, kind="stable")
         here, suffix = here[order], suffix[order]
         new = np.ones(len(here) + 1, dtype=bool)
         new[1:-1] = suffix[1:] != suffix[:-1]
         found = ~(new[:-1] & new[1:])
-        listed.append((row[here[found]], at[here[found]] - left))
+        listed.append((row[here[found]], at[here[found]] - left, (new[:-1] & ~divided[here])[found]))
         name = np.flatnonzero(new[:-1] & divided[here])
         named.append((row[here[name]], at[here[name]] - left, suffix[name].view(np.int64), found[name]))
-    rows, starts = (np.concatenate(c) for c in zip(*listed))
-    name_rows, name_starts, windows, known = (np.concatenate(c) for c in zip(*named))
+    rows, starts, first = (np.concatenate(c) for c in zip(*listed))
+    name_rows, name_starts, windows, met = (np.concatenate(c) for c in zip(*named))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.append(rows, name_rows), mask=np.append(np.zeros(len(rows), bool), known)),
-         pa.array(np.append(starts, name_starts).astype(np.int32)),
-         pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(windows)])], ["row", "start", "window"])
-
+        [pa.array(np.append(rows, name_rows)), pa.array(np.append(starts, name_starts).astype(np.int32)),
+         pa.array(np.append(first, np.zeros(len(met), bool))),
+         pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(windows)]),
+         pa.concat_arrays([pa.nulls(len(rows), pa.bool_()), pa.array(met)])], ["row", "start", "first", "window", "met"])
 
-def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) -> DataFrame:
-    """One row for each document that shares a passage: ``doc_id``, ``n_repeated`` words and ``spans``.
 
-    ``spans`` lists the passages as (first word, word after the last), in order and apart.
-    Passages count if at least ``length`` words long, within one document too.  ``crowd`` bounds
-    the suffixes of one anchor that a task compares and does not change the result.
-    """
+def _passages(docs: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Per row key (``_row``) the repeated ``spans``, and those ``extra`` to one occurrence of each passage."""
     reach = length - ANCHOR
     suffixes = _suffixes(docs, length)
     shared = suffixes.groupBy("anchor").agg(F.count(F.lit(1)).alias("met")).where("met > 1").checkpoint()
@@ -154,26 +155,78 @@ def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) ->
             yield _matches(pa.Table.from_batches(held), reach)
 
     compared = (around.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-                .mapInArrow(run, "row long, start int, window long"))
+                .mapInArrow(run, "row long, start int, first boolean, window long, met boolean"))
     if shared.where(F.col("met") > crowd).isEmpty():
-        starts = compared.select("row", "start")
+        starts = compared.select("row", "start", "first")
     else:
         compared = compared.checkpoint()
         # A window has at most one name for each part of its anchor, so these lists are short.
+        place = F.struct("row", "start")
         elsewhere = (compared.where("window is not null").groupBy("window")
-                     .agg(F.count(F.lit(1)).alias("met"), F.collect_list(F.when(
-                         F.col("row").isNotNull(), F.struct("row", "start"))).alias("at"))
-                     .where("met > 1").select(F.inline("at")))
-        starts = compared.where("window is null").select("row", "start").union(elsewhere)
-    found = starts.groupBy("row").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    # Windows that touch or overlap form one passage.
-    merged = F.aggregate("starts", F.expr("cast(array() as array<struct<first:int, end:int>>)"), lambda acc, s: F.when(
+                     .agg(F.count(F.lit(1)).alias("n"), F.max("met").alias("met"), F.min(place).alias("least"),
+                          F.collect_list(place).alias("at"))
+                     .where("n > 1 or met").select("least", F.inline("at"))
+                     .select("row", "start", (F.col("least") == place).alias("first")))
+        starts = compared.where("window is null").select("row", "start", "first").union(elsewhere)
+    found = starts.groupBy(F.col("row").alias("_row")).agg(
+        _merged(F.sort_array(F.collect_set("start")), length).alias("spans"),
+        _merged(F.sort_array(F.collect_set(F.when(F.col("first"), F.col("start")))), length).alias("own"))
+    # What stays lies within the spans, so sorted edges pair up to what is between.
+    between = F.zip_with(F.sort_array(F.concat("spans.first", "own.end")), F.sort_array(F.concat("own.first", "spans.end")),
+                         lambda a, b: F.struct(a.alias("first"), b.alias("end")))
+    return found.select("_row", "spans", F.filter(between, lambda s: s.first < s.end).alias("extra"))
+
+
+def _merged(starts: Column, length: int) -> Column:
+    """Windows that touch or overlap form one passage."""
+    return F.aggregate(starts, F.expr("cast(array() as array<struct<first:int, end:int>>)"), lambda acc, s: F.when(
         (F.size(acc) > 0) & (s <= F.element_at(acc, -1).end),
         F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(
             F.element_at(acc, -1).first.alias("first"), (s + length).alias("end")))))
         .otherwise(F.concat(acc, F.array(F.struct(s.alias("first"), (s + length).alias("end"))))))
-    spans = found.select(F.col("row").alias("_row"), merged.alias("spans"))
-    rows = docs.select("doc_id", row_key().alias("row"))
-    return rows.join(spans, rows["row"] == spans["_row"]).select(
+
+
+def _each(docs: DataFrame, passages: DataFrame, how: str, *columns: str) -> DataFrame:
+    """The rows with their ``spans`` and what is ``removed``: of rows that are the same, only one keeps passages."""
+    rows = docs.groupBy(row_key().alias("row")).agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in columns])
+    return (rows.join(passages, rows["row"] == passages["_row"], how)
+            .select(*columns, "spans", "extra", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+            .select(*columns, "spans", F.when(F.col("copy") == 1, F.col("extra")).otherwise(F.col("spans")).alias("removed")))
+
+
+def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) -> DataFrame:
+    """One row for each document that shares a passage: ``doc_id``, ``n_repeated`` words, ``spans``, ``removed``.
+
+    ``spans`` lists the passages as (first word, word after the last), in order and apart, and
+    ``removed`` what ``keep_one_of_each`` takes out.  Passages count if at least ``length`` words
+    long, within one document too.  ``crowd`` bounds the suffixes of one anchor that a task
+    compares and does not change the result.
+    """
+    return _each(docs, _passages(docs, length, crowd), "inner", "doc_id").select(
         "doc_id", F.aggregate("spans", F.lit(0), lambda acc, s: acc + s.end - s.first).cast("long").alias("n_repeated"),
-        "spans")
+        "spans", "removed")
+
+
+def keep_one_of_each(docs: DataFrame, length: int = 50) -> DataFrame:
+    """All documents (``doc_id, text``) without repeated passages, of which one occurrence each stays."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in words.small_batches(batch.column("text")):
+                part = batch.slice(begin, end - begin)
+                left = [_without(t, s) if s else t for t, s in zip(
+                    part.column("text").to_pylist(), part.column("removed").to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(left, pa.string())], ["doc_id", "text"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return _each(docs, _passages(docs, length, CROWD), "left", "doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, text string")
+
+
+def _without(text: str, spans: list[dict]) -> str:
+    """The text without some spans of words; the space after a word goes with it."""
+    starts = [m.start() for m in re.finditer(r"[^ \t-\r]+", text)] + [len(text)]
+    kept, at = [], 0
+    for span in spans:
+        kept.append(text[at:starts[span["first"]]])
+        at = starts[span["end"]]
+    return "".join([*kept, text[at:]])

@@ -63,6 +63,24 @@ def test_suffixes_find_the_same_passages_as_all_windows(odd_docs, odd_rows, no_d
     assert Counter(map(str, divided)) == Counter(map(str, got))
 
 
+def test_one_occurrence_of_each_passage_stays(spark, odd_docs, odd_rows):
+    def windows(texts):
+        return Counter(tuple(w[i:i + 50]) for w in map(words_of, texts) for i in range(len(w) - 49))
+    before = windows(t for _, t, _ in odd_rows)
+    left = suffix_repeats.keep_one_of_each(odd_docs).collect()
+    after = windows(r.text for r in left)
+    assert Counter(r.doc_id for r in left) == Counter(d for d, _, _ in odd_rows)
+    assert all(after[w] >= 1 for w, n in before.items() if n > 1)
+    # made-up texts: a passage in three places, one of them in a row stored twice
+    a, b, c, p = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcp")
+    docs = spark.createDataFrame([(1, f"{a}\n{p}"), (1, f"{a}\n{p}"), (None, f"{p}  {b}"), (3, c)], "doc_id long, text string")
+    texts = [r.text for r in suffix_repeats.keep_one_of_each(docs).collect()]
+    assert len(texts) == 4 and c in texts
+    assert [sum(x in t for t in texts) for x in (a, b, p)] == [1, 1, 1]
+    removed = suffix_repeats.repeated_passages(docs).collect()
+    assert sum(s.end - s.first for r in removed for s in r.removed) == 420 - sum(len(words_of(t)) for t in texts)
+
+
 def test_classes_of_near_copies(odd_docs, odd_rows, no_docs):
     rows = [(d, words_of(t)) for d, t, _ in odd_rows if d is not None]
     sets = [Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if w else Counter() for _, w in rows]
