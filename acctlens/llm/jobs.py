@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.llm import (mixing, near_copies, near_vectors, pieces, quality_model, quality_rules,
+from acctlens import workspace
+from acctlens.llm import (common_lines, mixing, near_copies, near_vectors, pieces, quality_model, quality_rules,
                           repeated_passages, secrets, sharding, suffix_repeats)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    workspace.shared_dir(spark)     # operators cut their lineage there
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -67,3 +69,9 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that share long passages, and where these stand."""
     return suffix_repeats.repeated_passages(_table(spark, folder, "documents"))
+
+
+def drop_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document stand in ten documents or more, and a digest of the others."""
+    return common_lines.drop_common_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
