@@ -774,7 +774,77 @@ DAILY_RUN = (
                        WEEKDAY_SAMPLE.replace("daily_summary", "refreshed")),
         _table_changes("weekly_media", "permalink", _weekly_media(_POSTS_BEFORE), WEEKLY_MEDIA_STREAM)]))
 
+POST_RATE_AT_UPLOAD = "WITH " + _SNAPSHOTS + ",\n" + _POSTS + """,
+known AS (SELECT name, date, followers_count, date + INTERVAL 9 HOUR AS fetched FROM snaps
+          WHERE followers_count IS NOT NULL)
+SELECT p.permalink, p.name, p."timestamp", k.date AS snapshot_date, k.followers_count,
+       100 * (p.like_count + p.comments_count) / NULLIF(k.followers_count, 0) AS post_rate
+FROM posts p LEFT JOIN known k ON k.name = p.name AND k.fetched = (
+  SELECT max(fetched) FROM known e WHERE e.name = p.name AND e.fetched <= p."timestamp")"""
+
+# The repaired value at i is the greatest, over starts up to i, of the least mean over ends from i on.
+ENGAGEMENT_HALF_LIFE = """
+WITH newest AS (
+  SELECT media_id, name, CAST("timestamp" AS DATE) AS uploaded FROM (
+    SELECT *, row_number() OVER (PARTITION BY media_id ORDER BY date DESC, fetched_at DESC) AS _r FROM media_fetches)
+  WHERE _r = 1),
+days AS (
+  SELECT media_id, date, like_count + comments_count AS e FROM (
+    SELECT *, row_number() OVER (PARTITION BY media_id, date ORDER BY fetched_at DESC) AS _r
+    FROM media_fetches WHERE like_count + comments_count IS NOT NULL) WHERE _r = 1),
+aged AS (
+  SELECT media_id, name, date - uploaded AS age, e, row_number() OVER w AS i,
+         sum(e) OVER (w ROWS UNBOUNDED PRECEDING) AS upto
+  FROM days JOIN newest USING (media_id) WHERE date >= uploaded WINDOW w AS (PARTITION BY media_id ORDER BY date)),
+means AS (
+  SELECT a.media_id, a.i AS j, b.i AS k, (b.upto - a.upto + a.e) / (b.i - a.i + 1) AS m
+  FROM aged a JOIN aged b ON a.media_id = b.media_id AND a.i <= b.i),
+lows AS (
+  SELECT media_id, j, k AS i, min(m) OVER (PARTITION BY media_id, j ORDER BY k DESC ROWS UNBOUNDED PRECEDING) AS low
+  FROM means),
+repaired AS (
+  SELECT media_id, i, a.name, a.age, l.v, lag(l.v) OVER w AS v0, lag(a.age) OVER w AS age0
+  FROM aged a JOIN (SELECT media_id, i, max(low) AS v FROM lows GROUP BY media_id, i) l USING (media_id, i)
+  WINDOW w AS (PARTITION BY media_id ORDER BY i)),
+totals AS (
+  SELECT media_id, any_value(name) AS name, count(*) AS n_ages, CAST(max(age) AS BIGINT) AS last_age, max(v) AS final
+  FROM repaired GROUP BY media_id),
+reached AS (
+  SELECT media_id, min(CASE WHEN v0 IS NULL AND v = final / 2 THEN age
+                            WHEN v0 < final / 2 AND v >= final / 2
+                            THEN age0 + (final / 2 - v0) / (v - v0) * (age - age0) END) AS half_life
+  FROM repaired JOIN (SELECT media_id, final FROM totals) USING (media_id) GROUP BY media_id)
+SELECT media_id, name, n_ages, last_age, CAST(final AS DOUBLE) AS final_engagement,
+       CASE WHEN final > 0 THEN CAST(half_life AS DOUBLE) END AS half_life_days
+FROM totals JOIN reached USING (media_id)"""
+
+SILENT_ACCOUNTS = """
+WITH days AS (SELECT id, date, arg_max(name, fetched_at) AS name FROM account_snapshots GROUP BY id, date),
+next AS (SELECT *, lead(date) OVER (PARTITION BY id ORDER BY date) AS resumed_on FROM days),
+gaps AS (SELECT *, COALESCE(resumed_on, (SELECT max(date) + 1 FROM days)) - date - 1 AS silent_days FROM next)
+SELECT id, date AS last_date, name, CAST(silent_days AS BIGINT) AS silent_days, resumed_on
+FROM gaps WHERE silent_days >= 2"""
+
+POSTING_SESSIONS = """
+WITH posts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY media_id ORDER BY date DESC, fetched_at DESC) AS _r FROM media_fetches)
+  WHERE _r = 1),
+starts AS (
+  SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER w <= INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS new
+  FROM posts WINDOW w AS (PARTITION BY name ORDER BY "timestamp", media_id)),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY name ORDER BY "timestamp", media_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM starts)
+SELECT name, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS n_posts,
+       CAST(sum(like_count + comments_count) AS BIGINT) AS engagement
+FROM numbered GROUP BY name, session"""
+
+
 QUERIES: dict[str, str] = {
+    "post_rate_at_upload": POST_RATE_AT_UPLOAD,
+    "engagement_half_life": ENGAGEMENT_HALF_LIFE,
+    "silent_accounts": SILENT_ACCOUNTS,
     "hashtag_performance": HASHTAG_PERFORMANCE,
     "leaderboard_pivot": LEADERBOARD_PIVOT,
     "snapshot_dedup": SNAPSHOT_DEDUP,

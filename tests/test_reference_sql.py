@@ -4,12 +4,14 @@ import os
 
 import pytest
 
-from acctlens.plans import (account_views, daily_run, group_views, maintenance, post_views, reference_sql,
-                            table_jobs, weekly_report)
+from acctlens.plans import (account_views, audience_views, daily_run, group_views, maintenance, post_views,
+                            reference_sql, table_jobs, weekly_report)
 from acctlens.streaming import jobs as streaming_jobs
+from acctlens.streaming import silence
 from tests import compare
 
-MODULES = (account_views, daily_run, group_views, maintenance, post_views, table_jobs, weekly_report, streaming_jobs)
+MODULES = (account_views, audience_views, daily_run, group_views, maintenance, post_views, table_jobs, weekly_report,
+           streaming_jobs, silence)
 # Jobs registered under a second name.
 ALIASES = {"weekly_summary": weekly_report.weekly_summary_refresh,
            "weekly_media": weekly_report.weekly_media_refresh}
