@@ -12,6 +12,7 @@ bound that a table of this size is well served by; every document is scored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -184,6 +185,19 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, features array<float>")
 
 
+def least_hashed(rows: DataFrame, most: int, *columns: str) -> DataFrame:
+    """The ``most`` rows with the smallest hash of some columns.
+
+    A sorted limit alone would send that many rows of every task to the driver.  A bound on the
+    hash, from the number of rows, first leaves only slightly more than are wanted in all.
+    """
+    spread = most + 10 * math.sqrt(most) + 10       # fewer than ``most`` would be ten deviations off
+    share = min(spread / max(rows.count(), 1), 1.0)
+    bound = min(int(share * 2.0 ** 64) - 2 ** 63, 2 ** 63 - 1)
+    place = F.xxhash64(*columns)
+    return rows.where(place <= bound).orderBy(place, *columns).limit(most)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
                   training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Per document ``doc_id``, ``held_out``, ``score`` and ``predicted``.
@@ -195,8 +209,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     rows = describe(docs).withColumn("held_out", held_out).checkpoint()
     labelled = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("_id"), "quality")
-    sample = (rows.where("not held_out").join(labelled, F.col("doc_id") == F.col("_id"))
-              .select("features", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toPandas())
+    known = rows.where("not held_out").join(labelled, F.col("doc_id") == F.col("_id")).select(
+        "doc_id", "features", "quality")
+    sample = least_hashed(known, training_rows, "doc_id").toPandas()
     x = np.stack(sample["features"]) if len(sample) else np.zeros((0, len(FEATURES)))
     model = AdditiveModel().fit(x, sample["quality"].to_numpy(dtype=float))
 
