@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from acctlens.operators.ordering import number_rows
 
+BLANKS = " \t\n\x0b\x0c\r"
+
 
 def group_members(groups: DataFrame, group: str | None = None) -> DataFrame:
     """Distinct ``(group_name, name)`` with names trimmed and lower-cased."""
     df = groups if group is None else groups.where(F.col("group_name") == F.lit(group))
-    return (df.select("group_name", F.lower(F.trim(F.col("name"))).alias("name"))
+    return (df.select("group_name", F.lower(F.btrim(F.col("name"), F.lit(BLANKS))).alias("name"))
             .where(F.col("name").isNotNull()).distinct())
 
 

@@ -140,8 +140,10 @@ KPI_LABELS = ("WITH " + _SNAPSHOTS + ",\n" + _changes_cte(1) + """,
 card AS (SELECT * FROM changes WHERE date = (SELECT max(date) FROM snaps)),
 fmt AS (
   SELECT *,
-    printf('%.2f', round(CAST(CAST(followers_pct_change AS VARCHAR) AS DECIMAL(38, 12)), 2)) AS pct_txt,
-    printf('%.2f', round(CAST(CAST(engagementrate AS VARCHAR) AS DECIMAL(38, 12)), 2)) AS rate_txt
+    CASE WHEN followers_pct_change < 0 THEN '-' ELSE '' END
+      || printf('%.2f', round(CAST(CAST(abs(followers_pct_change) AS VARCHAR) AS DECIMAL(38, 12)), 2)) AS pct_txt,
+    CASE WHEN engagementrate < 0 THEN '-' ELSE '' END
+      || printf('%.2f', round(CAST(CAST(abs(engagementrate) AS VARCHAR) AS DECIMAL(38, 12)), 2)) AS rate_txt
   FROM card)
 SELECT name,
        CAST(rank AS VARCHAR) || '위' AS rank_text,

@@ -210,13 +210,14 @@ def test_report_calendar_noon_cutoff(spark):
 
 def test_kpi_texts_round_half_up_and_null(spark):
     card = spark.createDataFrame(
-        [("a", 1, 1000, 10, 2.675, 2.675), ("b", 2, 5, None, -1.005, None)],
+        [("a", 1, 1000, 10, 2.675, 2.675), ("b", 2, 5, None, -1.005, None), ("c", 3, 25_000, -1, -0.004, 0.0)],
         "name string, rank long, followers_count long, followers_diff long, "
         "followers_pct_change double, engagementrate double")
     got = {r["name"]: r for r in labels.kpi_texts(card).collect()}
     assert got["a"]["followers_delta"] == "10명(2.68%)" and got["a"]["engagement_text"] == "2.68%"
     assert got["a"]["rank_text"] == "1위" and got["a"]["followers_text"] == "1000명"
     assert got["b"]["followers_delta"] is None and got["b"]["engagement_text"] is None
+    assert got["c"]["followers_delta"] == "-1명(-0.00%)" and got["c"]["engagement_text"] == "0.00%"
 
 
 def test_change_direction_words(spark):
