@@ -847,6 +847,7 @@ QUERIES: dict[str, str] = {
     "post_rate_at_upload": POST_RATE_AT_UPLOAD,
     "engagement_half_life": ENGAGEMENT_HALF_LIFE,
     "silent_accounts": SILENT_ACCOUNTS,
+    "posting_sessions": POSTING_SESSIONS,
     "hashtag_performance": HASHTAG_PERFORMANCE,
     "leaderboard_pivot": LEADERBOARD_PIVOT,
     "snapshot_dedup": SNAPSHOT_DEDUP,
