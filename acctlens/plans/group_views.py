@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlens.functions.exprs import date_lit
-from acctlens.operators import accounts, groups as group_ops, metrics
+from acctlens.operators import accounts, businesses, groups as group_ops, metrics
 from acctlens.plans import inputs
 
 FOCUS = "grape_and_glass"
@@ -82,3 +82,11 @@ def leaderboard_pivot(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_accounts"),
         *[F.count(F.when(F.col("size") == s, 1)).alias(f"n_{s}") for s in [*names, "unknown"]],
         *[F.avg(F.when(F.col("size") == s, F.col("engagementrate"))).alias(f"rate_{s}") for s in names])
+
+
+def same_business(spark: SparkSession, folder: str, *, most_ids: int = 20) -> DataFrame:
+    """The business of every account id, from all names, websites and pictures it ever had."""
+    columns = ["id", "name", "website", "profile_picture_url"]
+    profiles = inputs.table(spark, folder, "daily_summary").select(*columns).unionByName(
+        inputs.table(spark, folder, "account_snapshots").select(*columns))
+    return businesses.same_business(profiles, most_ids)

@@ -776,6 +776,31 @@ DAILY_RUN = (
                        WEEKDAY_SAMPLE.replace("daily_summary", "refreshed")),
         _table_changes("weekly_media", "permalink", _weekly_media(_POSTS_BEFORE), WEEKLY_MEDIA_STREAM)]))
 
+STORED_CHANGES = (
+    f"WITH refreshed AS MATERIALIZED (SELECT *, 0 AS loaded_at FROM ({INCREMENTAL_REFRESH})),\n"
+    + f"before AS ({CHANGE_SUMMARY}),\nafter AS (" + CHANGE_SUMMARY.replace("daily_summary", "refreshed") + """),
+altered AS (SELECT * FROM after EXCEPT SELECT * FROM before)
+SELECT name, date, CASE WHEN EXISTS (SELECT 1 FROM before b WHERE b.name = a.name AND b.date = a.date)
+                        THEN 'updated' ELSE 'inserted' END AS action,
+       rank, engagementrate, followers_diff, followers_pct_change, rank_diff
+FROM altered a""")
+
+SAME_BUSINESS = r"""
+WITH RECURSIVE profiles AS (
+  SELECT id, name, website, profile_picture_url FROM daily_summary
+  UNION SELECT id, name, website, profile_picture_url FROM account_snapshots),
+held AS (
+  SELECT id, 'n' AS kind, name AS value FROM profiles
+  UNION SELECT id, 'p', profile_picture_url FROM profiles
+  UNION SELECT id, 'w', regexp_replace(regexp_replace(regexp_replace(
+          lower(trim(website, E' \t\n\v\f\r')), '^https?://', ''), '\?.*', '', 's'), '/+$', '') FROM profiles),
+useful AS (SELECT kind, value FROM held WHERE value <> '' GROUP BY kind, value HAVING count(*) <= 20),
+links AS (
+  SELECT DISTINCT a.id AS a, b.id AS b FROM held a JOIN useful USING (kind, value) JOIN held b USING (kind, value)),
+reach AS (SELECT DISTINCT id AS a, id AS b FROM profiles UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+business AS (SELECT a AS id, min(b) AS business_id FROM reach GROUP BY a)
+SELECT id, business_id, count(*) OVER (PARTITION BY business_id) AS n_ids FROM business"""
+
 POST_RATE_AT_UPLOAD = "WITH " + _SNAPSHOTS + ",\n" + _POSTS + """,
 known AS (SELECT name, date, followers_count, date + INTERVAL 9 HOUR AS fetched FROM snaps
           WHERE followers_count IS NOT NULL)
@@ -847,6 +872,8 @@ QUERIES: dict[str, str] = {
     "post_rate_at_upload": POST_RATE_AT_UPLOAD,
     "engagement_half_life": ENGAGEMENT_HALF_LIFE,
     "silent_accounts": SILENT_ACCOUNTS,
+    "stored_changes": STORED_CHANGES,
+    "same_business": SAME_BUSINESS,
     "posting_sessions": POSTING_SESSIONS,
     "hashtag_performance": HASHTAG_PERFORMANCE,
     "leaderboard_pivot": LEADERBOARD_PIVOT,

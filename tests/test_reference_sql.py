@@ -5,13 +5,13 @@ import os
 import pytest
 
 from acctlens.plans import (account_views, audience_views, daily_run, group_views, maintenance, post_views,
-                            reference_sql, table_jobs, weekly_report)
+                            reference_sql, stored_changes, table_jobs, weekly_report)
 from acctlens.streaming import jobs as streaming_jobs
 from acctlens.streaming import sessions, silence
 from tests import compare
 
-MODULES = (account_views, audience_views, daily_run, group_views, maintenance, post_views, table_jobs, weekly_report,
-           streaming_jobs, sessions, silence)
+MODULES = (account_views, audience_views, daily_run, group_views, maintenance, post_views, stored_changes, table_jobs,
+           weekly_report, streaming_jobs, sessions, silence)
 # Jobs registered under a second name.
 ALIASES = {"weekly_summary": weekly_report.weekly_summary_refresh,
            "weekly_media": weekly_report.weekly_media_refresh}
