@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlens import workspace
-from acctlens.operators import posts as post_ops
+from acctlens.operators import hashtags, posts as post_ops, retention
 from acctlens.operators.posts import POST_COLUMNS
 from acctlens.plans import inputs
 from acctlens.schemas import LATEST_MEDIA
@@ -132,3 +132,22 @@ def hashtag_performance(spark: SparkSession, folder: str) -> DataFrame:
     return (tagged.join(rates, "permalink", "left").groupBy("hashtag")
             .agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("name").alias("n_accounts"),
                  F.count("post_rate").alias("n_rated"), F.avg("post_rate").alias("mean_post_rate")))
+
+
+def hashtag_sets(spark: SparkSession, folder: str, *, share: float = 0.005) -> DataFrame:
+    """Hashtags used together in at least ``share`` of all tagged posts, with their mean engagement rate."""
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("caption", F.lit(HASHTAG), F.lit(1)), F.lower))
+    posts = inputs.posts(spark, folder).select("permalink", "name", tags.alias("tags"))
+    rates = post_engagement_rate(spark, folder).select("permalink", "post_rate")
+    return hashtags.hashtag_sets(posts.join(rates, "permalink", "left"), share)
+
+
+def retained_posters(spark: SparkSession, folder: str, *, table: str | None = None) -> DataFrame:
+    """Accounts that posted in one month and in another, for every pair of months.
+
+    The daily summaries behind it are written to ``table``; ``retention.retained`` answers any other
+    two periods from there.
+    """
+    table = table or f"{workspace.run_dir(spark, 'daily-posters')}/summaries"
+    retention.daily_posters(inputs.posts(spark, folder)).sortWithinPartitions("day").write.mode("overwrite").parquet(table)
+    return retention.retained_by_month(spark.read.parquet(table))
