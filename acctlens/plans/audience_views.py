@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acctlens import workspace
 from acctlens.functions.exprs import percent_of
-from acctlens.operators import breaks, half_life, similar
+from acctlens.operators import breaks, half_life, outlook, similar
 from acctlens.operators.asof import latest_before
 from acctlens.plans import inputs
 
@@ -42,3 +42,10 @@ def similar_accounts(spark: SparkSession, folder: str, *, peers: int = 5) -> Dat
     """The accounts whose followers developed most like each account's, to compare it with."""
     workspace.shared_dir(spark)
     return similar.similar_accounts(inputs.snapshots(spark, folder, columns=("followers_count",)), peers)
+
+
+def follower_outlook(spark: SparkSession, folder: str, *, mondays: int = 4) -> DataFrame:
+    """Every account's followers forecast for next Monday, and the forecasts for the latest Mondays beside what came."""
+    workspace.shared_dir(spark)
+    latest = inputs.table(spark, folder, "daily_summary").agg(F.max("date")).first()[0]
+    return outlook.follower_outlook(inputs.snapshots(spark, folder, columns=("followers_count",)), latest, mondays)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from acctlens.functions.isotonic import isotonic
-from acctlens.operators import breaks, similar
+from acctlens.operators import breaks, outlook, similar
 from acctlens.operators.asof import latest_before
 from tests.test_plans import plan
 
@@ -122,3 +122,28 @@ def test_similar_accounts(spark, monkeypatch, block):
     assert np.mean(near) >= (1 if block > len(names) else 0.95), np.mean(near)
     assert similar.similar_accounts(frame.where("name in ('flat', 'null')")).count() == 0
     assert similar.similar_accounts(frame.where("false")).count() == 0
+
+
+def test_outlook_beats_repeating_the_last_count(spark):
+    rows = list(made_up_followers(400, 150, 11)) + [("zero", dt.date(2024, 5, d), 0) for d in range(1, 28)]
+    rows += [("once", dt.date(2024, 5, 20), 7), ("gone", dt.date(2024, 2, 1), 9), ("null", dt.date(2024, 5, 27), None)]
+    frame = spark.createDataFrame(rows, "name string, date date, followers_count long").repartition(3)
+    latest = max(r[1] for r in rows)
+    got = outlook.follower_outlook(frame, latest).collect()
+    newest = latest - dt.timedelta(latest.weekday())
+    counts = {(n, d): f for n, d, f in rows if f is not None}
+    days = lambda m: [m - dt.timedelta(i) for i in range(7, 14)]
+    targets = [newest + dt.timedelta(7 * i) for i in range(-3, 2)]
+    assert sorted((r.name, r.date) for r in got) == sorted(
+        (n, m) for m in targets for n in {n for n, _ in counts} if any((n, d) in counts for d in days(m)))
+    assert all(0 <= r.lower <= r.forecast <= r.upper and r.actual == counts.get((r.name, r.date)) for r in got)
+    judged = [(r, next(counts[r.name, d] for d in days(r.date) if (r.name, d) in counts)) for r in got if r.actual]
+    assert len(judged) > 1000
+    missed = np.median([(abs(r.forecast / r.actual - 1), abs(last / r.actual - 1)) for r, last in judged], axis=0)
+    assert missed[0] <= missed[1], missed
+    assert 0.7 <= np.mean([r.lower <= r.actual <= r.upper for r, _ in judged]) <= 0.95
+
+    known = frame.where(F.col("date") <= newest - dt.timedelta(7))      # later snapshots never alter a forecast
+    before = {r.name: r[2:5] for r in outlook.follower_outlook(known, latest).collect() if r.date == newest}
+    assert before == {r.name: r[2:5] for r in got if r.date == newest}
+    assert outlook.follower_outlook(frame.where("false"), None).count() == 0
