@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctlens.functions.exprs import pct_change, percent_of, safe_ratio
+from acctlens.functions.exprs import percent_of, safe_ratio
 from acctlens.operators.snapshots import COUNTERS
 
 DERIVED = ("rank", "engagementrate", "like_media_ratio", "comments_media_ratio")
@@ -149,39 +149,37 @@ def add_changes(enriched: DataFrame, *, periods: Sequence[int] = (1,),
     if bad:
         raise KeyError(f"unknown change function: {bad[0]}")
     metrics = list(metrics) if metrics is not None else [m for m in METRICS if m in enriched.columns]
-    w = Window.partitionBy(key).orderBy(order)
+    # As SQL text, an expression reaches the JVM in one call instead of one for each of its parts.
+    window = f"PARTITION BY `{key}` ORDER BY `{order}`"
     df = enriched
     if "pct_change" in funcs and pad_nulls and carried_prefix is None:
-        carry = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        df = df.withColumns({f"_ff_{m}": F.last(m, ignorenulls=True).over(carry) for m in metrics})
+        df = df.withColumns({f"_ff_{m}": F.expr(
+            f"last(`{m}`, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)") for m in metrics})
 
     def basis(m: str) -> str:
         if carried_prefix is not None:
             return f"{carried_prefix}{m}"
         return f"_ff_{m}" if pad_nulls else m
 
+    def earlier(c: str, p: int) -> str:
+        if calendar_days:
+            return (f"first(`{c}`) OVER (PARTITION BY `{key}` ORDER BY unix_date(`{order}`)"
+                    f" RANGE BETWEEN {p} PRECEDING AND {p} PRECEDING)")
+        return f"lag(`{c}`, {p}) OVER ({window})"
+
     suffix = len(periods) > 1
     new: dict[str, Column] = {}
     for p in periods:
-        if calendar_days:
-            wr = Window.partitionBy(key).orderBy(F.unix_date(F.col(order))).rangeBetween(-p, -p)
-
-            def earlier(c: str, p=p, wr=wr) -> Column:
-                return F.first(c).over(wr)
-        else:
-            def earlier(c: str, p=p) -> Column:
-                return F.lag(c, p).over(w)
         tag = f"_{p}" if suffix else ""
         for fn in funcs:
             for m in metrics:
-                name = f"{stem(m)}_{fn}{tag}"
-                if fn == "diff":
-                    if m == "rank":
-                        new[name] = earlier(m) - F.col(m)
-                    else:
-                        new[name] = F.col(m) - earlier(m)
+                if fn == "pct_change":
+                    change = f"CAST((try_divide(`{basis(m)}`, {earlier(basis(m), p)}) - 1) * 100 AS DOUBLE)"
+                elif m == "rank":
+                    change = f"{earlier(m, p)} - `{m}`"
                 else:
-                    new[name] = pct_change(basis(m), earlier(basis(m))).cast("double")
+                    change = f"`{m}` - {earlier(m, p)}"
+                new[f"{stem(m)}_{fn}{tag}"] = F.expr(change)
     out = df.withColumns(new)
     if fill:
         out = out.fillna(0, subset=list(new))

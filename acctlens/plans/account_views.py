@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctlens.functions import labels
 from acctlens.operators import accounts, metrics, snapshots as snap_ops
@@ -98,10 +99,11 @@ def fill_changes(spark: SparkSession, folder: str, *, periods: int = 1) -> DataF
 
 def account_card(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:
     """Status card of every account on the latest date: profile, rank, KPIs and changes."""
-    summary = metrics.change_summary(inputs.snapshots(spark, folder), periods=(periods,))
-    profiles = inputs.snapshots(spark, folder, columns=PROFILE)
-    return accounts.account_card(summary, profiles=profiles, n_accounts=inputs.account_count(spark, folder),
-                                 latest=inputs.latest_date(spark, folder))
+    stored = inputs.table(spark, folder, "daily_summary")
+    summary = metrics.change_summary(inputs.resolved(stored), periods=(periods,))
+    return accounts.account_card(summary, profiles=inputs.resolved(stored, PROFILE),
+                                 n_accounts=stored.select(F.count_distinct("name")).scalar(),
+                                 latest=accounts.latest_date(stored.select("date")))
 
 
 def kpi_labels(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:
@@ -111,14 +113,16 @@ def kpi_labels(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFra
 
 def status_card_texts(spark: SparkSession, folder: str, *, periods: int = 1) -> DataFrame:
     """All seven figures of every status card as texts with units, each with its change."""
-    summary = metrics.change_summary(inputs.snapshots(spark, folder), periods=(periods,))
-    return labels.card_texts(accounts.latest_snapshot(summary, inputs.latest_date(spark, folder)))
+    stored = inputs.table(spark, folder, "daily_summary")
+    summary = metrics.change_summary(inputs.resolved(stored), periods=(periods,))
+    return labels.card_texts(accounts.latest_snapshot(summary, accounts.latest_date(stored.select("date"))))
 
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-day leaderboard ordered by follower rank."""
-    snaps = inputs.snapshots(spark, folder)
-    latest = accounts.latest_snapshot(metrics.enrich_snapshots(snaps), inputs.latest_date(spark, folder))
+    stored = inputs.table(spark, folder, "daily_summary")
+    latest = accounts.latest_snapshot(metrics.enrich_snapshots(inputs.resolved(stored)),
+                                      accounts.latest_date(stored.select("date")))
     return accounts.leaderboard(latest)
 
 

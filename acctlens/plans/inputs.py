@@ -22,7 +22,11 @@ def snapshots(spark: SparkSession, folder: str, *, columns: tuple[str, ...] | No
     and the five counters by default, which is all the metric jobs read);
     ``columns=None`` resolves every column, profile text included.
     """
-    raw = scan_table(spark, folder, "daily_summary")
+    return resolved(scan_table(spark, folder, "daily_summary"), columns)
+
+
+def resolved(raw: DataFrame, columns: tuple[str, ...] | None = METRIC_INPUTS) -> DataFrame:
+    """``snapshots`` of a stored table that is open already, for jobs that use it several times."""
     if columns is not None:
         raw = raw.select("name", "date", *columns, "loaded_at")
     return resolve_snapshots(raw)
@@ -49,8 +53,3 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def latest_date(spark: SparkSession, folder: str):
     """Latest snapshot date as a scalar subquery over the stored table's date column."""
     return accounts.latest_date(scan_table(spark, folder, "daily_summary").select("date"))
-
-
-def account_count(spark: SparkSession, folder: str):
-    """Number of distinct account names as a scalar subquery over the stored table."""
-    return scan_table(spark, folder, "daily_summary").select(F.count_distinct("name")).scalar()

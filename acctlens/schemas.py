@@ -85,16 +85,15 @@ def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = ())
     Required columns must be present; optional ones that are absent become
     typed NULLs, so downstream code sees one stable schema.
     """
-    present = set(df.columns)
+    present = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in required if c not in present]
     if missing:
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
+    if list(present.items()) == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     from pyspark.sql import functions as F
 
-    cols = []
-    for f in schema.fields:
-        if f.name in present:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*[
+        f.name if present.get(f.name) == f.dataType
+        else (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
