@@ -76,7 +76,8 @@ def weekly_forecasts(snaps: DataFrame) -> DataFrame:
             after = np.minimum(w + 1, weeks - 1)
             # Only a snapshot of the Monday itself shows what came.
             came = (w + 1 < weeks) & (days[at, after] == start + 7 * (w + 1))
-            columns = [batch.column("name").take(pa.array(at)), pa.array((start + 7 * (w + 1)).astype(np.int32)).cast(pa.date32()),
+            target = (start + 7 * (w + 1)).astype(np.int32)
+            columns = [batch.column("name").take(pa.array(at)), pa.array(target).cast(pa.date32()),
                        pa.array(counts[at, w].astype(np.int64)), pa.array(drift[at, w]), pa.array(noise[at, w]),
                        pa.array(np.where(came, np.nan_to_num(counts[at, after]), 0).astype(np.int64), mask=~came)]
             yield pa.RecordBatch.from_arrays(columns, ["name", "date", "latest", "drift", "noise", "actual"])

@@ -105,7 +105,8 @@ def weekly(rows):
 def test_similar_accounts(spark, monkeypatch, block):
     monkeypatch.setattr(similar, "BLOCK", block)
     rows = list(made_up_followers(600, 120, 3))
-    rows += [("flat", dt.date(2024, 2, d), 70) for d in range(1, 20)] + [("late", dt.date(2024, 5, 1), 5), ("null", dt.date(2024, 3, 1), None)]
+    rows += [("flat", dt.date(2024, 2, d), 70) for d in range(1, 20)]
+    rows += [("late", dt.date(2024, 5, 1), 5), ("null", dt.date(2024, 3, 1), None)]
     rows += [(f"twin{i}", d, f * (i + 2)) for i in range(8) for n, d, f in rows if n == "n5"]
     series = weekly(rows)
     names = sorted(series)

@@ -5,7 +5,6 @@ import os
 import random
 
 from acctlens.streaming import silence
-from tests import compare
 from tests.test_streaming import PATTERN, _rows, _split_landing
 
 
