@@ -14,7 +14,7 @@ Every word under a repeated window is then removed.  The result is that of compa
 windows with all others; hashes of 128 bits stand for words.
 
 A word is a run of bytes other than space and tab to carriage return.  A null text has none.
-Rows that repeat an id and a text are copies of each other.  Other columns pass through.
+Ids may be null or repeated.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,20 +23,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlens.llm import words
+from acctlens.llm import rows, words
 
 ANCHOR = 10
 
 
-def row_key() -> Column:
-    """Names a row by its id and text, also where ids are null or repeated."""
-    return F.xxhash64("doc_id", "text")
-
-
-def _pieces(docs: DataFrame, k: int) -> DataFrame:
+def _pieces(texts: DataFrame, k: int) -> DataFrame:
     """Path pieces: the row, first window, number of windows, anchor and hash of the stretch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +47,7 @@ def _pieces(docs: DataFrame, k: int) -> DataFrame:
                      pa.array(runs.count.astype(np.int32)), words.signed(runs.key),
                      words.signed(words.mix(stretch + (runs.anchor - runs.start).astype(np.uint64)))],
                     ["row", "start", "n", "anchor", "stretch"])
-    return docs.select(row_key().alias("row"), "text").mapInArrow(
+    return texts.select("row", "text").mapInArrow(
         run, "row long, start int, n int, anchor long, stretch long")
 
 
@@ -76,44 +71,43 @@ def _windows(texts: DataFrame, k: int) -> DataFrame:
                      pa.array(offset.astype(np.int32)),
                      words.signed(hashed[found.first[of[each]] + start[each] + offset])],
                     ["anchor", "stretch", "copies", "offset", "window"])
-    return texts.select("doc_id", "row", "text", "wanted").mapInArrow(
+    return texts.select("text", "wanted").mapInArrow(
         run, "anchor long, stretch long, copies long, offset int, window long")
 
 
-def repeated_spans(docs: DataFrame, k: int = 35) -> DataFrame:
-    """Per row (``row``) the runs of repeated windows: ``spans``, an array of (start, n) in words."""
-    pieces = _pieces(docs, k)
-    anchors = (pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("met"), F.min("stretch").alias("low"),
-                                            F.max("stretch").alias("high")).where("met > 1"))
-    repeated = (pieces.join(anchors, "anchor")
-                .select("row", "start", "n", "anchor", "stretch", (F.col("low") != F.col("high")).alias("branches"))
-                .checkpoint())
+def repeated_spans(texts: DataFrame, k: int = 35) -> DataFrame:
+    """Per ``row`` of ``texts(row, text)`` the runs of repeated windows: ``spans``, an array of (start, n) in words.
+
+    What has one row for each key is stored before it is joined, so that a passage that very
+    many documents share is spread over tasks.
+    """
+    pieces = _pieces(texts, k)
+    anchors = rows.stored(
+        pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("met"), (F.min("stretch") != F.max("stretch")).alias("branches"))
+        .where("met > 1").drop("met"), "anchors")
+    repeated = rows.stored(
+        pieces.join(anchors, "anchor").select("row", "start", "n", "anchor", "stretch", "branches"), "pieces")
     straight = repeated.where("not branches").select("row", "start", "n")
     branching = repeated.where("branches")
     different = branching.groupBy("anchor", "stretch").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "n")).alias("at"))
     wanted = different.groupBy(F.col("at.row").alias("_row")).agg(F.collect_list(F.struct(
         F.col("at.start").alias("start"), F.col("at.n").alias("n"), "anchor", "stretch", "copies")).alias("wanted"))
-    texts = _texts(docs)
     windows = _windows(texts.join(wanted, texts["row"] == wanted["_row"], "left"), k)
     twice = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("met")).where("met > 1").drop("met")
-    marked = (windows.join(twice, ["anchor", "window"]).groupBy("anchor", "stretch")
-              .agg(F.collect_set("offset").alias("offsets")))
+    marked = rows.stored(windows.join(twice, ["anchor", "window"]).groupBy("anchor", "stretch")
+                         .agg(F.collect_set("offset").alias("offsets")), "marked")
     forked = (branching.join(marked, ["anchor", "stretch"])
               .select("row", F.explode("offsets").alias("offset"), "start")
               .select("row", (F.col("start") + F.col("offset")).alias("start"), F.lit(1).alias("n")))
     return straight.union(forked).groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", row_key().alias("row"), "text")
-
-
 def remove_repeats(docs: DataFrame, k: int = 35) -> DataFrame:
     """Per document ``doc_id``, ``n_words``, ``n_removed`` and the words left, joined by spaces (``kept``)."""
-    spans = repeated_spans(docs, k).withColumnRenamed("row", "_row")
-    texts = _texts(docs)
-    joined = texts.join(spans, texts["row"] == spans["_row"], "left").select("doc_id", "row", "text", "spans")
+    texts = rows.numbered(docs)
+    spans = repeated_spans(texts, k).withColumnRenamed("row", "_row")
+    joined = texts.join(spans, texts["row"] == spans["_row"], "left").select("doc_id", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -63,6 +63,29 @@ def test_suffixes_find_the_same_passages_as_all_windows(odd_docs, odd_rows, no_d
     assert Counter(map(str, divided)) == Counter(map(str, got))
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(st.text("ab", min_size=9, max_size=9), st.sampled_from("xy")), min_size=1, max_size=12), st.booleans())
+def test_matches_extend_to_both_sides(texts, divided):
+    # made-up texts of nine words: four, the anchor, four
+    reach, spread = 4, [(t[:4][::-1], t[5:], x) for t, x in texts]
+    packed = lambda side: np.frombuffer(side.encode(), np.uint8).astype(np.uint32).tobytes()
+    order = sorted(range(len(texts)), key=lambda i: (spread[i][2], packed(spread[i][1])))
+    table = pa.table({
+        "row": order, "at": pa.array([4] * len(order), pa.int32()), "back": pa.array([4] * len(order), pa.int32()),
+        "n": pa.array([5] * len(order), pa.int32()), "anchor": [ord(spread[i][2]) for i in order],
+        "part": pa.array([int(divided)] * len(order), pa.int32()),
+        "before": [packed(spread[i][0]) for i in order], "after": [packed(spread[i][1]) for i in order]})
+    window = {(i, s): (x, s, t[s:4] + t[5:5 + s]) for i, (t, x) in enumerate(texts) for s in range(5)}
+    met = Counter(window.values())
+    got = suffix_repeats._matches(table, reach).to_pylist()
+    repeated = {(r["row"], r["start"]): r["first"] for r in got if r["window"] is None}
+    assert set(repeated) == {place for place, w in window.items() if met[w] > 1}
+    least = {w: min(p for p, v in window.items() if v == w) for w in met}
+    assert all(first == (not divided and least[window[place]] == place) for place, first in repeated.items())
+    named = {(r["row"], r["start"]): r["met"] for r in got if r["window"] is not None}
+    assert named == ({p: met[w] > 1 for w, p in least.items()} if divided else {})
+
+
 def test_one_occurrence_of_each_passage_stays(spark, odd_docs, odd_rows):
     def windows(texts):
         return Counter(tuple(w[i:i + 50]) for w in map(words_of, texts) for i in range(len(w) - 49))
