@@ -27,6 +27,8 @@ from acctlens.llm import words
 
 #: Stretches of text whose ids a worker remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Longer stretches, as in scripts without spaces, are encoded anew each time; they hardly ever repeat.
+LONGEST_REMEMBERED = 64     # characters
 _SPACE_MARK = "▁"
 
 
@@ -102,7 +104,9 @@ class Pieces(dict):
         return out[::-1]
 
     def __missing__(self, stretch: str) -> bytes:
-        packed = self[stretch] = np.array(self.ids(stretch), dtype="<u4").tobytes()
+        packed = np.array(self.ids(stretch), dtype="<u4").tobytes()
+        if len(stretch) <= LONGEST_REMEMBERED:
+            self[stretch] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
