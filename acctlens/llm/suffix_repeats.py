@@ -195,7 +195,7 @@ def _passages(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     if shared.where(F.col("met") > crowd).isEmpty():
         starts = compared.select("row", "start", "first")
     else:
-        compared = compared.checkpoint()
+        compared = rows.stored(compared, "windows")
         # A window has at most one name for each part of its anchor, so these lists are short.
         place = F.struct("row", "start")
         elsewhere = (compared.where("window is not null").groupBy("anchor", "window")
