@@ -27,8 +27,8 @@ from acctlens.llm import words
 
 #: Stretches of text whose ids a worker remembers before it starts afresh.
 REMEMBERED = 300_000
-#: Longer stretches, as in scripts without spaces, are encoded anew each time; they hardly ever repeat.
-LONGEST_REMEMBERED = 64     # characters
+#: The same in bytes of text and ids, as stretches are long in scripts without spaces.
+REMEMBERED_BYTES = 128 << 20
 _SPACE_MARK = "▁"
 
 
@@ -37,6 +37,7 @@ class Pieces(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.held = 0
         lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.begin, self.end = lib.bos_id(), lib.eos_id()
         self.score: dict[str, float] = {}
@@ -105,10 +106,16 @@ class Pieces(dict):
 
     def __missing__(self, stretch: str) -> bytes:
         packed = np.array(self.ids(stretch), dtype="<u4").tobytes()
-        if len(stretch) <= LONGEST_REMEMBERED:
-            self[stretch] = packed
+        self[stretch] = packed
+        self.held += 4 * len(stretch) + len(packed)
         return packed
 
+    def forget(self) -> None:
+        """Start afresh once too much is remembered."""
+        if len(self) > REMEMBERED or self.held > REMEMBERED_BYTES:
+            self.clear()
+            self.held = 0
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers, with begin and end ids."""
         inner = self.stretch.findall(" " + text.replace(_SPACE_MARK, " ")) if text else []
@@ -157,8 +164,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.binary()),
                      pa.array(decoded, pa.binary()).cast(pa.string())], ["doc_id", "ids", "decoded"])
-                if len(pieces) > REMEMBERED:
-                    pieces.clear()
+                pieces.forget()
                 if sys.getsizeof(pieces.fits) > 64 << 20:
                     pieces.fits.clear()
 
