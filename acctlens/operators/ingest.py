@@ -33,7 +33,7 @@ def resolve_post_fetches(fetches: DataFrame) -> DataFrame:
     return latest_per(fetches, ["permalink", "date"], "fetched_at")
 
 
-def daily_rollup(account_fetches: DataFrame, post_fetches: DataFrame) -> DataFrame:
+def daily_rollup(account_fetches: DataFrame, post_fetches: DataFrame, *, resolved: bool = False) -> DataFrame:
     """Daily snapshots from landed fetches.
 
     One row per account fetch ``(name, date)``; ``like_count`` and
@@ -42,9 +42,12 @@ def daily_rollup(account_fetches: DataFrame, post_fetches: DataFrame) -> DataFra
     without an account fetch that day are dropped.  Post sums are aggregated
     per ``(name, date)`` before the join, so a prolific account contributes
     one row per day to the join, not one per post.
+
+    ``resolved`` says that both tables hold the latest fetches only, so that
+    they need not be searched for them again.
     """
-    accounts = resolve_account_fetches(account_fetches)
-    sums = (resolve_post_fetches(post_fetches)
+    accounts = account_fetches if resolved else resolve_account_fetches(account_fetches)
+    sums = ((post_fetches if resolved else resolve_post_fetches(post_fetches))
             .groupBy("name", "date")
             .agg(F.sum("like_count").alias("like_count"),
                  F.sum("comments_count").alias("comments_count")))

@@ -11,7 +11,7 @@ from acctlens.operators import ingest, renames, snapshots as snap_ops
 from acctlens.functions.exprs import report_monday
 from acctlens.operators.posts import POST_COLUMNS, latest_posts
 from acctlens.plans import inputs
-from acctlens.sources.stored import is_complete, upsert
+from acctlens.sources.stored import COMPRESSION, is_complete, upsert, write_whole
 from acctlens.sources.tables import scan_table
 
 
@@ -31,12 +31,20 @@ def landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return snap_ops.reconcile(inputs.snapshots(spark, folder).where(F.col("date") >= first), landed)
 
 
-def seed_posts(spark: SparkSession, folder: str, path: str) -> None:
-    """Write the stored posts as a table partitioned by report week, unless it is complete already."""
+def seed_posts(spark: SparkSession, folder: str, path: str, *, like: str | None = None) -> None:
+    """Write the stored posts as a table partitioned by report week, unless it is complete already.
+
+    ``like`` names a table that holds the same posts by report week.  They are copied from there
+    as they lie, without being resolved and gathered by week once more.
+    """
     if is_complete(spark, path):    # a first write that was cut short is not
         return
+    if like is not None:
+        (spark.read.schema(STORED_POSTS).parquet(like).write.mode("overwrite").option("compression", COMPRESSION)
+         .partitionBy("report_date").parquet(path))
+        return
     seed = inputs.posts(spark, folder).select(*POST_COLUMNS).withColumn("report_date", report_monday("timestamp"))
-    seed.hint("rebalance", "report_date").write.mode("overwrite").partitionBy("report_date").parquet(path)
+    write_whole(seed, path, "report_date")
 
 
 def latest_media_merge(spark: SparkSession, folder: str, *, table: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from acctlens.functions.exprs import date_lit, is_monday, report_monday
 from acctlens.operators import ingest, metrics
 from acctlens.operators.posts import WEEKLY_MEDIA_COLUMNS, post_engagement, resolve_posts
 from acctlens.operators.snapshots import resolve_snapshots
-from acctlens.sources.stored import (drop_folder, is_complete, keep_first, overwrite_partitions, read_stored,
-                                     upsert)
+from acctlens.sources.stored import (COMPRESSION, drop_folder, is_complete, is_committed, keep_first,
+                                     overwrite_partitions, read_stored, upsert, write_whole)
 from acctlens.sources.tables import scan_table
 from acctlens.streaming.landing import landing_stream
 
@@ -137,12 +137,14 @@ def fetch_freshness(spark: SparkSession, folder: str, *, base: str | None = None
 
 
 DAILY_SCHEMA = T.StructType([schemas.DAILY_SUMMARY[c] for c in ingest.DAILY_COLUMNS])
+#: Of a landed post the daily table needs counts only, not its address, caption and kind.
+LANDED_POSTS = T.StructType([f for f in schemas.MEDIA_FETCHES if f.name not in ("media_type", "media_url", "caption")])
 
 
 def seed_daily_table(spark: SparkSession, folder: str, table: str) -> None:
     """Write the resolved stored snapshots as the daily table, partitioned by date."""
     stored = resolve_snapshots(scan_table(spark, folder, "daily_summary")).select(*ingest.DAILY_COLUMNS)
-    stored.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(table)
+    write_whole(stored, table, "date")
 
 
 def seed_account_tables(spark: SparkSession, folder: str, base: str) -> None:
@@ -182,7 +184,7 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
     state_table = f"{base}/change_state"
     if not is_complete(spark, daily):   # also after a first write that was cut short
         seed_daily_table(spark, folder, daily)
-    post_schema, acct_schema = schemas.MEDIA_FETCHES, schemas.ACCOUNT_SNAPSHOTS
+    post_schema, acct_schema = LANDED_POSTS, schemas.ACCOUNT_SNAPSHOTS
 
     def refresh_days(days: list, stage: str) -> None:
         accounts = read_stored(spark, acct_table, acct_schema)
@@ -192,7 +194,7 @@ def incremental_refresh(spark: SparkSession, folder: str, *, base: str | None =
         if posts is None:
             posts = spark.createDataFrame([], post_schema)
         on_days = F.col("date").isin(*days)
-        landed = ingest.daily_rollup(accounts.where(on_days), posts.where(on_days))
+        landed = ingest.daily_rollup(accounts.where(on_days), posts.where(on_days), resolved=True)
         changed = upsert(spark, landed, daily, keys=["name", "date"], partition_col="date",
                          prefer=[F.col("_landed").desc()], stage=f"{stage}/daily", schema=DAILY_SCHEMA)
         if changed:
@@ -224,18 +226,21 @@ def _refresh_weekly(spark: SparkSession, daily: str, state_table: str, weekly_ta
     """Recompute changes from ``since`` on and replace those days' state and Mondays' weekly rows.
 
     Unless both tables are complete (first run, or one that was cut short), the
-    whole history is computed and both are written in full.  The new rows are staged first, so the
-    state partitions being replaced are never read by the job replacing
-    them.
+    whole history is computed and both are written in full, after which they are complete.
+    Otherwise the new rows are staged first, so the state partitions being replaced are never
+    read by the job replacing them.
     """
     snaps = spark.read.schema(DAILY_SCHEMA).parquet(daily)
     complete = is_complete(spark, state_table) and is_complete(spark, weekly_table)
-    state = read_stored(spark, state_table, None) if complete else None
-    rows = metrics.changes_since(snaps, state, since if state is not None else None)
-    rows.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    overwrite_partitions(staged.select(*metrics.STATE_COLUMNS), state_table, "date")
-    overwrite_partitions(staged.where(is_monday("date")).select(*metrics.WEEKLY_COLUMNS), weekly_table, "date")
+    if complete:
+        (metrics.changes_since(snaps, spark.read.parquet(state_table), since)
+         .write.mode("overwrite").option("compression", COMPRESSION).parquet(stage))
+        rows = spark.read.parquet(stage)
+    else:
+        rows = metrics.changes_since(snaps, None, None)
+    write = overwrite_partitions if complete else write_whole
+    write(rows.select(*metrics.STATE_COLUMNS), state_table, "date")
+    write(rows.where(is_monday("date")).select(*metrics.WEEKLY_COLUMNS), weekly_table, "date")
 
 
 WEEKLY_POSTS = T.StructType(schemas.LATEST_MEDIA.fields + [
@@ -243,14 +248,18 @@ WEEKLY_POSTS = T.StructType(schemas.LATEST_MEDIA.fields + [
 FIRST_REPORT, LAST_REPORT = "2022-10-03", "2024-07-15"
 
 
-def seed_weekly_posts(spark: SparkSession, folder: str, table: str) -> None:
-    """Write the stored posts as a table partitioned by report week, unless it is complete already."""
+def seed_weekly_posts(spark: SparkSession, folder: str, table: str) -> bool:
+    """Write the stored posts as a table partitioned by report week, unless it is complete already.
+
+    Returns whether it was written now.
+    """
     if is_complete(spark, table):
-        return
+        return False
     stored = resolve_posts(scan_table(spark, folder, "latest_media"))
-    (stored.withColumn("fetched_at", F.lit(None).cast("timestamp"))
-     .withColumn("report_date", report_monday("timestamp")).select(*WEEKLY_POSTS.fieldNames())
-     .hint("rebalance", "report_date").write.mode("overwrite").partitionBy("report_date").parquet(table))
+    write_whole(stored.withColumn("fetched_at", F.lit(None).cast("timestamp"))
+                .withColumn("report_date", report_monday("timestamp")).select(*WEEKLY_POSTS.fieldNames()),
+                table, "report_date")
+    return True
 
 
 def weekly_posts(spark: SparkSession, table: str, *, last_report: str = LAST_REPORT) -> DataFrame:
@@ -284,9 +293,13 @@ def weekly_media_stream(spark: SparkSession, folder: str, *, base: str | None =
             "permalink", F.col("date").alias("_date"), F.col("fetched_at").alias("_at"))
         newer = (F.col("_date").isNull() | (F.col("date") > F.col("_date"))
                  | ((F.col("date") == F.col("_date")) & (F.col("_at").isNull() | (F.col("fetched_at") > F.col("_at")))))
-        changed = landed.join(known, "permalink", "left").where(newer).drop("_date", "_at")
-        upsert(spark, changed, table, keys=["permalink"], partition_col="report_date", prefer=newest,
-               stage=f"{_stage(base, batch_id)}/posts", schema=WEEKLY_POSTS, keys_may_move=True)
+        stage = f"{_stage(base, batch_id)}/posts"
+        changed = f"{_stage(base, batch_id)}/changed"
+        if not is_committed(spark, stage):      # stored, as the merge reads them several times
+            (landed.join(known, "permalink", "left").where(newer).drop("_date", "_at")
+             .write.mode("overwrite").option("compression", COMPRESSION).parquet(changed))
+        upsert(spark, spark.read.schema(WEEKLY_POSTS).parquet(changed), table, keys=["permalink"],
+               partition_col="report_date", prefer=newest, stage=stage, schema=WEEKLY_POSTS, keys_may_move=True)
 
     _run(landing_stream(spark, folder, "media_fetches", files_per_batch=files_per_batch,
                         file_pattern=_pattern(file_pattern, "media_fetches")), merge, base)

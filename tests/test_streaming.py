@@ -176,6 +176,41 @@ def test_a_second_daily_run_changes_nothing(spark, sf001, tmp_path):
             first[name].n_after, first[name].n_after, 0, 0)
 
 
+def _small_tables(spark, folder):
+    """Twelve days of two accounts, a fetch of each on the last day, and a post fetched again that day."""
+    day, counts = "date'2024-01-01' + d", "1L follows_count, 100L + d + a followers_count, 5L media_count"
+    text = "string(null) profile_picture_url, 'wine' biography, string(null) website"
+    accounts = "range(2) t(a)"
+    spark.sql(f"""select a id, 'account' || a name, {day} date, {counts}, 3L like_count, 1L comments_count, {text},
+        timestamp'2024-02-01' loaded_at from {accounts}, (select int(id) d from range(12))
+        """).write.parquet(f"{folder}/daily_summary.parquet")
+    spark.sql(f"""select a id, 'account' || a name, {day} date, timestamp'2024-02-02' fetched_at, {counts}, {text}
+        from {accounts}, (select 11 d)""").write.parquet(f"{folder}/account_snapshots.parquet")
+    post = """1L media_id, 'https://post/1' permalink, 'account0' name, timestamp_ntz'2024-01-03 10:00:00' timestamp,
+        date'2024-01-12' - {ago} date, {likes}L like_count, 0L comments_count, 'IMAGE' media_type,
+        string(null) media_url, 'a caption' caption"""
+    spark.sql("select " + post.format(ago=2, likes=7)).write.parquet(f"{folder}/latest_media.parquet")
+    spark.sql("select timestamp'2024-02-02' fetched_at, " + post.format(ago=0, likes=9)
+              ).write.parquet(f"{folder}/media_fetches.parquet")
+
+
+def test_a_run_stores_only_what_its_fetches_alter(spark, tmp_path):
+    folder, base = str(tmp_path / "tables"), str(tmp_path / "base")
+    _small_tables(spark, folder)
+    jobs.seed_account_tables(spark, folder, f"{base}/accounts")
+
+    def files(before):
+        return {f for table in ("change_state", "weekly_summary") for f in glob.glob(f"{base}/accounts/{table}/*/*.parquet")
+                if f.split("date=")[1][:10] < before}
+
+    whole, earlier = files("2025"), files("2024-01-12")
+    rows = {r.table_name: tuple(r)[1:] for r in daily_run.daily_run(spark, folder, base=base).collect()}
+    assert rows == {"daily_summary": (24, 24, 0, 2), "latest_media": (1, 1, 0, 1),
+                    "weekly_summary": (4, 4, 0, 0), "weekly_media": (1, 1, 0, 1)}
+    assert earlier and files("2024-01-12") == earlier and files("2025") != whole
+    assert not {"caption", "media_url"} & set(spark.read.parquet(f"{base}/accounts/landed_posts").columns)
+
+
 def test_posts_of_renamed_accounts_carry_the_current_name(spark, data_dir, tmp_path):
     for tables in ("sf0.01", "odd"):
         folder, out = os.path.join(data_dir, tables), str(tmp_path / tables)
