@@ -215,8 +215,8 @@ def changes_since(snaps: DataFrame, state: DataFrame | None, since, *, periods:
     """Change summary rows dated on or after ``since``, plus their carried-forward state.
 
     ``state`` holds earlier output of this function (``STATE_COLUMNS``: the
-    enriched metrics and, per metric, the last non-NULL value up to each
-    row).  Rows before ``since`` are not recomputed: each account contributes
+    enriched metrics and, where a metric is NULL, its last earlier non-NULL
+    value).  Rows before ``since`` are not recomputed: each account contributes
     only its last ``periods`` state rows before ``since`` (a per-task top-k
     before the shuffle), which is all a ``periods``-row lag and the NULL
     carry-forward need.  Ranks are recomputed for dates on or after
@@ -245,11 +245,10 @@ def changes_since(snaps: DataFrame, state: DataFrame | None, since, *, periods:
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = {}
     for m in METRICS:
-        source = F.col(m)
-        if "carried_" + m in both.columns:
-            source = F.when(F.col("_context"), F.col("carried_" + m)).otherwise(F.col(m))
-        carried["carried_" + m] = F.last(source, ignorenulls=True).over(carry)
+        source = F.coalesce(m, f"carried_{m}") if f"carried_{m}" in both.columns else F.col(m)
+        carried[f"carried_{m}"] = F.last(source, ignorenulls=True).over(carry)
     both = both.withColumns(carried)
     changed = add_changes(both, periods=(periods,), carried_prefix="carried_")
-    return (changed.where(~F.col("_context"))
-            .select(*SUMMARY_COLUMNS, *CARRIED_COLUMNS))
+    # Where a metric has a value, the carried one is the same and is not stored again.
+    gaps = [F.when(F.col(m).isNull(), F.col(f"carried_{m}")).alias(f"carried_{m}") for m in METRICS]
+    return changed.where(~F.col("_context")).select(*SUMMARY_COLUMNS, *gaps)

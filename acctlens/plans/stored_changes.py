@@ -13,7 +13,7 @@ from acctlens import workspace
 from acctlens.functions.exprs import date_lit, row_hash
 from acctlens.operators import metrics
 from acctlens.operators.snapshots import COUNTERS
-from acctlens.sources.stored import is_complete, overwrite_partitions
+from acctlens.sources.stored import COMPRESSION, is_complete, overwrite_partitions
 from acctlens.streaming import jobs
 
 SHOWN = ("rank", "engagementrate", "followers_diff", "followers_pct_change", "rank_diff")
@@ -60,7 +60,7 @@ def stored_changes(spark: SparkSession, folder: str, *, base: str | None = None,
             jobs.seed_daily_table(spark, folder, daily)
         rows = metrics.changes_since(spark.read.schema(jobs.DAILY_SCHEMA).parquet(daily), None, None, periods=1)
         (rows.repartition("date").sortWithinPartitions("date", "name")
-         .write.mode("overwrite").partitionBy("date").parquet(table))
+         .write.mode("overwrite").option("compression", COMPRESSION).partitionBy("date").parquet(table))
 
     number = 0
     while is_complete(spark, f"{base}/runs/{number}/done"):
@@ -83,7 +83,7 @@ def _stage_changes(spark: SparkSession, daily: str, table: str, run: str) -> Non
         rows = stored.where("false")
     else:
         rows = metrics.changes_since(snaps, stored.select(*metrics.STATE_COLUMNS), since, periods=1)
-    rows.write.mode("overwrite").parquet(f"{run}/rows")
+    rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{run}/rows")
 
     now = F.struct(*metrics.SUMMARY_COLUMNS)
     before = (stored if since is None else stored.where(F.col("date") >= date_lit(since))).select(

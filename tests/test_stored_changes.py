@@ -35,3 +35,17 @@ def test_table_equals_recomputation_whatever_the_runs(spark, data_dir, tmp_path,
     assert _rows(one) == _rows(whole.where(f"name = '{name}' and date = '{date}'"))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan and "EqualTo(name" in plan and "Exchange" not in plan
+
+
+def test_values_are_carried_over_gaps_only(spark, tmp_path):
+    snaps = spark.sql("""select 'a' name, date'2024-01-01' + int(id) date, 1L follows_count,
+        if(id in (1, 2), null, 100L + id) followers_count, 1L media_count, 1L like_count, 1L comments_count
+        from range(5)""")
+    whole = metrics.changes_since(snaps, None, None, periods=1)
+    carried = [tuple(r) for r in whole.orderBy("date").select("carried_followers_count", "carried_media_count").collect()]
+    assert carried == [(None, None), (100, None), (100, None), (None, None), (None, None)]
+    whole.select(*metrics.STATE_COLUMNS).write.parquet(str(tmp_path / "state"))
+    for day in range(2, 6):
+        since = f"2024-01-0{day}"
+        later = metrics.changes_since(snaps, spark.read.parquet(str(tmp_path / "state")), since, periods=1)
+        assert _rows(later) == _rows(whole.where(f"date >= '{since}'"))
