@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -52,9 +53,12 @@ def test_runs_have_the_least_total(values, weight):
     x = np.array(values)
     penalty = weight * breaks.noise(x) * math.log(len(x))
 
+    exact = [Fraction(v) for v in values]   # rounding must not make one of several equal cuts the best
+
     def total(starts):
-        parts = np.split(x, starts[1:])
-        return sum(((p - p.mean()) ** 2).sum() for p in parts) + penalty * (len(parts) - 1)
+        parts = [exact[a:b] for a, b in zip(starts, [*starts[1:], len(exact)])]
+        squares = sum(sum(v * v for v in p) - sum(p) ** 2 / len(p) for p in parts)
+        return float(squares) + penalty * (len(parts) - 1)
 
     cuts = [[0, *c] for n in range(len(x)) for c in itertools.combinations(range(1, len(x)), n)]
     least = min(map(total, cuts))
